@@ -85,3 +85,9 @@ def assert_same_rows(spark_df, duck_rel_or_rows, columns=None):
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs expected {len(b)}"
     diffs = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
+
+
+@pytest.fixture(scope="session")
+def only():
+    """Optional comma-separated job names to restrict the reference SQL checks."""
+    return os.environ.get("SHELFCAST_ONLY", "")
