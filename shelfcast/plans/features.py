@@ -59,7 +59,7 @@ def id_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_id_codes(sales(spark, tables_dir))
 
 
-def _windowed(
+def window_table(
     spark: SparkSession,
     tables_dir: str,
     include_current: bool = True,
@@ -75,29 +75,29 @@ def _windowed(
 
 def rolling_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rolling mean/deviation/min/max over each pair's last 4, 8 and 12 rows."""
-    return _windowed(spark, tables_dir).select("row_pos", *PAIR, *ROLLING_COLUMNS)
+    return window_table(spark, tables_dir).select("row_pos", *PAIR, *ROLLING_COLUMNS)
 
 
 def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity of each pair's 1st, 2nd, 4th, 8th and 12th preceding row."""
-    return _windowed(spark, tables_dir).select("row_pos", *PAIR, *LAG_COLUMNS)
+    return window_table(spark, tables_dir).select("row_pos", *PAIR, *LAG_COLUMNS)
 
 
 def momentum_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Previous quantity over the 4-row rolling mean."""
-    return _windowed(spark, tables_dir).select("row_pos", MOMENTUM)
+    return window_table(spark, tables_dir).select("row_pos", MOMENTUM)
 
 
 def rolling_past_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rolling features and momentum from preceding rows only."""
-    return _windowed(spark, tables_dir, include_current=False).select(
+    return window_table(spark, tables_dir, include_current=False).select(
         "row_pos", *ROLLING_COLUMNS, MOMENTUM
     )
 
 
 def features_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window features with each pair's rows in sale-date order."""
-    return _windowed(spark, tables_dir, date_order=True).select("row_pos", *FEATURE_COLUMNS)
+    return window_table(spark, tables_dir, date_order=True).select("row_pos", *FEATURE_COLUMNS)
 
 
 def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
