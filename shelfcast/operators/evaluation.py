@@ -132,14 +132,23 @@ def kth_smallest(df: DataFrame, column: str, k: int, bucket: int = 1 << 20) -> i
     return int(row[0])
 
 
+def split_sizes(n: int, test_fraction: float = TEST_FRACTION) -> tuple[int, int]:
+    """(train, unused) row counts of an ordered split of n rows: n - ceil(f * n) train.
+
+    The product is rounded to 6 decimals before the ceiling, so 0.2 * 15 is 3,
+    not the 3.0000000000000004 of binary floating point.
+    """
+    n_test = -(-int(round(test_fraction * n * 1_000_000)) // 1_000_000)
+    n_test = min(max(n_test, 0), n)
+    return n - n_test, n_test
+
+
 def training_cutoff(candidates: DataFrame, position: str = "row_pos", test_fraction: float = TEST_FRACTION) -> int | None:
     """Largest position that trains: the first n - ceil(test_fraction * n) candidates do.
 
     Returns None when no candidate trains.
     """
-    n = candidates.count()
-    n_test = -(-int(round(test_fraction * n * 1_000_000)) // 1_000_000)
-    n_train = n - n_test
+    n_train, _ = split_sizes(candidates.count(), test_fraction)
     if n_train <= 0:
         return None
     return kth_smallest(candidates, position, n_train)

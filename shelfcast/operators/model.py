@@ -1,0 +1,91 @@
+"""One gradient-boosted regression model for all pairs (Spark MLlib).
+
+The learner is MLlib's ``GBTRegressor``: trees are grown level by level with
+distributed histogram aggregation over the cached training rows, so training
+scales with the cluster.  Settings:
+
+* 400 trees, shrinkage 0.05.  MLlib fits each tree after the first to the
+  negative gradient of squared error, which is *twice* the residual, so the
+  step size passed to MLlib is half the shrinkage on residuals.
+* depth 6: at most 64 leaves per tree, the level-wise bound closest to 63.
+* 255 bins, at least 20 rows per leaf, 80% of the features per split, seed 42.
+
+Codes enter as plain numbers (no nominal metadata), so any number of stores
+or products trains.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.operators.features import FEATURES
+
+TREES = 400
+LEARNING_RATE = 0.05
+MAX_DEPTH = 6
+MAX_BINS = 255
+MIN_ROWS_PER_LEAF = 20
+FEATURE_FRACTION = 0.8
+SEED = 42
+# Iterations between checkpoints of the boosting state (cuts the lineage of long fits).
+CHECKPOINT_INTERVAL = 10
+
+
+def demand_model(
+    features: Sequence[str] = FEATURES,
+    trees: int = TREES,
+    learning_rate: float = LEARNING_RATE,
+    max_depth: int = MAX_DEPTH,
+    seed: int = SEED,
+    label: str = "label",
+) -> Pipeline:
+    """Unfitted pipeline: assemble the features in order, then boosted trees."""
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
+    gbt = GBTRegressor(
+        featuresCol="features",
+        labelCol=label,
+        predictionCol="prediction",
+        lossType="squared",
+        maxIter=trees,
+        stepSize=learning_rate / 2.0,
+        maxDepth=max_depth,
+        maxBins=MAX_BINS,
+        minInstancesPerNode=MIN_ROWS_PER_LEAF,
+        featureSubsetStrategy=str(FEATURE_FRACTION),
+        subsamplingRate=1.0,
+        seed=seed,
+        cacheNodeIds=True,
+        checkpointInterval=CHECKPOINT_INTERVAL,
+    )
+    return Pipeline(stages=[assembler, gbt])
+
+
+def fit_model(train: DataFrame, **params) -> PipelineModel:
+    """Fit the pipeline on rows holding ``label`` and the 22 features."""
+    return demand_model(**params).fit(train)
+
+
+def predict(model: PipelineModel, rows: DataFrame, output: str = "model_forecast") -> DataFrame:
+    """Add the model's forecast of every row as ``output``."""
+    scored = model.transform(rows)
+    return scored.withColumnRenamed("prediction", output).drop("features")
+
+
+def save_model(model: PipelineModel, path: str) -> None:
+    """Save the fitted pipeline, replacing an earlier one at ``path``."""
+    model.write().overwrite().save(path)
+
+
+def load_model(path: str) -> PipelineModel:
+    return PipelineModel.load(path)
+
+
+def tree_count(model: PipelineModel) -> int:
+    return int(model.stages[-1].getNumTrees)
+
