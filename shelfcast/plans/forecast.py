@@ -116,18 +116,18 @@ def _blended(pairs: DataFrame, weight) -> DataFrame:
     return pairs.withColumn("forecast", w * F.col("model_forecast") + (F.lit(1.0) - w) * F.col("baseline"))
 
 
-def train_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_demand_model(spark: SparkSession, tables_dir: str, trees: int = TREES) -> DataFrame:
     """Fit and save the model; one row describing the fit."""
-    run = prepare_run(spark, tables_dir)
+    run = prepare_run(spark, tables_dir, trees)
     return spark.createDataFrame(
         [(run.train_rows, run.unused_rows, len(FEATURES), tree_count(run.model))],
         "train_rows bigint, unused_rows bigint, feature_count int, trees int",
     )
 
 
-def score_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_holdout(spark: SparkSession, tables_dir: str, trees: int = TREES) -> DataFrame:
     """Every December row with actual units, baseline and the model's forecast."""
-    run = prepare_run(spark, tables_dir)
+    run = prepare_run(spark, tables_dir, trees)
     return _holdout(spark, tables_dir, run).select(
         "row_pos",
         F.col(PAIR[0]).alias("pdv"),
@@ -138,9 +138,9 @@ def score_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def holdout_evaluation(spark: SparkSession, tables_dir: str, trees: int = TREES) -> DataFrame:
     """Holdout WMAPE of the model/baseline blend at each candidate weight."""
-    run = prepare_run(spark, tables_dir)
+    run = prepare_run(spark, tables_dir, trees)
     # Eleven rows, one per candidate weight: small enough to hold as a local table.
     rows = weight_scores(_holdout(spark, tables_dir, run)).collect()
     scores = spark.createDataFrame(rows, "weight double, wmape double")
@@ -154,30 +154,37 @@ def _chosen_weight(spark: SparkSession, tables_dir: str, run: Run) -> tuple[floa
     return float(best["best_weight"]), holdout
 
 
-def _forecast_rows(spark: SparkSession, tables_dir: str, weight: float, max_rows: int | None = MAX_ROWS) -> DataFrame:
-    run = prepare_run(spark, tables_dir)
+def forecast_rows(
+    spark: SparkSession,
+    tables_dir: str,
+    weight: float,
+    max_rows: int | None = MAX_ROWS,
+    trees: int = TREES,
+) -> DataFrame:
+    """Capped five-week forecast at a given blend weight of model and baseline."""
+    run = prepare_run(spark, tables_dir, trees)
     pairs = _blended(_pair_forecasts(spark, tables_dir, run), weight)
     return cap_rows(units_forecast(pairs, "forecast"), max_rows)
 
 
-def model_only_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_only_forecast(spark: SparkSession, tables_dir: str, trees: int = TREES) -> DataFrame:
     """Five-week forecast from the model alone (weight 1)."""
-    return _forecast_rows(spark, tables_dir, 1.0)
+    return forecast_rows(spark, tables_dir, 1.0, trees=trees)
 
 
-def fixed_weight_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fixed_weight_forecast(spark: SparkSession, tables_dir: str, trees: int = TREES) -> DataFrame:
     """Five-week forecast blended at a fixed 70% model and 30% baseline."""
-    return _forecast_rows(spark, tables_dir, FIXED_WEIGHT)
+    return forecast_rows(spark, tables_dir, FIXED_WEIGHT, trees=trees)
 
 
 def run_forecast(
-    spark: SparkSession, tables_dir: str, output_path: str | None = None
+    spark: SparkSession, tables_dir: str, output_path: str | None = None, trees: int = TREES
 ) -> tuple[DataFrame, dict]:
     """The whole job: returns the written forecast and the run summary."""
-    run = prepare_run(spark, tables_dir)
+    run = prepare_run(spark, tables_dir, trees)
     weight, holdout = _chosen_weight(spark, tables_dir, run)
     out = output_path or new_work_dir(spark, "weekly-forecast")
-    written = write_forecast(_forecast_rows(spark, tables_dir, weight), out)
+    written = write_forecast(forecast_rows(spark, tables_dir, weight, trees=trees), out)
     scores = holdout.agg(
         wmape("actual", "model_forecast").alias("model_wmape"),
         wmape("actual", F.lit(weight) * F.col("model_forecast") + F.lit(1.0 - weight) * F.col("baseline")).alias(
@@ -193,15 +200,15 @@ def run_forecast(
     return written, summary
 
 
-def weekly_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekly_forecast(spark: SparkSession, tables_dir: str, trees: int = TREES) -> DataFrame:
     """Features, model, December weight search and the blended five-week forecast, written to Parquet."""
-    written, _ = run_forecast(spark, tables_dir)
+    written, _ = run_forecast(spark, tables_dir, trees=trees)
     return written
 
 
-def forecast_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_run_summary(spark: SparkSession, tables_dir: str, trees: int = TREES) -> DataFrame:
     """Rows written, model and blended December WMAPE, and the chosen weight of one run."""
-    _, s = run_forecast(spark, tables_dir)
+    _, s = run_forecast(spark, tables_dir, trees=trees)
     return spark.createDataFrame(
         [(s["output_rows"], s["model_wmape"], s["blended_wmape"], s["best_weight"])],
         "output_rows bigint, model_wmape double, blended_wmape double, best_weight double",
