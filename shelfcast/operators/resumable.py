@@ -1,0 +1,102 @@
+"""A long model fit that can restart from its last finished segment.
+
+MLlib's boosted trees cannot continue from an earlier model, so a long fit is
+split into segments: segment k is a boosted-tree model fitted to the residual
+``label - sum of the segments before it``, and the forecast is the sum of the
+segments.  Each finished segment is saved under the fit's folder, together
+with the residual table it leaves behind (which cuts the lineage), and only
+then recorded in a progress ledger.  After a stop, the fit reloads the
+recorded segments and the last residual table and continues with the next
+segment, so finished work is never repeated.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.operators.features import FEATURES
+from shelfcast.operators.model import LEARNING_RATE, SEED, TREES, demand_model
+from shelfcast.session import path_exists
+
+SEGMENT_TREES = 50
+PROGRESS = "_progress"
+
+
+@dataclass
+class SegmentedFit:
+    folder: str
+    segments: list[PipelineModel]
+    resumed_segments: int
+
+    @property
+    def trees(self) -> int:
+        return sum(int(m.stages[-1].getNumTrees) for m in self.segments)
+
+
+def _done(spark: SparkSession, folder: str) -> int:
+    path = f"{folder}/{PROGRESS}"
+    if not path_exists(spark, path):
+        return 0
+    return int(spark.read.parquet(path).agg(F.max("segment")).first()[0])
+
+
+def _segment_prediction(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+    return model.transform(rows).withColumnRenamed("prediction", name).drop("features")
+
+
+def fit_in_segments(
+    train: DataFrame,
+    folder: str,
+    trees: int = TREES,
+    segment_trees: int = SEGMENT_TREES,
+    learning_rate: float = LEARNING_RATE,
+    features: Sequence[str] = FEATURES,
+    stop_after: int | None = None,
+) -> SegmentedFit:
+    """Fit ``trees`` trees in segments of ``segment_trees``, resuming from ``folder``.
+
+    ``stop_after`` stops after that many segments in this call (as a stop of
+    the job would); calling again resumes.
+    """
+    spark = train.sparkSession
+    total = -(-trees // segment_trees)
+    done = _done(spark, folder)
+    resumed = done
+    if done:
+        rows = spark.read.parquet(f"{folder}/residual/segment={done}")
+    else:
+        rows = train.select("label", *features).withColumn("_target", F.col("label").cast("double"))
+    segments = [PipelineModel.load(f"{folder}/segment={k}") for k in range(1, done + 1)]
+    fitted_now = 0
+    for k in range(done + 1, total + 1):
+        if stop_after is not None and fitted_now >= stop_after:
+            break
+        size = min(segment_trees, trees - (k - 1) * segment_trees)
+        model = demand_model(features, size, learning_rate, seed=SEED + k, label="_target").fit(rows)
+        model.write().overwrite().save(f"{folder}/segment={k}")
+        rows = _segment_prediction(model, rows, "_p").select(
+            "label", *features, (F.col("_target") - F.col("_p")).alias("_target")
+        )
+        rows.write.mode("overwrite").parquet(f"{folder}/residual/segment={k}")
+        rows = spark.read.parquet(f"{folder}/residual/segment={k}")
+        spark.createDataFrame([(k, size)], "segment int, trees int").write.mode("overwrite").parquet(
+            f"{folder}/{PROGRESS}/entry={k}"
+        )
+        segments.append(model)
+        fitted_now += 1
+    return SegmentedFit(folder, segments, resumed)
+
+
+def predict_segments(fit: SegmentedFit, rows: DataFrame, output: str = "model_forecast") -> DataFrame:
+    """Sum of the segments' forecasts for every row."""
+    out = rows.withColumn(output, F.lit(0.0))
+    for i, model in enumerate(fit.segments):
+        out = _segment_prediction(model, out, f"_s{i}")
+        out = out.withColumn(output, F.col(output) + F.col(f"_s{i}")).drop(f"_s{i}")
+    return out
+

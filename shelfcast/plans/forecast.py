@@ -40,6 +40,7 @@ from shelfcast.operators.model import (
     save_model,
     tree_count,
 )
+from shelfcast.operators.resumable import SEGMENT_TREES, fit_in_segments, predict_segments
 from shelfcast.plans.baseline import write_forecast
 from shelfcast.plans.common import statistics
 from shelfcast.plans.evaluation import coded_forecast_pairs
@@ -72,6 +73,19 @@ def _keep(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def training_rows(spark: SparkSession, tables_dir: str, folder: str):
+    """Kept feature table and the rows that train: the first 80% of June-November.
+
+    Returns (features, train, cutoff, train_rows, unused_rows).
+    """
+    features = _keep(build_feature_table(spark, tables_dir), f"{folder}/features")
+    candidates = features.where(F.month("transaction_date").between(*TRAIN_MONTHS))
+    cutoff = training_cutoff(candidates.select("row_pos"))
+    n_train, n_unused = split_sizes(candidates.count())
+    train = candidates.where(F.lit(False) if cutoff is None else F.col("row_pos") <= cutoff)
+    return features, train, cutoff, n_train, n_unused
+
+
 def prepare_run(
     spark: SparkSession,
     tables_dir: str,
@@ -84,11 +98,7 @@ def prepare_run(
     if run is not None and path_exists(spark, f"{run.folder}/model"):
         return run
     folder = new_work_dir(spark, "forecast-run")
-    features = _keep(build_feature_table(spark, tables_dir), f"{folder}/features")
-    candidates = features.where(F.month("transaction_date").between(*TRAIN_MONTHS))
-    cutoff = training_cutoff(candidates.select("row_pos"))
-    n_train, n_unused = split_sizes(candidates.count())
-    train = candidates.where(F.lit(False) if cutoff is None else F.col("row_pos") <= cutoff)
+    features, train, cutoff, n_train, n_unused = training_rows(spark, tables_dir, folder)
     model = fit_model(train.select("label", *FEATURES), trees=trees, learning_rate=learning_rate)
     save_model(model, f"{folder}/model")
     run = Run(folder, features, cutoff, load_model(f"{folder}/model"), n_train, n_unused)
@@ -213,3 +223,30 @@ def forecast_run_summary(spark: SparkSession, tables_dir: str, trees: int = TREE
         [(s["output_rows"], s["model_wmape"], s["blended_wmape"], s["best_weight"])],
         "output_rows bigint, model_wmape double, blended_wmape double, best_weight double",
     )
+
+
+def resume_model_training(
+    spark: SparkSession,
+    tables_dir: str,
+    trees: int = TREES,
+    segment_trees: int = SEGMENT_TREES,
+    stop_after: int = 2,
+) -> DataFrame:
+    """Fit the model in saved segments, stop after ``stop_after`` of them, then resume.
+
+    One row: segments and trees of the finished fit, how many segments the
+    resumed call reloaded instead of refitting, and the December WMAPE of the
+    segmented model.
+    """
+    folder = new_work_dir(spark, "resumable-fit")
+    features, train, _, _, _ = training_rows(spark, tables_dir, folder)
+    fit_in_segments(train, f"{folder}/fit", trees, segment_trees, stop_after=stop_after)
+    fit = fit_in_segments(train, f"{folder}/fit", trees, segment_trees)
+    december = features.where(F.month("transaction_date") == HOLDOUT_MONTH)
+    score = predict_segments(fit, december.select("label", *FEATURES)).agg(
+        wmape("label", "model_forecast")
+    ).first()[0]
+    return spark.createDataFrame(
+        [(len(fit.segments), fit.trees, fit.resumed_segments, score)],
+        "segments int, trees int, resumed_segments int, model_wmape double",
+    )

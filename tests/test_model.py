@@ -86,3 +86,19 @@ def test_holdout_scores_every_december_row(spark, small):
     scored = forecast.score_holdout(spark, small, trees=TREES)
     assert scored.where(F.col("model_forecast").isNull()).count() == 0
     assert scored.count() == scored.select("row_pos").distinct().count()
+
+
+def test_segmented_fit_resumes_without_refitting(spark, small, work_dir):
+    from shelfcast.operators.resumable import fit_in_segments, predict_segments
+
+    _, train, _, _, _ = forecast.training_rows(spark, small, f"{work_dir}/run")
+    folder = f"{work_dir}/fit"
+    first = fit_in_segments(train, folder, trees=6, segment_trees=2, stop_after=1)
+    assert len(first.segments) == 1
+    resumed = fit_in_segments(train, folder, trees=6, segment_trees=2)
+    assert resumed.resumed_segments == 1 and len(resumed.segments) == 3 and resumed.trees == 6
+    again = fit_in_segments(train, folder, trees=6, segment_trees=2)
+    assert again.resumed_segments == 3
+    a = predict_segments(resumed, train.select("label", *FEATURES)).select("model_forecast")
+    b = predict_segments(again, train.select("label", *FEATURES)).select("model_forecast")
+    assert rows_of(a.collect()) == rows_of(b.collect())
