@@ -74,8 +74,10 @@ def file_scores(forecasts: DataFrame, actuals: DataFrame, files: DataFrame) -> D
 
     ``files`` lists every file (one row per submission_id, with its team).
     """
-    all_abs = F.coalesce(actuals.agg(F.sum(F.abs("actual"))).scalar(), F.lit(0.0))
-    actual_total = F.coalesce(actuals.agg(F.sum("actual")).scalar(), F.lit(0.0))
+    # Both totals come from one aggregate job; its single row is inlined as literals.
+    totals = actuals.agg(F.sum(F.abs("actual")).alias("all_abs"), F.sum("actual").alias("total")).first()
+    all_abs = F.lit(float(totals["all_abs"] or 0.0))
+    actual_total = F.lit(float(totals["total"] or 0.0))
     terms = _file_terms(forecasts, actuals, [FILE])
     out = files.join(terms, [FILE], "left")
     abs_error = F.coalesce("_own_error", F.lit(0.0)) + all_abs - F.coalesce("_matched_abs", F.lit(0.0))

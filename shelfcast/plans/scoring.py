@@ -45,8 +45,9 @@ def january_weekly_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return submissions(spark, tables_dir).groupBy(FILE).agg(
-        F.first("team").alias("team"), F.min("submitted_at").alias("submitted_at")
+    # A file belongs to one team: grouping on both keeps the aggregate hash-based.
+    return submissions(spark, tables_dir).groupBy(FILE, "team").agg(
+        F.min("submitted_at").alias("submitted_at")
     )
 
 

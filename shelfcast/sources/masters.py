@@ -1,7 +1,9 @@
 """Product and store masters, and submitted forecast files.
 
 Masters may list an entity twice as identical rows; every reader here returns
-one row per id so that joins never multiply sales lines.
+one row per id so that joins never multiply sales lines.  Copies are whole-row
+duplicates, so ``distinct`` (a hash aggregate with a map-side step) removes
+them without sorting the master.
 """
 
 from __future__ import annotations
@@ -20,17 +22,13 @@ def normalize_label(col: Column | str) -> Column:
 
 
 def products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Product master, one row per product_id."""
-    return read_table(spark, tables_dir, "products").dropDuplicates(["product_id"])
+    """Product master, one row per product_id (copies of a product are identical rows)."""
+    return read_table(spark, tables_dir, "products").distinct()
 
 
 def product_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(product_id, category), one row per product."""
-    return (
-        read_table(spark, tables_dir, "products")
-        .select("product_id", "category")
-        .dropDuplicates(["product_id"])
-    )
+    return read_table(spark, tables_dir, "products").select("product_id", "category").distinct()
 
 
 def stores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +36,7 @@ def stores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``premise_kind`` is 'on', 'off' or 'unknown'.
     """
-    raw = read_table(spark, tables_dir, "stores").dropDuplicates(["store_id"])
+    raw = read_table(spark, tables_dir, "stores").distinct()
     premise = normalize_label("premise")
     return raw.select(
         "store_id",
