@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +51,43 @@ def units_forecast(pairs: DataFrame, value: str, weeks: int = HORIZON_WEEKS) ->
     return expand_horizon(per_pair, weeks).select(WEEK_OUT, STORE_OUT, PRODUCT_OUT, UNITS_OUT)
 
 
+def capped_units_forecast(
+    pairs: DataFrame,
+    value: str,
+    weeks: int = HORIZON_WEEKS,
+    max_rows: int | None = MAX_ROWS,
+) -> DataFrame:
+    """Forecast rows from a per-pair value, with the row cap decided per pair.
+
+    Every week of a pair carries the same units, so the cap's two counts and
+    its cut are computed on the per-pair table (persisted, as it is read
+    twice) instead of the expanded rows: ``full`` whole weeks of the
+    non-zero pairs, then the first ``part`` pairs in (store, product) order
+    for the next week.  The result equals ``cap_rows`` on the expanded rows.
+    """
+    per_pair = rename_pair(pairs).select(STORE_OUT, PRODUCT_OUT, to_units(value).alias(UNITS_OUT))
+    cols = [WEEK_OUT, STORE_OUT, PRODUCT_OUT, UNITS_OUT]
+    if max_rows is None:
+        return expand_horizon(per_pair, weeks).select(*cols)
+    per_pair = per_pair.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = per_pair.agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(F.col(UNITS_OUT) > 0).alias("nonzero")
+    ).first()
+    if weeks * counts["pairs"] <= max_rows:
+        return expand_horizon(per_pair, weeks).select(*cols)
+    kept = per_pair.where(F.col(UNITS_OUT) > 0)
+    if weeks * counts["nonzero"] <= max_rows:
+        return expand_horizon(kept, weeks).select(*cols)
+    full, part = divmod(max_rows, counts["nonzero"])
+    head = first_rows(kept, [STORE_OUT, PRODUCT_OUT], part).select(
+        F.lit(full + 1).alias(WEEK_OUT), STORE_OUT, PRODUCT_OUT, UNITS_OUT
+    )
+    if full == 0:
+        return head
+    rows = expand_horizon(kept, full).select(*cols)
+    return rows.unionByName(head) if part else rows
+
+
 def cap_rows(
     forecast: DataFrame,
     max_rows: int | None = MAX_ROWS,

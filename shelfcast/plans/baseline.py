@@ -15,10 +15,10 @@ from shelfcast.operators.horizon import (
     MAX_ROWS,
     UNITS_OUT,
     cap_rows,
+    capped_units_forecast,
     expand_horizon,
     preview,
     rename_pair,
-    units_forecast,
 )
 from shelfcast.operators.weekly import WEEK_START, forecast_pairs, latest_week
 from shelfcast.functions.measures import to_units
@@ -92,7 +92,7 @@ def baseline_units(
 ) -> DataFrame:
     """Capped weekly unit forecast from the baseline alone (not written)."""
     pairs = forecast_pairs(statistics(spark, tables_dir), fallback=fallback)
-    return cap_rows(units_forecast(pairs, "baseline"), max_rows)
+    return capped_units_forecast(pairs, "baseline", max_rows=max_rows)
 
 
 def write_forecast(forecast: DataFrame, path: str) -> DataFrame:

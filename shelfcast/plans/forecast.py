@@ -30,7 +30,7 @@ from shelfcast.operators.evaluation import (
 )
 from shelfcast.operators.features import FEATURES
 from shelfcast.operators.future import future_frame
-from shelfcast.operators.horizon import MAX_ROWS, cap_rows, units_forecast
+from shelfcast.operators.horizon import MAX_ROWS, capped_units_forecast
 from shelfcast.operators.model import (
     LEARNING_RATE,
     TREES,
@@ -174,7 +174,7 @@ def forecast_rows(
     """Capped five-week forecast at a given blend weight of model and baseline."""
     run = prepare_run(spark, tables_dir, trees)
     pairs = _blended(_pair_forecasts(spark, tables_dir, run), weight)
-    return cap_rows(units_forecast(pairs, "forecast"), max_rows)
+    return capped_units_forecast(pairs, "forecast", max_rows=max_rows)
 
 
 def model_only_forecast(spark: SparkSession, tables_dir: str, trees: int = TREES) -> DataFrame:

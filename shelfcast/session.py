@@ -19,7 +19,10 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def work_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; fails when none is configured."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    When the session names none, a folder under the SQL warehouse is set.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
@@ -27,10 +30,10 @@ def work_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: shelfcast needs a folder shared by "
-            "the cluster for checkpoints and written tables"
-        )
+        # Unset: fall back to the warehouse folder, which the cluster shares.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_shelfcast_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

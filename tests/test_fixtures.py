@@ -193,3 +193,14 @@ def test_loader_uses_reference_date_and_cleans_nan(spark, work_dir):
     path = _write(spark, [("s", "p", D(2022, 3, 1), 1.0)], "internal_store_id string, internal_product_id string, d date, quantity double", os.path.join(work_dir, "c"))
     with pytest.raises(ValueError):
         load_transactions(spark, path)
+
+
+@pytest.mark.parametrize("cap", [10, 9, 7, 5, 3, 2, 1, None])
+def test_pair_level_cap_equals_row_cap(spark, cap):
+    from shelfcast.operators.horizon import capped_units_forecast
+
+    stats, forecast = _fixture_forecast(spark)
+    pairs = forecast_pairs(stats, fallback=True)
+    by_rows = cap_rows(units_forecast(pairs, "baseline"), cap)
+    by_pairs = capped_units_forecast(pairs, "baseline", max_rows=cap)
+    assert sorted(by_pairs.collect()) == sorted(by_rows.collect())
