@@ -147,14 +147,95 @@ def _pair_errors(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     return both.groupBy(FILE, *PAIR_OUT).agg(F.sum(F.abs(a - f)).alias("abs_error"))
 
 
-def worst_pairs(forecasts: DataFrame, actuals: DataFrame, files: DataFrame, k: int = 10) -> DataFrame:
+# Ranks are searched in blocks of this many consecutive ranks (at least ``k``).
+RANK_BLOCK = 1 << 20
+
+
+def first_free_ranks(
+    own_ranks: DataFrame, files: DataFrame, n_ranks: int, k: int, block: int = RANK_BLOCK
+) -> DataFrame:
+    """For every file, the ``k`` smallest ranks in 1..n_ranks not among its own ranks.
+
+    Ranks are grouped in blocks of ``block``.  Per file only the blocks it
+    touches are listed (at most n_ranks / block rows), and the free ranks
+    before each block follow from them: a block the file does not touch is
+    wholly free.  Own ranks are then ordered only inside the few blocks that
+    supply the answer, so every window is bounded by the block size.
+    """
+    if block < k:
+        raise ValueError("block must hold at least k ranks")
+
+    def size(b: Column) -> Column:
+        return F.least(F.lit(block), F.lit(n_ranks) - b * F.lit(block))
+
+    own = own_ranks.withColumn("_b", F.floor((F.col("_r") - 1) / F.lit(block)))
+    wb = Window.partitionBy(FILE).orderBy("_b")
+    touched = (
+        own.groupBy(FILE, "_b")
+        .agg(F.count(F.lit(1)).alias("_own"))
+        .withColumn("_free", size(F.col("_b")) - F.col("_own"))
+        .withColumn("_i", F.row_number().over(wb) - 1)
+        .withColumn(
+            "_free_before",
+            F.coalesce(F.sum("_free").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
+        .withColumn("_before", F.col("_free_before") + (F.col("_b") - F.col("_i")) * F.lit(block))
+    )
+
+    # The first untouched block of each file and the free ranks before it.
+    gap = touched.groupBy(FILE).agg(
+        F.min(F.when(F.col("_b") != F.col("_i"), F.struct("_i", "_free_before"))).alias("_gap"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("_free").alias("_all_free"),
+    )
+    first_gap = files.select(FILE).join(gap, [FILE], "left").select(
+        FILE,
+        F.coalesce(F.col("_gap._i"), F.col("_n"), F.lit(0)).alias("_m"),
+        F.coalesce(F.col("_gap._free_before"), F.col("_all_free"), F.lit(0)).alias("_before"),
+    )
+    n_blocks = -(-n_ranks // block)
+    start = F.col("_m") * F.lit(block)
+    from_gap = first_gap.where((F.col("_m") < n_blocks) & (F.col("_before") < k)).select(
+        FILE,
+        F.explode(
+            F.sequence(start + 1, start + F.least(F.lit(k) - F.col("_before"), size(F.col("_m"))))
+        ).alias("_r"),
+    )
+
+    # Touched blocks that still supply free ranks: gaps between own ranks inside them.
+    needed = touched.where((F.col("_before") < k) & (F.col("_free") > 0)).select(FILE, "_b", "_before")
+    marks = own.join(needed, [FILE, "_b"]).select(FILE, "_b", "_before", "_r").unionByName(
+        needed.select(FILE, "_b", "_before", (F.col("_b") * F.lit(block) + size(F.col("_b")) + 1).alias("_r"))
+    )
+    wr = Window.partitionBy(FILE, "_b").orderBy("_r")
+    gaps = (
+        marks.withColumn("_prev", F.coalesce(F.lag("_r").over(wr), F.col("_b") * F.lit(block)))
+        .withColumn("_gap_free", F.greatest(F.col("_r") - F.col("_prev") - 1, F.lit(0)))
+        .withColumn(
+            "_gap_before",
+            F.col("_before")
+            + F.coalesce(F.sum("_gap_free").over(wr.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
+        .where((F.col("_gap_before") < k) & (F.col("_gap_free") > 0))
+    )
+    take: Column = F.least(F.col("_gap_free"), F.lit(k) - F.col("_gap_before"))
+    from_blocks = gaps.select(
+        FILE, F.explode(F.sequence(F.col("_prev") + 1, F.col("_prev") + take)).alias("_r")
+    )
+    return from_gap.unionByName(from_blocks)
+
+
+def worst_pairs(
+    forecasts: DataFrame, actuals: DataFrame, files: DataFrame, k: int = 10, block: int = RANK_BLOCK
+) -> DataFrame:
     """For every file, the ``k`` pairs with the largest absolute error over all weeks.
 
     Pairs of the file are scored directly.  A pair that sells but is absent
     from the file has error sum|a|, the same for every file, so all such
     pairs are ranked once globally; each file then takes the first ``k``
-    global ranks that are not among its own pairs, found from the gaps
-    between its own ranks.  No file is paired with every actual pair.
+    global ranks that are not among its own pairs (``first_free_ranks``).
+    No file is paired with every actual pair, and no file's pairs are
+    ordered in one task.
     """
     pair_abs = actuals.groupBy(*PAIR_OUT).agg(F.sum(F.abs("actual")).alias("_pair_abs"))
     own = _pair_errors(forecasts, actuals)
@@ -162,22 +243,10 @@ def worst_pairs(forecasts: DataFrame, actuals: DataFrame, files: DataFrame, k: i
     ranked = global_ordinal(
         pair_abs.withColumn("_neg", -F.col("_pair_abs")), ["_neg", *PAIR_OUT], "_ord"
     ).select(*PAIR_OUT, "_pair_abs", (F.col("_ord") + 1).alias("_r"))
-    n_pairs = ranked.agg(F.count(F.lit(1))).scalar()
+    n_pairs = ranked.count()
 
     own_ranks = own.select(FILE, *PAIR_OUT).join(ranked.select(*PAIR_OUT, "_r"), PAIR_OUT).select(FILE, "_r")
-    sentinels = files.select(FILE, (n_pairs + 1).alias("_r"))
-    marks = own_ranks.unionByName(sentinels)
-    w = Window.partitionBy(FILE).orderBy("_r")
-    gaps = marks.withColumn("_prev", F.coalesce(F.lag("_r").over(w), F.lit(0))).withColumn(
-        "_free", F.greatest(F.col("_r") - F.col("_prev") - 1, F.lit(0))
-    )
-    gaps = gaps.withColumn(
-        "_before", F.coalesce(F.sum("_free").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).where((F.col("_before") < k) & (F.col("_free") > 0))
-    take: Column = F.least(F.col("_free"), F.lit(k) - F.col("_before"))
-    picks = gaps.select(
-        FILE, F.explode(F.sequence(F.col("_prev") + 1, F.col("_prev") + take)).alias("_r")
-    )
+    picks = first_free_ranks(own_ranks, files, n_pairs, k, block)
     absent = picks.join(ranked, ["_r"]).select(FILE, *PAIR_OUT, F.col("_pair_abs").alias("abs_error"))
 
     candidates = own.unionByName(absent)
