@@ -25,9 +25,25 @@ def fit_codes(sales: DataFrame, column: str) -> DataFrame:
 
 
 def id_codes(sales: DataFrame) -> DataFrame:
-    """(kind, id, code) for stores and products."""
-    parts = [fit_codes(sales, col).select(F.lit(kind).alias("kind"), "id", "code") for kind, col in KINDS.items()]
-    return parts[0].unionByName(parts[1])
+    """(kind, id, code) for stores and products, fitted in one ordinal pass.
+
+    Ids of both kinds are numbered together in (kind, id) order; a kind's
+    codes are then shifted by its first position (two rows, broadcast).
+    """
+    both = F.array(
+        *[F.struct(F.lit(kind).alias("kind"), F.col(col).cast("string").alias("id")) for kind, col in KINDS.items()]
+    )
+    ids = sales.select(F.inline(both)).distinct()
+    ordered = global_ordinal(ids, ["kind", "id"], "_ord")
+    firsts = ordered.groupBy("kind").agg(F.min("_ord").alias("_first"))
+    return ordered.join(F.broadcast(firsts), ["kind"]).select(
+        "kind", "id", (F.col("_ord") - F.col("_first")).alias("code")
+    )
+
+
+def codes_of(codes: DataFrame, kind: str) -> DataFrame:
+    """(id, code) of one kind from an ``id_codes`` table."""
+    return codes.where(F.col("kind") == kind).select("id", "code")
 
 
 def apply_codes(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import quantity_or_zero
-from shelfcast.operators.encoding import apply_codes, fit_codes
+from shelfcast.operators.encoding import apply_codes, codes_of, id_codes
 from shelfcast.operators.evaluation import (
     HOLDOUT_MONTH,
     TRAIN_MONTHS,
@@ -28,6 +28,7 @@ from shelfcast.operators.horizon import rename_pair
 from shelfcast.operators.weekly import forecast_pairs
 from shelfcast.plans.common import positioned_sales, sales, statistics
 from shelfcast.plans.features import window_table, build_feature_table
+from shelfcast.session import reliable_checkpoint
 from shelfcast.sources.feeds import PAIR, PRODUCT, STORE
 
 
@@ -100,10 +101,10 @@ def holdout_error_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coded_forecast_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast pairs with baseline and the codes fitted on the whole history."""
-    history = sales(spark, tables_dir)
+    codes = reliable_checkpoint(id_codes(sales(spark, tables_dir)))
     pairs = forecast_pairs(statistics(spark, tables_dir)).select(*PAIR, "baseline")
-    coded = apply_codes(pairs, fit_codes(history, STORE), STORE, "store_code")
-    return apply_codes(coded, fit_codes(history, PRODUCT), PRODUCT, "product_code")
+    coded = apply_codes(pairs, codes_of(codes, "store"), STORE, "store_code")
+    return apply_codes(coded, codes_of(codes, "product"), PRODUCT, "product_code")
 
 
 def future_frame_job(spark: SparkSession, tables_dir: str) -> DataFrame:

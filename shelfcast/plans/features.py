@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.encoding import apply_codes, fit_codes, id_codes as fit_id_codes
+from shelfcast.operators.encoding import apply_codes, codes_of, id_codes as fit_id_codes
 from shelfcast.operators.features import calendar_columns, cyclic_columns, feature_table
 from shelfcast.operators.horizon import rename_pair
 from shelfcast.operators.sequence import (
@@ -103,8 +103,8 @@ def features_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label and the 22 model features of every sales row (not kept)."""
     positioned = positioned_sales(spark, tables_dir)
-    history = sales(spark, tables_dir)
-    return feature_table(positioned, fit_codes(history, STORE), fit_codes(history, PRODUCT))
+    codes = reliable_checkpoint(fit_id_codes(sales(spark, tables_dir)))
+    return feature_table(positioned, codes_of(codes, "store"), codes_of(codes, "product"))
 
 
 def feature_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,8 +114,8 @@ def feature_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apply_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes of every forecast pair, fitted on the whole sales history."""
-    history = sales(spark, tables_dir)
+    codes = reliable_checkpoint(fit_id_codes(sales(spark, tables_dir)))
     pairs = forecast_pairs(statistics(spark, tables_dir)).select(*PAIR)
-    coded = apply_codes(pairs, fit_codes(history, STORE), STORE, "store_code")
-    coded = apply_codes(coded, fit_codes(history, PRODUCT), PRODUCT, "product_code")
+    coded = apply_codes(pairs, codes_of(codes, "store"), STORE, "store_code")
+    coded = apply_codes(coded, codes_of(codes, "product"), PRODUCT, "product_code")
     return rename_pair(coded).select("pdv", "produto", "store_code", "product_code")

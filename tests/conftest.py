@@ -57,23 +57,31 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _sort_key(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) + 0.0
-    return v
+        return (False, "nan" if math.isnan(v) else f"{round(v, 4):.4f}")
+    return (v is None, str(v))
 
 
 def rows_of(records) -> list[tuple]:
-    return sorted(
-        (tuple(_norm(v) for v in r) for r in records),
-        key=lambda t: tuple((x is None, str(x)) for x in t),
-    )
+    """Rows as tuples in a canonical order (floats ordered by their rounded value)."""
+    return sorted((tuple(r) for r in records), key=lambda t: tuple(_sort_key(x) for x in t))
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def same_rows(x, y) -> bool:
+    return len(x) == len(y) and all(same_value(a, b) for a, b in zip(x, y))
 
 
 def assert_same_rows(spark_df, duck_rel_or_rows, columns=None):
-    """Equal multisets of rows, doubles compared to 6 decimal places."""
+    """Equal multisets of rows; doubles equal within 1e-9 (relative or absolute), NaN equals NaN."""
     got = spark_df.collect()
     if hasattr(duck_rel_or_rows, "fetchall"):
         expected = duck_rel_or_rows.fetchall()
@@ -83,7 +91,7 @@ def assert_same_rows(spark_df, duck_rel_or_rows, columns=None):
         assert spark_df.columns == columns
     a, b = rows_of(got), rows_of(expected)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs expected {len(b)}"
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if not same_rows(x, y)]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
 
 

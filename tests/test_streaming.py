@@ -12,7 +12,7 @@ from shelfcast.operators.quality import deduplicate
 from shelfcast.operators.upsert import merge_batch, read_current
 from shelfcast.streaming.aggregates import publish, sales_stream, weekly_units
 from shelfcast.streaming.ingest import clean_table, start_ingest
-from tests.conftest import rows_of, tables_dir
+from tests.conftest import assert_same_rows, tables_dir
 
 
 @pytest.fixture()
@@ -44,8 +44,9 @@ def test_weekly_sales_survive_a_restart(spark, parts, work_dir):
     _arrive(parts[2:], inbox)
     publish(weekly_units(sales_stream(spark, inbox, max_files_per_trigger=1)), table, ckpt).awaitTermination()
     publish(weekly_units(sales_stream(spark, inbox, max_files_per_trigger=1)), table, ckpt).awaitTermination()
-    expected = weekly_units(spark.read.parquet(*parts))
-    assert rows_of(spark.read.parquet(table).collect()) == rows_of(expected.select(*spark.read.parquet(table).columns).collect())
+    got = spark.read.parquet(table)
+    expected = weekly_units(spark.read.parquet(*parts)).select(*got.columns)
+    assert_same_rows(got, expected.collect())
 
 
 def test_ingest_drops_repeats_across_batches_and_restarts(spark, parts, work_dir):
@@ -56,7 +57,7 @@ def test_ingest_drops_repeats_across_batches_and_restarts(spark, parts, work_dir
     start_ingest(sales_stream(spark, inbox, max_files_per_trigger=1), table, ckpt).awaitTermination()
     got = clean_table(spark, table)
     expected = deduplicate(spark.read.parquet(*parts))
-    assert rows_of(got.select(*expected.columns).collect()) == rows_of(expected.collect())
+    assert_same_rows(got.select(*expected.columns), expected.collect())
 
 
 def test_merging_a_batch_twice_counts_it_once(spark, work_dir):
