@@ -12,6 +12,8 @@ the same tables and settings, so the model is trained once per run.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -45,8 +47,8 @@ from shelfcast.plans.baseline import write_forecast
 from shelfcast.plans.common import statistics
 from shelfcast.plans.evaluation import coded_forecast_pairs
 from shelfcast.plans.features import build_feature_table
-from shelfcast.session import new_work_dir, path_exists
-from shelfcast.sources.feeds import PAIR
+from shelfcast.session import new_work_dir, path_exists, work_root
+from shelfcast.sources.feeds import PAIR, table_path
 
 # Blend weight of the documented fixed blend: 70% model, 30% baseline.
 FIXED_WEIGHT = 0.7
@@ -65,6 +67,10 @@ class Run:
 
 
 _RUNS: dict[tuple, Run] = {}
+# Written last in a run folder: a run with this table is complete.
+RUN_SUMMARY = "_run_summary"
+# Bumped when the kept artefacts of a run change meaning.
+RUN_FORMAT = 1
 
 
 def _keep(df: DataFrame, path: str) -> DataFrame:
@@ -86,22 +92,56 @@ def training_rows(spark: SparkSession, tables_dir: str, folder: str):
     return features, train, cutoff, n_train, n_unused
 
 
+def input_fingerprint(spark: SparkSession, tables_dir: str, *settings) -> str:
+    """Hash of the sales files (path, size, modification time) and the run settings."""
+    files = sorted(spark.read.parquet(table_path(tables_dir, "transactions")).inputFiles())
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stats = []
+    for name in files:
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        stats.append((name, int(status.getLen()), int(status.getModificationTime())))
+    payload = json.dumps([RUN_FORMAT, stats, list(settings)], sort_keys=True)
+    return hashlib.sha256(payload.encode()).hexdigest()[:20]
+
+
 def prepare_run(
     spark: SparkSession,
     tables_dir: str,
     trees: int = TREES,
     learning_rate: float = LEARNING_RATE,
 ) -> Run:
-    """Feature table and trained model of a run, built once per process."""
+    """Feature table and trained model of a run, built once per input and settings.
+
+    The run's folder under the work root is named after a fingerprint of the
+    sales files and the settings.  A folder whose run finished (its summary
+    row is written last) is reused by any later job, in this process or
+    another, instead of training again.
+    """
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), trees, learning_rate)
     run = _RUNS.get(key)
     if run is not None and path_exists(spark, f"{run.folder}/model"):
         return run
-    folder = new_work_dir(spark, "forecast-run")
-    features, train, cutoff, n_train, n_unused = training_rows(spark, tables_dir, folder)
-    model = fit_model(train.select("label", *FEATURES), trees=trees, learning_rate=learning_rate)
-    save_model(model, f"{folder}/model")
-    run = Run(folder, features, cutoff, load_model(f"{folder}/model"), n_train, n_unused)
+    folder = f"{work_root(spark)}/shelfcast-run-{input_fingerprint(spark, tables_dir, trees, learning_rate)}"
+    if path_exists(spark, f"{folder}/{RUN_SUMMARY}"):
+        meta = spark.read.parquet(f"{folder}/{RUN_SUMMARY}").first()
+        run = Run(
+            folder,
+            spark.read.parquet(f"{folder}/features"),
+            meta["cutoff"],
+            load_model(f"{folder}/model"),
+            meta["train_rows"],
+            meta["unused_rows"],
+        )
+    else:
+        features, train, cutoff, n_train, n_unused = training_rows(spark, tables_dir, folder)
+        model = fit_model(train.select("label", *FEATURES), trees=trees, learning_rate=learning_rate)
+        save_model(model, f"{folder}/model")
+        spark.createDataFrame(
+            [(cutoff, n_train, n_unused)], "cutoff bigint, train_rows bigint, unused_rows bigint"
+        ).write.mode("overwrite").parquet(f"{folder}/{RUN_SUMMARY}")
+        run = Run(folder, features, cutoff, load_model(f"{folder}/model"), n_train, n_unused)
     _RUNS[key] = run
     return run
 

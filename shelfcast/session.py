@@ -19,22 +19,24 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def work_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared work folder: the one named in ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under the SQL warehouse is set.
+    Spark keeps each application's checkpoints in a sub-folder of it; written
+    tables go to the folder itself so later applications find them.  When the
+    session names no folder, one under the SQL warehouse is used.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        # Unset: fall back to the warehouse folder, which the cluster shares.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        spark.sparkContext.setCheckpointDir(f"{warehouse}/_shelfcast_checkpoints")
-        root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/")
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shelfcast_work"
+    sc.setCheckpointDir(base)
+    return base
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
