@@ -272,3 +272,26 @@ def keyed_errors(forecast: DataFrame, actuals: DataFrame, weeks: int = HORIZON_W
         "semana",
         *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ["forecast_total", "actual_total", "abs_error"]],
     ).withColumn("wmape", F.lit(100.0) * F.try_divide(F.col("abs_error"), F.col("actual_total")))
+
+
+def bias_by_store(forecast: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Per store: forecast and actual units over the union of keys, signed bias and its share."""
+    f = forecast.select(*KEY, F.col("quantidade").cast("double").alias("_f"))
+    a = actuals.select(*KEY, F.col("actual").alias("_a"))
+    both = f.join(a, KEY, "full_outer").select(
+        "pdv", F.coalesce("_f", F.lit(0.0)).alias("_f"), F.coalesce("_a", F.lit(0.0)).alias("_a")
+    )
+    per_store = both.groupBy("pdv").agg(
+        F.sum("_f").alias("forecast_total"),
+        F.sum("_a").alias("actual_total"),
+        F.sum(F.abs(F.col("_a") - F.col("_f"))).alias("abs_error"),
+    )
+    bias = F.col("forecast_total") - F.col("actual_total")
+    return per_store.select(
+        "pdv",
+        "forecast_total",
+        "actual_total",
+        bias.alias("bias"),
+        (F.lit(100.0) * F.try_divide(bias, F.col("actual_total"))).alias("bias_pct"),
+        (F.lit(100.0) * F.try_divide(F.col("abs_error"), F.col("actual_total"))).alias("wmape"),
+    )

@@ -14,6 +14,7 @@ from shelfcast.functions.measures import quantity_or_zero
 from shelfcast.operators.scoring import (
     FILE,
     KEY,
+    bias_by_store,
     file_forecasts,
     file_scores,
     file_week_scores,
@@ -153,3 +154,9 @@ def new_pairs_in_january(spark: SparkSession, tables_dir: str) -> DataFrame:
         jan.join(history, PAIR, "left_anti")
         .select(F.col(STORE).alias("pdv"), F.col(PRODUCT).alias("produto"), "lines", "units", "first_date")
     )
+
+
+def store_forecast_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store, how far the 2022 baseline forecast over- or under-shoots January 2023."""
+    forecast = baseline_units(spark, tables_dir)
+    return bias_by_store(forecast, january_weekly_actuals(spark, tables_dir))
