@@ -23,6 +23,7 @@ from shelfcast.functions.calendar import january_week
 from shelfcast.functions.measures import quantity_or_zero
 from shelfcast.operators.horizon import HORIZON_WEEKS
 from shelfcast.operators.ordinal import global_ordinal, top_k_per_group
+from shelfcast.session import reliable_checkpoint
 from shelfcast.sources.feeds import PRODUCT, STORE
 
 FILE = "submission_id"
@@ -121,7 +122,8 @@ def team_ranking(scores: DataFrame, submitted: DataFrame) -> DataFrame:
 
     ``submitted`` gives submitted_at per file.
     """
-    s = scores.join(submitted, [FILE], "left")
+    # One row per file, read three times below: materialised once in the work folder.
+    s = reliable_checkpoint(scores.join(submitted, [FILE], "left"))
     files = s.groupBy("team").agg(F.count_distinct(FILE).alias("files"))
     scored = s.where(F.col("wmape").isNotNull())
     best = scored.groupBy("team").agg(
