@@ -153,6 +153,3 @@ def training_cutoff(candidates: DataFrame, position: str = "row_pos", test_fract
         return None
     return kth_smallest(candidates, position, n_train)
 
-
-def in_months(month: str, months: tuple[int, int]) -> F.Column:
-    return F.col(month).between(months[0], months[1])

@@ -25,7 +25,6 @@ from shelfcast.functions.measures import quantity_or_zero
 from shelfcast.operators.weekly import pair_statistics
 from shelfcast.sources.feeds import PAIR, TRANSACTIONS_SCHEMA
 
-WEEKLY_KEYS = [*PAIR, "week_start"]
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
