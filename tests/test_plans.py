@@ -18,14 +18,19 @@ def plan_of(df) -> str:
 
 
 def test_window_features_share_one_exchange(spark):
+    spark.catalog.clearCache()
     plan = plan_of(features.window_table(spark, tables_dir("sf0.001")))
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
     assert plan.count("Window [") == 1
 
 
 def test_baseline_forecast_shuffles_twice_and_reads_four_columns(spark):
+    # Plan a fresh computation: a table cached by an earlier job would be read instead.
+    spark.catalog.clearCache()
     plan = plan_of(baseline.baseline_units(spark, tables_dir("sf0.001"), max_rows=None))
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
+    # Lines of the scalar subquery's branch carry a ':' before their operator.
+    main_path = [line for line in plan.splitlines() if ":" not in line.split("+-")[0]]
+    assert sum("Exchange hashpartitioning" in line for line in main_path) == 2
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas and all("gross_value" not in s and "loaded_at" not in s for s in schemas)
 
