@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -32,9 +33,17 @@ def parts(work_dir):
 
 
 def _arrive(names, inbox):
+    """Copy files into the inbox with strictly increasing modification times.
+
+    The file source takes unseen files oldest first, so distinct times make
+    the files arrive in the order given (copies made within one clock tick
+    would otherwise tie).
+    """
     os.makedirs(inbox, exist_ok=True)
-    for n in names:
-        shutil.copy(n, inbox)
+    start = time.time()
+    for i, n in enumerate(names):
+        dest = shutil.copy(n, inbox)
+        os.utime(dest, (start + i, start + i))
 
 
 def test_weekly_sales_survive_a_restart(spark, parts, work_dir):
