@@ -100,11 +100,17 @@ def features_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_table(spark, tables_dir, date_order=True).select("row_pos", *FEATURE_COLUMNS)
 
 
-def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label and the 22 model features of every sales row (not kept)."""
+def build_feature_table(spark: SparkSession, tables_dir: str, include_current: bool = True) -> DataFrame:
+    """Label and the 22 model features of every sales row (not kept).
+
+    ``include_current=False`` builds the rolling frames from preceding rows
+    only, so no feature contains the row's own quantity (its label).
+    """
     positioned = positioned_sales(spark, tables_dir)
     codes = reliable_checkpoint(fit_id_codes(sales(spark, tables_dir)))
-    return feature_table(positioned, codes_of(codes, "store"), codes_of(codes, "product"))
+    return feature_table(
+        positioned, codes_of(codes, "store"), codes_of(codes, "product"), include_current=include_current
+    )
 
 
 def feature_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,12 +79,12 @@ def _keep(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def training_rows(spark: SparkSession, tables_dir: str, folder: str):
+def training_rows(spark: SparkSession, tables_dir: str, folder: str, include_current: bool = True):
     """Kept feature table and the rows that train: the first 80% of June-November.
 
     Returns (features, train, cutoff, train_rows, unused_rows).
     """
-    features = _keep(build_feature_table(spark, tables_dir), f"{folder}/features")
+    features = _keep(build_feature_table(spark, tables_dir, include_current), f"{folder}/features")
     candidates = features.where(F.month("transaction_date").between(*TRAIN_MONTHS))
     cutoff = training_cutoff(candidates.select("row_pos"))
     n_train, n_unused = split_sizes(candidates.count())
@@ -111,6 +111,7 @@ def prepare_run(
     tables_dir: str,
     trees: int = TREES,
     learning_rate: float = LEARNING_RATE,
+    include_current: bool = True,
 ) -> Run:
     """Feature table and trained model of a run, built once per input and settings.
 
@@ -119,11 +120,13 @@ def prepare_run(
     row is written last) is reused by any later job, in this process or
     another, instead of training again.
     """
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), trees, learning_rate)
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), trees, learning_rate, include_current)
     run = _RUNS.get(key)
     if run is not None and path_exists(spark, f"{run.folder}/model"):
         return run
-    folder = f"{work_root(spark)}/shelfcast-run-{input_fingerprint(spark, tables_dir, trees, learning_rate)}"
+    # The default run keeps its earlier fingerprint; a past-only run adds its setting.
+    settings = (trees, learning_rate) if include_current else (trees, learning_rate, "past_only")
+    folder = f"{work_root(spark)}/shelfcast-run-{input_fingerprint(spark, tables_dir, *settings)}"
     if path_exists(spark, f"{folder}/{RUN_SUMMARY}"):
         meta = spark.read.parquet(f"{folder}/{RUN_SUMMARY}").first()
         run = Run(
@@ -135,7 +138,7 @@ def prepare_run(
             meta["unused_rows"],
         )
     else:
-        features, train, cutoff, n_train, n_unused = training_rows(spark, tables_dir, folder)
+        features, train, cutoff, n_train, n_unused = training_rows(spark, tables_dir, folder, include_current)
         model = fit_model(train.select("label", *FEATURES), trees=trees, learning_rate=learning_rate)
         save_model(model, f"{folder}/model")
         spark.createDataFrame(
@@ -155,6 +158,28 @@ def _holdout(spark: SparkSession, tables_dir: str, run: Run) -> DataFrame:
     )
 
 
+def holdout_past_only_wmape(spark: SparkSession, tables_dir: str, trees: int = TREES) -> DataFrame:
+    """December WMAPE of the standard model and of one trained on past-only window features.
+
+    The standard rolling frames include the row's own quantity, which is its
+    label, so the standard holdout score is optimistic.  The second model is
+    trained and scored the same way, with rolling frames over preceding rows
+    only; the gap between the two scores measures how much the leak flatters
+    the holdout.  One row.
+    """
+    scores = []
+    for include_current in (True, False):
+        run = prepare_run(spark, tables_dir, trees, include_current=include_current)
+        december = run.features.where(F.month("transaction_date") == HOLDOUT_MONTH)
+        scored = predict(run.model, december.select("label", *FEATURES))
+        scores.append(scored.agg(wmape("label", "model_forecast").alias("w")).first()["w"])
+    current, past_only = scores
+    gap = None if current is None or past_only is None else past_only - current
+    return spark.createDataFrame(
+        [(current, past_only, gap)], "model_wmape double, past_only_wmape double, leak_gap double"
+    )
+
+
 def _pair_forecasts(spark: SparkSession, tables_dir: str, run: Run) -> DataFrame:
     """Forecast pairs with baseline and the model's value of their stand-in row."""
     frame = future_frame(coded_forecast_pairs(spark, tables_dir))

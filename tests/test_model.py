@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.features import FEATURES
 from shelfcast.operators.model import fit_model, load_model, predict, save_model
-from shelfcast.plans import baseline, forecast
+from shelfcast.plans import baseline, features, forecast
 from tests.conftest import rows_of, tables_dir
 
 TREES = 5
@@ -77,6 +77,20 @@ def test_blend_search_and_forecast_laws(spark, small):
     assert rows.count() == summary.output_rows
 
 
+def test_past_only_holdout_compares_two_runs(spark, small):
+    row = forecast.holdout_past_only_wmape(spark, small, trees=TREES).first()
+    summary = forecast.forecast_run_summary(spark, small, trees=TREES).first()
+    assert row.model_wmape == pytest.approx(summary.model_wmape, rel=1e-9)
+    assert row.leak_gap == pytest.approx(row.past_only_wmape - row.model_wmape, rel=1e-9, abs=1e-9)
+    # The past-only run's rolling features are those of the past-only window job.
+    past = forecast.prepare_run(spark, small, TREES, include_current=False).features
+    standalone = features.rolling_past_only(spark, small).select("row_pos", "rolling_mean_4")
+    joined = past.select("row_pos", F.col("rolling_mean_4").alias("kept")).join(standalone, "row_pos")
+    assert joined.count() == past.count()
+    differ = joined.where(~F.col("kept").eqNullSafe(F.col("rolling_mean_4"))).count()
+    assert differ == 0
+
+
 def test_weight_zero_equals_baseline_forecast(spark, small):
     at_zero = forecast.forecast_rows(spark, small, 0.0, trees=TREES)
     assert rows_of(at_zero.collect()) == rows_of(baseline.baseline_units(spark, small).collect())
