@@ -131,15 +131,15 @@ def _build(piece: pa.Table) -> pa.Table:
     a = np.repeat(np.arange(len(nodes)), [len(v) for v in lists])
     b = np.concatenate([np.zeros(0, np.int64), *lists])
     both = pd.DataFrame({"a": np.concatenate([a, b]), "b": np.concatenate([b, a])}).drop_duplicates()
-    both = both[both.groupby("a").cumcount() < 2 * DEGREE].sort_values("a", kind="stable")
+    both = both.sort_values("a", kind="stable")
     at = np.searchsorted(both["a"].to_numpy(), np.arange(len(nodes) + 1)).astype(np.int32)
     return pa.table({"node": nodes, "near": pa.ListArray.from_arrays(pa.array(at), pa.array(nodes[both["b"].to_numpy()]))})
 
 
-def range_search(queries: np.ndarray, x: np.ndarray, neighbours: np.ndarray, limit: float) -> np.ndarray:
+def range_search(queries: np.ndarray, x: np.ndarray, starts: np.ndarray, near: np.ndarray, limit: float) -> np.ndarray:
     """For each query, the rows of ``x`` with at least the ``limit`` cosine that the graph leads to.
 
-    ``neighbours`` holds row numbers, filled up with -1.  The search starts at medoids.
+    Row k's neighbours are ``near[starts[k] : starts[k + 1]]``.  The search starts at medoids.
     """
     n, q = len(x), len(queries)
     seen, found = np.zeros((q, n), bool), np.zeros((q, n), bool)
@@ -148,22 +148,28 @@ def range_search(queries: np.ndarray, x: np.ndarray, neighbours: np.ndarray, lim
 
     def look(rows: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Cosines of the pairs not seen before."""
-        pairs = np.unique((rows * n + at)[(at >= 0) & ~seen[rows, at]])
+        pairs = np.unique((rows * n + at)[~seen[rows, at]])
         rows, at = pairs // n, pairs % n
         seen[rows, at] = True
-        near = np.concatenate(
+        cosine = np.concatenate(
             [np.zeros(0), *(np.einsum("ij,ij->i", queries[r], x[a]) for r, a in zip(*(np.array_split(v, len(v) // 65536 + 1) for v in (rows, at)), strict=True))]
         )
-        found[rows, at] = near >= limit
-        return rows, at, near
+        found[rows, at] = cosine >= limit
+        return rows, at, cosine
 
-    def keep_best(rows: np.ndarray, at: np.ndarray, near: np.ndarray) -> None:
+    def around(rows: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each query with all neighbours of the row beside it."""
+        count = starts[at + 1] - starts[at]
+        place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - starts[at], count)
+        return np.repeat(rows, count), near[place]
+
+    def keep_best(rows: np.ndarray, at: np.ndarray, cosine: np.ndarray) -> None:
         count = np.bincount(rows, minlength=q)
         place = np.arange(len(rows)) - np.repeat(np.cumsum(count) - count, count)
         width = BEAM + (int(count.max()) if len(rows) else 0)
         all_at, all_near, all_open = np.full((q, width), -1), np.full((q, width), -2.0), np.zeros((q, width), bool)
         all_at[:, :BEAM], all_near[:, :BEAM], all_open[:, :BEAM] = beam, beam_near, beam_open
-        all_at[rows, BEAM + place], all_near[rows, BEAM + place], all_open[rows, BEAM + place] = at, near, True
+        all_at[rows, BEAM + place], all_near[rows, BEAM + place], all_open[rows, BEAM + place] = at, cosine, True
         best = np.argpartition(-all_near, BEAM - 1, axis=1)[:, :BEAM]
         for held, every in ((beam, all_at), (beam_near, all_near), (beam_open, all_open)):
             held[:] = np.take_along_axis(every, best, axis=1)
@@ -175,11 +181,11 @@ def range_search(queries: np.ndarray, x: np.ndarray, neighbours: np.ndarray, lim
         nearest = np.where(beam_open[going], beam_near[going], -3).argmax(axis=1)
         at = beam[going, nearest]
         beam_open[going, nearest] = False
-        keep_best(*look(np.repeat(going, neighbours.shape[1]), neighbours[at].ravel()))
+        keep_best(*look(*around(going, at)))
     rows, at = np.nonzero(found)
     while len(rows):
-        rows, at, near = look(np.repeat(rows, neighbours.shape[1]), neighbours[at].ravel())
-        rows, at = rows[near >= limit], at[near >= limit]
+        rows, at, cosine = look(*around(rows, at))
+        rows, at = rows[cosine >= limit], at[cosine >= limit]
     return found
 
 
@@ -200,11 +206,9 @@ def _search(limit: float) -> Callable:
         row = np.repeat(np.arange(len(targets)), lists.value_lengths().fill_null(0).to_numpy())
         at = order[np.minimum(np.searchsorted(ids, flat, sorter=order), len(ids) - 1)]
         row, at = row[ids[at] == flat], at[ids[at] == flat]
-        count = np.bincount(row, minlength=len(targets))
-        neighbours = np.full((len(targets), max(1, count.max())), -1)
-        neighbours[row, np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)] = at
+        starts = np.searchsorted(row, np.arange(len(targets) + 1))
         for own in np.array_split(queries, -(-len(queries) // QUERIES_AT_ONCE)):
-            found = range_search(x[own], x[targets], neighbours, limit)
+            found = range_search(x[own], x[targets], starts, at, limit)
             found &= nodes[own][:, None] != ids[None, :]
             out.append(pa.table({"a": nodes[own], "b": nodes[own], "n": found @ copies[targets]}))
             q, t = np.nonzero(found)
