@@ -37,34 +37,40 @@ class Link(NamedTuple):
     threshold: float
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The upper half of word hashes; enough to tell the words of a sample apart."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
 def _present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct words of each text."""
     for batch in batches:
         for words in batch_words(batch.column(0), LETTERS):
-            own = [np.unique(words.hashes[a:b]).tobytes() for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+            hashes = _short(words.hashes)
+            own = [np.unique(hashes[a:b]).tobytes() for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
             labels = batch.column(1).slice(words.first, words.rows)
             yield pa.RecordBatch.from_arrays([pa.array(own, pa.binary()), labels], ["words", "labels"])
 
 
-def _telling_words(values: np.ndarray, row: np.ndarray, y: np.ndarray) -> np.ndarray:
+def _telling_words(code: np.ndarray, row: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Words whose share of positive texts is furthest from the overall share, in standard errors."""
-    words, at = np.unique(values, return_inverse=True)
-    texts = np.bincount(at, minlength=len(words))
-    positive = np.bincount(at, weights=y[row], minlength=len(words))
+    texts = np.bincount(code)
+    positive = np.bincount(code, weights=y[row])
     share = y.mean()
     evidence = np.abs(positive - texts * share) / np.sqrt(np.maximum(texts * share * (1 - share), 1e-9))
     evidence[texts < LEAST_TEXTS] = 0
     best = np.argsort(-evidence, kind="stable")[:FEATURES]
-    return np.sort(words[best[evidence[best] >= LEAST_EVIDENCE]])
+    return np.sort(best[evidence[best] >= LEAST_EVIDENCE])
 
 
-def _matrix(values: np.ndarray, row: np.ndarray, rows: int, words: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-    x = np.zeros((rows, len(words) + earlier.shape[1] + 1))
-    if len(words):
-        at = np.minimum(np.searchsorted(words, values), len(words) - 1)
-        held = words[at] == values
-        x[row[held], at[held]] = 1
-    x[:, len(words) : -1] = earlier
+def _matrix(code: np.ndarray, row: np.ndarray, chosen: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """A row for each text: which of the ``chosen`` words it has, what earlier models said, and 1."""
+    x = np.zeros((len(earlier), len(chosen) + earlier.shape[1] + 1), np.float32)
+    column = np.full(max(code.max(initial=0), chosen.max(initial=0)) + 1, -1)
+    column[chosen] = np.arange(len(chosen))
+    at = column[code]
+    x[row[at >= 0], at[at >= 0]] = 1
+    x[:, len(chosen) : -1] = earlier
     x[:, -1] = 1
     return x
 
@@ -76,9 +82,10 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.3, steps: int
     ridge[-1] = 1e-3
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (y - p) - ridge * w)
+        curve = (x * (p * (1 - p)).astype(x.dtype)[:, None]).T @ x
+        step = np.linalg.solve(curve + np.diag(ridge), (y - p) @ x - ridge * w)
         w += step
-        if np.abs(step).max() < 1e-5:
+        if np.abs(step).max() < 1e-4:
             break
     return w
 
@@ -110,20 +117,26 @@ def learn_chain(labelled: DataFrame, categories: list[str], text_column: str = "
     share = SAMPLE / max(1, rows.count())
     drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).limit(2 * SAMPLE)
     sample = drawn.mapInArrow(_present, "words binary, labels array<int>").toPandas()
-    sets = [np.frombuffer(x, np.uint64) for x in sample["words"]]
-    values = np.concatenate([np.zeros(0, np.uint64), *sets])
-    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    labels = np.array(sample.pop("labels").tolist(), float).reshape(-1, len(categories))
+    sets = [np.frombuffer(x, np.uint32) for x in sample.pop("words")]
     # Equal texts share a fold: it follows from the words present.
-    fold = np.array([int(np.bitwise_xor.reduce(x) % np.uint64(FOLDS)) if len(x) else 0 for x in sets], np.int64)
-    earlier = np.zeros((len(sets), 0))
+    fold = np.array([int(np.bitwise_xor.reduce(x) % FOLDS) if len(x) else 0 for x in sets], np.int64)
+    row = np.repeat(np.arange(len(sets), dtype=np.int32), [len(x) for x in sets])
+    words, code, texts = np.unique(np.concatenate([np.zeros(0, np.uint32), *sets]), return_inverse=True, return_counts=True)
+    del sets
+    # Words of too few texts can't tell anything; without them the arrays are much shorter.
+    held = (texts >= LEAST_TEXTS)[code]
+    words, row = words[texts >= LEAST_TEXTS], row[held]
+    code = (np.cumsum(texts >= LEAST_TEXTS) - 1)[code[held]].astype(np.int32)
+    earlier = np.zeros((len(fold), 0))
     chain = []
     for k, category in enumerate(categories):
-        y = np.array([x[k] for x in sample["labels"]], float)
+        y = labels[:, k]
         if not len(y) or y.min() == y.max():
             always = 12.0 if len(y) and y.max() else -12.0
             weights = np.append(np.zeros(k), always)
-            chain.append(Link(category, np.zeros(0, np.uint64), weights, 0.0))
-            earlier = np.column_stack([earlier, np.full(len(sets), always)])
+            chain.append(Link(category, np.zeros(0, np.uint32), weights, 0.0))
+            earlier = np.column_stack([earlier, np.full(len(fold), always)])
             continue
         unseen = np.zeros(len(y))
         for f in range(FOLDS):
@@ -131,11 +144,14 @@ def learn_chain(labelled: DataFrame, categories: list[str], text_column: str = "
             if not held.any() or not (~held).any():
                 continue
             known = ~held[row]
-            words = _telling_words(values[known], row[known], y)
-            x = _matrix(values, row, len(sets), words, earlier)
+            # Shares are taken over the texts that are known in this fold.
+            place = np.cumsum(~held) - 1
+            chosen = _telling_words(code[known], place[row[known]], y[~held])
+            x = _matrix(code, row, chosen, earlier)
             unseen[held] = _log_odds(x[held], fit_logistic(x[~held], y[~held]))
-        words = _telling_words(values, row, y)
-        chain.append(Link(category, words, fit_logistic(_matrix(values, row, len(sets), words, earlier), y), _best_threshold(unseen, y)))
+        chosen = _telling_words(code, row, y)
+        weights = fit_logistic(_matrix(code, row, chosen, earlier), y)
+        chain.append(Link(category, words[chosen], weights, _best_threshold(unseen, y)))
         earlier = np.column_stack([earlier, unseen])
     return chain
 
@@ -160,13 +176,13 @@ def score_toxicity(docs: DataFrame, chain: list[Link], text_column: str = "text"
     def judge(texts: pa.Array) -> pa.Array:
         found: list[list[np.ndarray]] = [[] for _ in names]
         for words in batch_words(texts, LETTERS):
-            row = np.repeat(np.arange(words.rows), np.diff(words.bounds))
+            row, hashes = np.repeat(np.arange(words.rows), np.diff(words.bounds)), _short(words.hashes)
             earlier = np.zeros((words.rows, 0))
             for k, link in enumerate(shared.value):
                 odds = earlier @ link.weights[len(link.words) : -1] + link.weights[-1]
                 if len(link.words):
-                    at = np.minimum(np.searchsorted(link.words, words.hashes), len(link.words) - 1)
-                    held = link.words[at] == words.hashes
+                    at = np.minimum(np.searchsorted(link.words, hashes), len(link.words) - 1)
+                    held = link.words[at] == hashes
                     pairs = np.unique(row[held] * len(link.words) + at[held])
                     odds += np.bincount(pairs // len(link.words), link.weights[pairs % len(link.words)], words.rows)
                 odds = np.clip(odds, -12, 12)
