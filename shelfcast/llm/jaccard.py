@@ -4,8 +4,8 @@ Two documents link when their sets of word shingles overlap by a given share of
 their union.  The join finds every link that matters for the groups:
 
 1. Sets fall into bands by size; linked sets lie in the same or the next band.
-   The shingles of a set are dealt into more parts than two linked sets of the band
-   can differ in, so two linked sets have at least one equal part.
+   The shingles of a set are dealt into so many parts that two linked sets of the
+   band have equal ones.
 2. Sets with an equal part hang together in a block; most documents are in none.
 3. A block is one tile, or is cut into tiles by size band, and a large band into
    pieces.  In a tile, hashed bitmaps
@@ -32,6 +32,9 @@ from shelfcast.session import broadcast_if_small
 
 #: Shingles that one part of a tile holds at most, but for a single larger set.
 TILE_SHINGLES = 2_000_000
+#: Parts up to which a set gives a signature for each, and how many a larger one gives.
+SURE_PARTS = 48
+GIVEN_PARTS = 64
 
 
 def _row_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -58,22 +61,34 @@ def band_tops(percent: int) -> np.ndarray:
 def signatures(values: np.ndarray, lengths: np.ndarray, band: np.ndarray, top: np.ndarray, percent: int):
     """Signatures of sets within a band, and the row of each.
 
-    ``values`` holds the sorted sets one after another.  The value range is cut
-    into more parts than two linked sets of the band can differ in, so linked sets
-    have equal parts; a signature stands for all values of a set in one part.
-    Parts without values are left out, which is safe while a set has no more of
-    them than there are parts to spare; a set with more gives signatures for them too.
+    ``values`` holds the sorted sets one after another.  A hash deals the values into
+    parts, and a signature stands for all values of a set in one part.
+
+    Small sets have more parts than two linked sets of the band can differ in, so
+    linked sets have equal parts.  Parts without values are left out, which is safe
+    while a set has no more of them than there are parts to spare; a set with more
+    gives signatures for them too.
+
+    Large sets have fewer and larger parts and use the first ``GIVEN_PARTS`` of them, but
+    none with a single value.  Over a quarter of the parts of linked sets are equal
+    then, so the chance that a link shows in no signature is below one in a billion.
     """
     differ = 2 * top * (100 - percent) // (100 + percent)
     spare = np.where(differ > 0, 2 + differ // 32, 0)
-    parts = differ + 1 + spare
+    large = differ + 1 + spare > SURE_PARTS
+    parts = np.where(large, np.maximum(SURE_PARTS, differ * 4 // 5), differ + 1 + spare)
     row = np.repeat(np.arange(len(lengths)), lengths)
     part = ((values >> np.uint64(32)) * parts[row].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+    given = ~large[row] | (part < GIVEN_PARTS)
+    values, row, part = values[given], row[given], part[given]
     first = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (row[1:] != row[:-1])])[: len(values)])
     sums = np.add.reduceat(mix(values), first) if len(first) else np.zeros(0, np.uint64)
+    single = np.diff(first, append=len(values)) == 1
     row, part = row[first], part[first]
     empty = parts - np.bincount(row, minlength=len(lengths))
-    for k in np.flatnonzero((empty > spare) & (lengths > 0)):
+    told = ~(large[row] & single)
+    row, part, sums = row[told], part[told], sums[told]
+    for k in np.flatnonzero((empty > spare) & (lengths > 0) & ~large):
         missing = np.setdiff1d(np.arange(parts[k]), part[row == k])
         row = np.concatenate([row, np.full(len(missing), k)])
         part = np.concatenate([part, missing])
