@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,8 +59,7 @@ def capped_units_forecast(
     """Forecast rows from a per-pair value, with the row cap decided per pair.
 
     Every week of a pair carries the same units, so the cap's two counts and
-    its cut are computed on the per-pair table (persisted, as it is read
-    twice) instead of the expanded rows: ``full`` whole weeks of the
+    its cut are computed on the per-pair table instead of the expanded rows: ``full`` whole weeks of the
     non-zero pairs, then the first ``part`` pairs in (store, product) order
     for the next week.  The result equals ``cap_rows`` on the expanded rows.
     """
@@ -69,7 +67,6 @@ def capped_units_forecast(
     cols = [WEEK_OUT, STORE_OUT, PRODUCT_OUT, UNITS_OUT]
     if max_rows is None:
         return expand_horizon(per_pair, weeks).select(*cols)
-    per_pair = per_pair.persist(StorageLevel.MEMORY_AND_DISK)
     counts = per_pair.agg(
         F.count(F.lit(1)).alias("pairs"), F.count_if(F.col(UNITS_OUT) > 0).alias("nonzero")
     ).first()

@@ -35,6 +35,8 @@ FEATURE_FRACTION = 0.8
 SEED = 42
 # Iterations between checkpoints of the boosting state (cuts the lineage of long fits).
 CHECKPOINT_INTERVAL = 10
+# Everything that shapes a fitted model besides its trees and learning rate.
+MODEL_SETTINGS = (MAX_DEPTH, MAX_BINS, MIN_ROWS_PER_LEAF, FEATURE_FRACTION, SEED)
 
 
 def demand_model(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.features import FEATURES
 from shelfcast.operators.model import LEARNING_RATE, SEED, TREES, demand_model
-from shelfcast.session import path_exists
+from shelfcast.session import read_written_parts
 
 SEGMENT_TREES = 50
 PROGRESS = "_progress"
@@ -39,10 +39,10 @@ class SegmentedFit:
 
 
 def _done(spark: SparkSession, folder: str) -> int:
-    path = f"{folder}/{PROGRESS}"
-    if not path_exists(spark, path):
+    entries = read_written_parts(spark, f"{folder}/{PROGRESS}", "entry")
+    if entries is None:
         return 0
-    return int(spark.read.parquet(path).agg(F.max("segment")).first()[0])
+    return int(entries.agg(F.max("segment")).first()[0])
 
 
 def _segment_prediction(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

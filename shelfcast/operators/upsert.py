@@ -18,14 +18,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.session import path_exists
+from shelfcast.session import read_written_parts
 
 LEDGER = "_merged_batches"
 
 
 def _ledger(spark: SparkSession, table: str) -> DataFrame | None:
-    path = f"{table}/{LEDGER}"
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+    return read_written_parts(spark, f"{table}/{LEDGER}", "entry")
 
 
 def current_version(spark: SparkSession, table: str) -> int | None:

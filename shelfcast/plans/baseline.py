@@ -23,7 +23,7 @@ from shelfcast.operators.horizon import (
 from shelfcast.operators.weekly import WEEK_START, forecast_pairs, latest_week
 from shelfcast.functions.measures import to_units
 from shelfcast.plans.common import statistics, weekly
-from shelfcast.session import new_work_dir
+from shelfcast.session import job_folder, new_work_dir
 from shelfcast.sources.feeds import PAIR
 
 
@@ -105,7 +105,7 @@ def baseline_forecast(
     spark: SparkSession, tables_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """Five-week unit forecast per pair from the recent average, written to Parquet."""
-    out = output_path or new_work_dir(spark, "baseline-forecast")
+    out = output_path or job_folder(spark, "baseline-forecast", tables_dir)
     return write_forecast(baseline_units(spark, tables_dir), out)
 
 

@@ -35,6 +35,7 @@ from shelfcast.operators.future import future_frame
 from shelfcast.operators.horizon import MAX_ROWS, capped_units_forecast
 from shelfcast.operators.model import (
     LEARNING_RATE,
+    MODEL_SETTINGS,
     TREES,
     fit_model,
     load_model,
@@ -47,7 +48,7 @@ from shelfcast.plans.baseline import write_forecast
 from shelfcast.plans.common import statistics
 from shelfcast.plans.evaluation import coded_forecast_pairs
 from shelfcast.plans.features import build_feature_table
-from shelfcast.session import new_work_dir, path_exists, work_root
+from shelfcast.session import is_written, job_folder, new_work_dir, work_root
 from shelfcast.sources.feeds import PAIR, table_path
 
 # Blend weight of the documented fixed blend: 70% model, 30% baseline.
@@ -66,11 +67,13 @@ class Run:
     unused_rows: int
 
 
+# Runs already loaded by this application, by folder; the folder's name follows the input.
 _RUNS: dict[tuple, Run] = {}
+SUMMARY_SCHEMA = "output_rows bigint, model_wmape double, blended_wmape double, best_weight double"
 # Written last in a run folder: a run with this table is complete.
 RUN_SUMMARY = "_run_summary"
 # Bumped when the kept artefacts of a run change meaning.
-RUN_FORMAT = 1
+RUN_FORMAT = 2
 
 
 def _keep(df: DataFrame, path: str) -> DataFrame:
@@ -120,14 +123,13 @@ def prepare_run(
     row is written last) is reused by any later job, in this process or
     another, instead of training again.
     """
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), trees, learning_rate, include_current)
-    run = _RUNS.get(key)
-    if run is not None and path_exists(spark, f"{run.folder}/model"):
-        return run
-    # The default run keeps its earlier fingerprint; a past-only run adds its setting.
-    settings = (trees, learning_rate) if include_current else (trees, learning_rate, "past_only")
+    settings = (trees, learning_rate, include_current, *MODEL_SETTINGS, *FEATURES)
     folder = f"{work_root(spark)}/shelfcast-run-{input_fingerprint(spark, tables_dir, *settings)}"
-    if path_exists(spark, f"{folder}/{RUN_SUMMARY}"):
+    finished = is_written(spark, f"{folder}/{RUN_SUMMARY}")
+    key = (spark.sparkContext.applicationId, folder)
+    if finished and key in _RUNS:
+        return _RUNS[key]
+    if finished:
         meta = spark.read.parquet(f"{folder}/{RUN_SUMMARY}").first()
         run = Run(
             folder,
@@ -255,10 +257,14 @@ def fixed_weight_forecast(spark: SparkSession, tables_dir: str, trees: int = TRE
 def run_forecast(
     spark: SparkSession, tables_dir: str, output_path: str | None = None, trees: int = TREES
 ) -> tuple[DataFrame, dict]:
-    """The whole job: returns the written forecast and the run summary."""
+    """The whole job: returns the written forecast and the run summary.
+
+    Both are written, the summary beside the forecast in a folder ending in
+    ``-summary``, and replace those of the run before.
+    """
     run = prepare_run(spark, tables_dir, trees)
     weight, holdout = _chosen_weight(spark, tables_dir, run)
-    out = output_path or new_work_dir(spark, "weekly-forecast")
+    out = output_path or job_folder(spark, "weekly-forecast", tables_dir)
     written = write_forecast(forecast_rows(spark, tables_dir, weight, trees=trees), out)
     scores = holdout.agg(
         wmape("actual", "model_forecast").alias("model_wmape"),
@@ -272,6 +278,7 @@ def run_forecast(
         "blended_wmape": scores["blended_wmape"],
         "best_weight": weight,
     }
+    spark.createDataFrame([tuple(summary.values())], SUMMARY_SCHEMA).write.mode("overwrite").parquet(f"{out.rstrip('/')}-summary")
     return written, summary
 
 
@@ -285,8 +292,7 @@ def forecast_run_summary(spark: SparkSession, tables_dir: str, trees: int = TREE
     """Rows written, model and blended December WMAPE, and the chosen weight of one run."""
     _, s = run_forecast(spark, tables_dir, trees=trees)
     return spark.createDataFrame(
-        [(s["output_rows"], s["model_wmape"], s["blended_wmape"], s["best_weight"])],
-        "output_rows bigint, model_wmape double, blended_wmape double, best_weight double",
+        [(s["output_rows"], s["model_wmape"], s["blended_wmape"], s["best_weight"])], SUMMARY_SCHEMA
     )
 
 

@@ -157,6 +157,9 @@ def new_pairs_in_january(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_forecast_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per store, how far the 2022 baseline forecast over- or under-shoots January 2023."""
-    forecast = baseline_units(spark, tables_dir)
+    """Per store, how far the 2022 baseline forecast over- or under-shoots January 2023.
+
+    All forecast rows count: the forecast file's row cap would drop whole weeks.
+    """
+    forecast = baseline_units(spark, tables_dir, max_rows=None)
     return bias_by_store(forecast, january_weekly_actuals(spark, tables_dir))

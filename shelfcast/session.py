@@ -8,6 +8,7 @@ every executor, so a lost executor never takes written data with it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,9 @@ def work_root(spark: SparkSession) -> str:
     """The cluster's shared work folder: the one named in ``spark.checkpoint.dir``.
 
     Spark keeps each application's checkpoints in a sub-folder of it; written
-    tables go to the folder itself so later applications find them.  When the
-    session names no folder, one under the SQL warehouse is used.
+    tables go to the folder itself so later applications find them.  A local session
+    that names no folder uses one under the SQL warehouse; a cluster must name one,
+    since its machines don't share that.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -34,6 +36,8 @@ def work_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shelfcast_work"
     sc.setCheckpointDir(base)
     return base
@@ -54,21 +58,31 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+def job_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The fixed folder of a job's output for one tables folder; each run replaces it."""
+    key = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/shelfcast-{name}-{key}"
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
+def _matches(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, on any Hadoop-compatible file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(x.getPath().toString() for x in found or [])
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` completely; a stopped write doesn't count."""
+    return bool(_matches(spark, f"{path}/_SUCCESS"))
+
+
+def read_written_parts(spark: SparkSession, table: str, key: str) -> DataFrame | None:
+    """The completely written ``key=...`` folders of a table that gets one folder per write.
+
+    None when there are none.  Folders left behind by a stopped write are ignored.
+    """
+    done = [p.removesuffix("/_SUCCESS") for p in _matches(spark, f"{table}/{key}=*/_SUCCESS")]
+    return spark.read.option("basePath", table).parquet(*done) if done else None
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -73,9 +73,13 @@ def resolve_date_column(columns: Sequence[str]) -> str:
 
 
 def _declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read ``path`` with the declared types of the columns the files hold."""
-    present = set(spark.read.parquet(path).columns)
-    fields = [f for f in schema.fields if f.name in present]
+    """Read the declared columns that the files hold, with the types they are stored in.
+
+    Ids may be text or numbers and stay as they are; quantities may be any number;
+    dates may be dates, timestamps or text.
+    """
+    stored = spark.read.parquet(path).schema
+    fields = [stored[f.name] for f in schema.fields if f.name in stored.names]
     return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
@@ -110,6 +114,10 @@ def _prepare(df: DataFrame, date_format: str | None) -> DataFrame:
     for name in df.columns:
         if name in PAIR:
             cols.append(required_id(name).alias(name))
+        elif name in DATE_CANDIDATES:
+            dtype = df.schema[name].dataType
+            text = F.try_to_date(name, date_format) if date_format else F.try_to_date(name)
+            cols.append((text if isinstance(dtype, T.StringType) else F.col(name).cast("date")).alias(name))
         elif name == "quantity":
             cols.append(clean_quantity(name).alias(name))
         else:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.quality import LOAD_TIME, deduplicate
-from shelfcast.session import path_exists
+from shelfcast.session import read_written_parts
 
 
 def _same(columns: list[str]) -> Column:
@@ -33,12 +33,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
     spark = batch.sparkSession
     fresh = deduplicate(batch)
     keys = [c for c in fresh.columns if c != LOAD_TIME]
-    if path_exists(spark, table_path):
-        earlier = (
-            spark.read.parquet(table_path)
-            .where(F.col("batch") < batch_id)
-            .select(*keys)
-        )
+    written = read_written_parts(spark, table_path, "batch")
+    if written is not None:
+        earlier = written.where(F.col("batch") < batch_id).select(*keys)
         fresh = fresh.alias("new").join(earlier.alias("old"), _same(keys), "left_anti")
     fresh.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
@@ -55,4 +52,7 @@ def start_ingest(lines: DataFrame, table_path: str, checkpoint_path: str, availa
 
 def clean_table(spark, table_path: str) -> DataFrame:
     """The clean table's rows, without the batch folder column."""
-    return spark.read.parquet(table_path).drop("batch")
+    written = read_written_parts(spark, table_path, "batch")
+    if written is None:
+        raise ValueError(f"{table_path} has no complete batch yet")
+    return written.drop("batch")
