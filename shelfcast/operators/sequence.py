@@ -5,10 +5,11 @@ window specification, so Spark plans them as one exchange, one sort and one
 ``Window`` operator.
 
 Hot pairs.  A window partition is processed by one task, so a pair holding a
-large share of all rows would pin the job on one executor.  Pairs with more
-than ``chunk_rows`` rows are therefore split into chunks of consecutive
-positions.  Every frame looks back at most ``LOOKBACK`` rows, so a chunk is
-exact once it also sees the pair's last ``LOOKBACK`` rows before it (its
+large share of all rows would pin the job on one executor.  The rows of pairs
+with more than ``chunk_rows`` rows are therefore range-partitioned by pair and
+order, and each sorted range is cut into chunks of ``chunk_rows`` rows, however
+thinly a pair is spread through the feed.  Every frame looks back at most ``LOOKBACK`` rows, so a chunk
+is exact once it also sees the pair's last ``LOOKBACK`` rows before it (its
 *halo*).  Halos are found without scanning the pair as a whole: the last
 ``LOOKBACK`` rows of every chunk (its tail) are kept, and each tail row is sent
 to the following chunks whose halo it belongs to -- at most ``LOOKBACK`` of
@@ -24,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.session import broadcast_if_small
+from shelfcast.session import BROADCAST_MAX_ROWS, reliable_checkpoint
 
 # Longest look-back of any feature: lag 12 and the 12-row past-only frame.
 LOOKBACK = 12
@@ -77,8 +78,49 @@ def _finish(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in ROLLING_COLUMNS + LAG_COLUMNS})
 
 
-def _hot_keys(df: DataFrame, keys: Sequence[str], chunk_rows: int) -> DataFrame:
-    return df.groupBy(*keys).count().where(F.col("count") > chunk_rows).select(*keys)
+def in_chunks(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, chunk_rows: int
+) -> DataFrame | None:
+    """``df`` with hot keys cut into chunks, or None when no key has over ``chunk_rows`` rows.
+
+    Adds ``_chunk`` (NULL for the other keys) and ``_halo``: the rows, repeated from
+    earlier chunks of the key, that only serve to complete a chunk's first frames.
+    """
+    hot = df.groupBy(*keys).count().where(F.col("count") > chunk_rows)
+    hot_keys = hot.count()
+    if not hot_keys:
+        return None
+    hot = hot.select(*keys)
+    if hot_keys <= BROADCAST_MAX_ROWS:
+        hot = F.broadcast(hot)
+    # The id holds the range in its upper bits and the row's place in the range in the lower 33.
+    place = F.monotonically_increasing_id()
+    first = F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    chunked = (
+        df.join(hot, list(keys), "left_semi")
+        .repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumn("_chunk", first + F.floor((place - first) / F.lit(chunk_rows)))
+    )
+    # Read twice below, and the bounds of the ranges come from a sample.
+    chunked = reliable_checkpoint(chunked)
+
+    tail_w = Window.partitionBy(*keys, "_chunk").orderBy(*[F.col(c).desc() for c in order])
+    tails = (
+        chunked.select(*keys, *order, value, "_chunk")
+        .withColumn("_tail", F.row_number().over(tail_w))
+        .where(F.col("_tail") <= LOOKBACK)
+    )
+    seq_w = Window.partitionBy(*keys).orderBy(*order)
+    following = F.array(*[F.lead("_chunk", j).over(seq_w) for j in range(1, LOOKBACK + 1)])
+    later = F.filter("_next", lambda c: c.isNotNull() & (c > F.col("_chunk")))
+    halo = (
+        tails.withColumn("_next", following)
+        .withColumn("_target", F.explode(F.array_distinct(later)))
+        .select(*keys, *order, value, F.col("_target").alias("_chunk"), F.lit(True).alias("_halo"))
+    )
+    others = df.join(hot, list(keys), "left_anti").withColumn("_chunk", F.lit(None).cast("long"))
+    return others.unionByName(chunked).withColumn("_halo", F.lit(False)).unionByName(halo, allowMissingColumns=True)
 
 
 def sequence_features(
@@ -98,54 +140,10 @@ def sequence_features(
     rows before the row.  ``chunk_rows=None`` disables the hot-pair split.
     """
     q = F.col(value)
-    if chunk_rows is None:
-        hot = None
-    else:
-        hot = _hot_keys(df, keys, chunk_rows)
-        if hot.limit(1).count() == 0:
-            hot = None
-    if hot is None:
+    rows = None if chunk_rows is None else in_chunks(df, keys, order, value, chunk_rows)
+    if rows is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         return _finish(df.withColumns(_window_columns(q, w, include_current)))
-
-    # Hot keys are at most rows / chunk_rows many; broadcast after measuring.
-    hot = broadcast_if_small(hot.withColumn("_hot", F.lit(True)))
-    position = order[-1]
-    marked = df.join(hot, list(keys), "left").withColumn(
-        "_chunk",
-        F.when(
-            F.col("_hot"),
-            F.struct(
-                *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order[:-1])],
-                F.floor(F.col(position) / F.lit(chunk_rows)).alias("_block"),
-            ),
-        ),
-    ).drop("_hot")
-
-    tail_w = Window.partitionBy(*keys, "_chunk").orderBy(*[F.col(c).desc() for c in order])
-    tails = (
-        marked.where(F.col("_chunk").isNotNull())
-        .select(*keys, *order, value, "_chunk")
-        .withColumn("_tail", F.row_number().over(tail_w))
-        .where(F.col("_tail") <= LOOKBACK)
-    )
-    seq_w = Window.partitionBy(*keys).orderBy(*order)
-    nexts = tails.withColumn(
-        "_next", F.array(*[F.lead("_chunk", j).over(seq_w) for j in range(1, LOOKBACK + 1)])
-    )
-    halo = (
-        nexts.withColumn(
-            "_target",
-            F.explode(
-                F.array_distinct(
-                    F.filter("_next", lambda c: c.isNotNull() & (c > F.col("_chunk")))
-                )
-            ),
-        )
-        .select(*keys, *order, value, F.col("_target").alias("_chunk"))
-        .withColumn("_halo", F.lit(True))
-    )
-    rows = marked.withColumn("_halo", F.lit(False)).unionByName(halo, allowMissingColumns=True)
     w = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     out = rows.withColumns(_window_columns(q, w, include_current))
     return _finish(out.where(~F.col("_halo")).drop("_halo", "_chunk"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.sequence import FEATURE_COLUMNS, sequence_features
+from shelfcast.operators.sequence import FEATURE_COLUMNS, LOOKBACK, in_chunks, sequence_features
 from shelfcast.plans.common import positioned_sales
 from tests.conftest import rows_of, tables_dir
 
@@ -67,3 +67,25 @@ def test_hot_pair_split_is_exact(spark, include_current, date_order):
     whole = sequence_features(df, keys, order, "quantity", include_current, None).select(cols)
     split = sequence_features(df, keys, order, "quantity", include_current, 3).select(cols)
     assert rows_of(split.collect()) == rows_of(whole.collect())
+
+
+def test_a_thinly_spread_pair_is_cut_by_its_own_rows(spark):
+    # One row in fifty belongs to the hot pair; the others are all different pairs.
+    pair = F.when(F.col("id") % 50 == 0, 0).otherwise(F.col("id")).cast("string")
+    df = spark.range(200_000).select(
+        F.lit("s").alias("internal_store_id"),
+        pair.alias("internal_product_id"),
+        F.col("id").alias("row_pos"),
+        (F.col("id") % 7).cast("double").alias("quantity"),
+    )
+    keys = ["internal_store_id", "internal_product_id"]
+    rows = in_chunks(df, keys, ["row_pos"], "quantity", 500).where("_chunk IS NOT NULL")
+    chunks = rows.groupBy("_chunk").agg(F.count_if("_halo").alias("halo"), F.count_if(~F.col("_halo")).alias("own")).collect()
+    assert sum(c.own for c in chunks) == 4000
+    assert all(c.halo <= LOOKBACK and c.own <= 500 for c in chunks) and len(chunks) <= 16
+    cols = ["row_pos", *FEATURE_COLUMNS]
+    hot = F.col("internal_product_id") == "0"
+    split, whole = (
+        rows_of(sequence_features(df, keys, ["row_pos"], chunk_rows=n).where(hot).select(cols).collect()) for n in (500, None)
+    )
+    assert split == whole
