@@ -2,8 +2,9 @@
 
 Each streaming job reads the ``transactions`` table as a stream of lines,
 runs until everything that has arrived is processed (``availableNow``), and
-returns the published result table.  Checkpoints and results live under the
-shared work root.
+returns the published result table.  Checkpoints and results live in one
+folder for each job and feed under the shared work root, so the next run takes
+only the files that came since.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import week_start
 from shelfcast.functions.measures import quantity_or_zero
 from shelfcast.operators.upsert import merge_batch, read_current
+from shelfcast.operators.versioned import read_versioned
 from shelfcast.plans.common import sales
-from shelfcast.session import new_work_dir
+from shelfcast.session import job_folder, new_work_dir
 from shelfcast.sources.feeds import PAIR, TRANSACTION_COLUMNS, table_path
 from shelfcast.streaming.aggregates import (
     late_lines,
@@ -32,11 +34,30 @@ from shelfcast.streaming.ingest import clean_table, start_ingest
 WEEKLY_KEYS = [*PAIR, "week_start"]
 
 
-def _run(spark: SparkSession, name: str, aggregate: DataFrame, finish=None) -> DataFrame:
-    base = new_work_dir(spark, name)
-    query = publish(aggregate, f"{base}/table", f"{base}/checkpoint", finish)
-    query.awaitTermination()
-    return spark.read.parquet(f"{base}/table")
+def _stream_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The job's folder for this feed, which is known by its path and its oldest file.
+
+    A feed that only receives files keeps its oldest one.  When that file is
+    replaced, the feed is another one and the job starts afresh.
+    """
+    path = table_path(tables_dir, "transactions")
+    files = spark.read.format("binaryFile").load(path)  # one row for each file; contents aren't read
+    oldest = files.agg(F.min(F.struct("modificationTime", "path", "length"))).first()[0]
+    return job_folder(spark, name, f"{path} {oldest}")
+
+
+def _run(
+    spark: SparkSession,
+    name: str,
+    tables_dir: str,
+    aggregate: DataFrame,
+    finish=None,
+    keys: list[str] | None = None,
+    partition: str | None = None,
+) -> DataFrame:
+    base = _stream_folder(spark, name, tables_dir)
+    publish(aggregate, f"{base}/table", f"{base}/checkpoint", finish, keys=keys, partition=partition).awaitTermination()
+    return read_versioned(spark, f"{base}/table", partition)
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,33 +66,34 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_weekly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly units and lines per pair, kept current as lines arrive."""
-    out = _run(spark, "stream-weekly-sales", weekly_units(_lines(spark, tables_dir)))
+    weekly = weekly_units(_lines(spark, tables_dir))
+    out = _run(spark, "stream-weekly-sales", tables_dir, weekly, keys=WEEKLY_KEYS, partition="week_start")
     return out.select(*WEEKLY_KEYS, "units", "lines")
 
 
 def streaming_pair_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net units, lines and eligibility per pair, kept current as lines arrive."""
-    out = _run(spark, "stream-pair-totals", pair_units(_lines(spark, tables_dir)), with_eligibility)
+    out = _run(spark, "stream-pair-totals", tables_dir, pair_units(_lines(spark, tables_dir)), with_eligibility)
     return out.select(*PAIR, "total", "lines", "eligible")
 
 
 def streaming_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, late lines and the longest load delay per sale week."""
-    out = _run(spark, "stream-late-lines", late_lines(_lines(spark, tables_dir)))
+    out = _run(spark, "stream-late-lines", tables_dir, late_lines(_lines(spark, tables_dir)))
     return out.select("week_start", "lines", "late_lines", "max_delay")
 
 
 def streaming_baseline_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The recent-average baseline of every pair, kept current as lines arrive."""
     out = _run(
-        spark, "stream-baseline", weekly_number_units(_lines(spark, tables_dir)), recent_baseline_of
+        spark, "stream-baseline", tables_dir, weekly_number_units(_lines(spark, tables_dir)), recent_baseline_of
     )
     return out.select(*PAIR, "baseline")
 
 
 def streaming_deduplicated_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed ingested into a clean table without double-loaded or re-sent lines."""
-    base = new_work_dir(spark, "stream-ingest")
+    base = _stream_folder(spark, "stream-ingest", tables_dir)
     query = start_ingest(_lines(spark, tables_dir), f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return clean_table(spark, f"{base}/table").select(*TRANSACTION_COLUMNS)
@@ -91,8 +113,8 @@ def upsert_weekly_sales(spark: SparkSession, tables_dir: str, table: str | None
     """
     path = table or new_work_dir(spark, "weekly-table")
     keys, sums = WEEKLY_KEYS, ["quantity", "lines"]
-    merge_batch(spark, path, "transactions", _weekly_batch(sales(spark, tables_dir)), keys, sums)
+    merge_batch(spark, path, "transactions", _weekly_batch(sales(spark, tables_dir)), keys, sums, "week_start")
     january = _weekly_batch(sales(spark, tables_dir, "test_transactions"))
-    merge_batch(spark, path, "test_transactions", january, keys, sums)
-    merge_batch(spark, path, "test_transactions", january, keys, sums)
-    return read_current(spark, path).select(*keys, "quantity", "lines")
+    merge_batch(spark, path, "test_transactions", january, keys, sums, "week_start")
+    merge_batch(spark, path, "test_transactions", january, keys, sums, "week_start")
+    return read_current(spark, path, "week_start").select(*keys, "quantity", "lines")

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Largest row count of a side that may be broadcast to every executor.  Sides
 # are only broadcast after their row count has been measured or bounded.
@@ -64,7 +65,7 @@ def job_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
     return f"{work_root(spark)}/shelfcast-{name}-{key}"
 
 
-def _matches(spark: SparkSession, pattern: str) -> list[str]:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a glob pattern, on any Hadoop-compatible file system."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
@@ -73,16 +74,20 @@ def _matches(spark: SparkSession, pattern: str) -> list[str]:
 
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to ``path`` completely; a stopped write doesn't count."""
-    return bool(_matches(spark, f"{path}/_SUCCESS"))
+    return bool(matching_paths(spark, f"{path}/_SUCCESS"))
 
 
-def read_written_parts(spark: SparkSession, table: str, key: str) -> DataFrame | None:
+def read_written_parts(
+    spark: SparkSession, table: str, key: str, schema: StructType | None = None
+) -> DataFrame | None:
     """The completely written ``key=...`` folders of a table that gets one folder per write.
 
     None when there are none.  Folders left behind by a stopped write are ignored.
+    A ``schema`` is needed when all folders may be without rows.
     """
-    done = [p.removesuffix("/_SUCCESS") for p in _matches(spark, f"{table}/{key}=*/_SUCCESS")]
-    return spark.read.option("basePath", table).parquet(*done) if done else None
+    done = [p.removesuffix("/_SUCCESS") for p in matching_paths(spark, f"{table}/{key}=*/_SUCCESS")]
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.option("basePath", table).parquet(*done) if done else None
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -6,9 +6,11 @@ every micro-batch in the checkpoint folder, so a restarted query resumes from
 the last committed batch -- lines are neither lost nor counted twice.  No
 watermark is set: a line that arrives months late still updates its week.
 
-Results are published by ``foreachBatch`` in complete mode: each batch
-rewrites the current result table.  A replayed batch writes the same table
-again, so publication is idempotent.
+Results are published by ``foreachBatch`` as versions of a stored table, one
+for each batch, so readers always find a whole table.  Results that grow with
+the history are stored by week: a batch hands on only the keys that changed
+and rewrites only their weeks.  Small results are written whole.  A replayed
+batch writes the same version again, so publication is idempotent.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import types as T
 
 from shelfcast.functions.calendar import iso_week, week_start
 from shelfcast.functions.measures import quantity_or_zero
+from shelfcast.operators.versioned import write_version
 from shelfcast.operators.weekly import pair_statistics
 from shelfcast.sources.feeds import PAIR, TRANSACTIONS_SCHEMA
 
@@ -94,28 +97,42 @@ def with_eligibility(totals: DataFrame) -> DataFrame:
     return totals.withColumn("eligible", F.col("total") > 0)
 
 
+def _replace(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Merge that takes the new row of every key that has one."""
+
+    def merge(current: DataFrame, new: DataFrame) -> DataFrame:
+        values = [c for c in new.columns if c not in keys]
+        rows = current.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_new").alias("_row"))
+        return newest.select(*keys, "_row.*").select(new.columns)
+
+    return merge
+
+
 def publish(
     aggregate: DataFrame,
     table_path: str,
     checkpoint_path: str,
     finish: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
+    keys: list[str] | None = None,
+    partition: str | None = None,
 ):
-    """Start the streaming aggregate; each batch rewrites the result table.
+    """Start the streaming aggregate; each batch writes a version of the result table.
 
     Returns the started query.  With ``available_now`` the query processes
-    what has arrived and stops.
+    what has arrived and stops.  With ``partition``, one of the aggregate's
+    ``keys``, a batch rewrites only the partitions whose keys changed.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish is not None else batch
-        out.write.mode("overwrite").parquet(table_path)
+        write_version(out, table_path, batch_id, partition, _replace(keys) if keys else None)
 
     writer = (
-        aggregate.writeStream.outputMode("complete")
+        aggregate.writeStream.outputMode("update" if partition else "complete")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-

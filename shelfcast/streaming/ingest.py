@@ -1,10 +1,11 @@
 """Continuous ingestion of the sales feed into a clean, repeat-free table.
 
 The clean table is a Parquet folder with one sub-folder per micro-batch
-(``batch=<id>``).  For each batch the job keeps, per group of lines equal in
-every column but ``loaded_at``, the earliest load time, drops groups already
-present in earlier batches of the clean table, and overwrites its own
-sub-folder.  A replayed batch (after a restart) reads the same input and the
+(``batch=<id>``), partitioned by sale month.  For each batch the job keeps, per
+group of lines equal in every column but ``loaded_at``, the earliest load time,
+drops groups already present in earlier batches, and overwrites its own
+sub-folder.  Equal lines share their sale month, so only the months of the
+batch are read.  A replayed batch (after a restart) reads the same input and the
 same earlier batches, so it rewrites identical rows: nothing is lost or
 written twice.
 """
@@ -13,12 +14,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.quality import LOAD_TIME, deduplicate
+from shelfcast.operators.versioned import keep_columns, kept_columns
 from shelfcast.session import read_written_parts
 
+MONTH = "sale_month"
+
 
 def _same(columns: list[str]) -> Column:
     return reduce(
@@ -28,16 +32,28 @@ def _same(columns: list[str]) -> Column:
     )
 
 
+def _written(spark: SparkSession, table_path: str) -> DataFrame | None:
+    columns = kept_columns(spark, table_path).add("batch", "long")
+    return read_written_parts(spark, table_path, "batch", columns)
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
     """Append one micro-batch's new sales to the clean table, idempotently."""
     spark = batch.sparkSession
-    fresh = deduplicate(batch)
-    keys = [c for c in fresh.columns if c != LOAD_TIME]
-    written = read_written_parts(spark, table_path, "batch")
-    if written is not None:
-        earlier = written.where(F.col("batch") < batch_id).select(*keys)
-        fresh = fresh.alias("new").join(earlier.alias("old"), _same(keys), "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+    day = F.col("transaction_date")
+    month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+    fresh = deduplicate(batch).withColumn(MONTH, month).persist()
+    try:
+        keep_columns(fresh, table_path)
+        keys = [c for c in fresh.columns if c != LOAD_TIME]
+        new, written = fresh, _written(spark, table_path)
+        if written is not None:
+            months = [m for (m,) in fresh.select(MONTH).distinct().collect()]
+            earlier = written.where((F.col("batch") < batch_id) & F.col(MONTH).isin(months)).select(*keys)
+            new = fresh.alias("new").join(earlier.alias("old"), _same(keys), "left_anti")
+        new.write.mode("overwrite").partitionBy(MONTH).parquet(f"{table_path}/batch={batch_id}")
+    finally:
+        fresh.unpersist()
 
 
 def start_ingest(lines: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True):
@@ -50,9 +66,9 @@ def start_ingest(lines: DataFrame, table_path: str, checkpoint_path: str, availa
     return writer.start()
 
 
-def clean_table(spark, table_path: str) -> DataFrame:
-    """The clean table's rows, without the batch folder column."""
-    written = read_written_parts(spark, table_path, "batch")
+def clean_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The clean table's rows, without the columns it is stored by."""
+    written = _written(spark, table_path)
     if written is None:
         raise ValueError(f"{table_path} has no complete batch yet")
-    return written.drop("batch")
+    return written.drop("batch", MONTH)

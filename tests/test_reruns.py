@@ -55,11 +55,11 @@ def _stopped(path: str) -> None:
 
 def test_a_merge_restarts_after_a_stop(spark, work_dir):
     _stopped(f"{work_dir}/t/_merged_batches/entry=1")
-    _stopped(f"{work_dir}/t/v=1")
+    _stopped(f"{work_dir}/t/version=1")
     batch = spark.createDataFrame([("a", 1.0)], "key string, units double")
     for name in ("one", "one", "two"):
-        merge_batch(spark, f"{work_dir}/t", name, batch, ["key"], ["units"])
-    assert read_current(spark, f"{work_dir}/t").first()["units"] == 2.0
+        merge_batch(spark, f"{work_dir}/t", name, batch, ["key"], ["units"], "key")
+    assert read_current(spark, f"{work_dir}/t", "key").first()["units"] == 2.0
 
 
 def test_ingestion_restarts_after_a_stop(spark, work_dir):
