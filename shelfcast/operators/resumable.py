@@ -7,7 +7,8 @@ segments.  Each finished segment is saved under the fit's folder, together
 with the residual table it leaves behind (which cuts the lineage), and only
 then recorded in a progress ledger.  After a stop, the fit reloads the
 recorded segments and the last residual table and continues with the next
-segment, so finished work is never repeated.
+segment, so finished work is never repeated.  The learner gives the first tree
+of each fit full weight, so long segments stay closest to one single fit.
 """
 
 from __future__ import annotations
@@ -20,10 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.features import FEATURES
-from shelfcast.operators.model import LEARNING_RATE, SEED, TREES, demand_model
+from shelfcast.operators.model import (
+    LEARNING_RATE,
+    SEED,
+    TREES,
+    demand_model,
+    load_model,
+    predict,
+    save_model,
+    tree_count,
+)
 from shelfcast.session import read_written_parts
 
-SEGMENT_TREES = 50
+SEGMENT_TREES = 100
 PROGRESS = "_progress"
 
 
@@ -35,7 +45,7 @@ class SegmentedFit:
 
     @property
     def trees(self) -> int:
-        return sum(int(m.stages[-1].getNumTrees) for m in self.segments)
+        return sum(tree_count(m) for m in self.segments)
 
 
 def _done(spark: SparkSession, folder: str) -> int:
@@ -45,8 +55,10 @@ def _done(spark: SparkSession, folder: str) -> int:
     return int(entries.agg(F.max("segment")).first()[0])
 
 
-def _segment_prediction(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    return model.transform(rows).withColumnRenamed("prediction", name).drop("features")
+def load_fit(spark: SparkSession, folder: str) -> SegmentedFit:
+    """The finished segments of the fit in ``folder``."""
+    done = _done(spark, folder)
+    return SegmentedFit(folder, [load_model(f"{folder}/segment={k}") for k in range(1, done + 1)], done)
 
 
 def fit_in_segments(
@@ -65,21 +77,20 @@ def fit_in_segments(
     """
     spark = train.sparkSession
     total = -(-trees // segment_trees)
-    done = _done(spark, folder)
-    resumed = done
+    fit = load_fit(spark, folder)
+    done = fit.resumed_segments
     if done:
         rows = spark.read.parquet(f"{folder}/residual/segment={done}")
     else:
         rows = train.select("label", *features).withColumn("_target", F.col("label").cast("double"))
-    segments = [PipelineModel.load(f"{folder}/segment={k}") for k in range(1, done + 1)]
     fitted_now = 0
     for k in range(done + 1, total + 1):
         if stop_after is not None and fitted_now >= stop_after:
             break
         size = min(segment_trees, trees - (k - 1) * segment_trees)
         model = demand_model(features, size, learning_rate, seed=SEED + k, label="_target").fit(rows)
-        model.write().overwrite().save(f"{folder}/segment={k}")
-        rows = _segment_prediction(model, rows, "_p").select(
+        save_model(model, f"{folder}/segment={k}")
+        rows = predict(model, rows, "_p").select(
             "label", *features, (F.col("_target") - F.col("_p")).alias("_target")
         )
         rows.write.mode("overwrite").parquet(f"{folder}/residual/segment={k}")
@@ -87,16 +98,16 @@ def fit_in_segments(
         spark.createDataFrame([(k, size)], "segment int, trees int").write.mode("overwrite").parquet(
             f"{folder}/{PROGRESS}/entry={k}"
         )
-        segments.append(model)
+        fit.segments.append(model)
         fitted_now += 1
-    return SegmentedFit(folder, segments, resumed)
+    return fit
 
 
 def predict_segments(fit: SegmentedFit, rows: DataFrame, output: str = "model_forecast") -> DataFrame:
     """Sum of the segments' forecasts for every row."""
     out = rows.withColumn(output, F.lit(0.0))
     for i, model in enumerate(fit.segments):
-        out = _segment_prediction(model, out, f"_s{i}")
+        out = predict(model, out, f"_s{i}")
         out = out.withColumn(output, F.col(output) + F.col(f"_s{i}")).drop(f"_s{i}")
     return out
 

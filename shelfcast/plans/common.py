@@ -6,6 +6,9 @@ Parquet tables (``transactions.parquet``, ``products.parquet`` ...).
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.weekly import ISO_WEEK, pair_statistics, weekly_sales
@@ -36,3 +39,17 @@ def weekly(spark: SparkSession, tables_dir: str, kind: str = ISO_WEEK) -> DataFr
 def statistics(spark: SparkSession, tables_dir: str, kind: str = ISO_WEEK) -> DataFrame:
     """Per-pair totals, means and recent baseline of the sales feed."""
     return pair_statistics(weekly(spark, tables_dir, kind), kind=kind)
+
+
+def input_fingerprint(spark: SparkSession, tables_dir: str, *settings) -> str:
+    """Hash of the sales files (path, size, modification time) and the run settings."""
+    files = sorted(spark.read.parquet(table_path(tables_dir, "transactions")).inputFiles())
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stats = []
+    for name in files:
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        stats.append((name, int(status.getLen()), int(status.getModificationTime())))
+    payload = json.dumps([stats, list(settings)], sort_keys=True)
+    return hashlib.sha256(payload.encode()).hexdigest()[:20]

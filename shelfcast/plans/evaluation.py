@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import quantity_or_zero
-from shelfcast.operators.encoding import apply_codes, codes_of, id_codes
 from shelfcast.operators.evaluation import (
     HOLDOUT_MONTH,
     TRAIN_MONTHS,
@@ -25,11 +24,9 @@ from shelfcast.operators.evaluation import (
 from shelfcast.operators.features import FEATURES
 from shelfcast.operators.future import future_frame
 from shelfcast.operators.horizon import rename_pair
-from shelfcast.operators.weekly import forecast_pairs
-from shelfcast.plans.common import positioned_sales, sales, statistics
-from shelfcast.plans.features import window_table, build_feature_table
-from shelfcast.session import reliable_checkpoint
-from shelfcast.sources.feeds import PAIR, PRODUCT, STORE
+from shelfcast.plans.common import positioned_sales, statistics
+from shelfcast.plans.features import coded_forecast_pairs, kept_features, window_table
+from shelfcast.sources.feeds import PAIR, STORE
 
 
 def split_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,9 +48,9 @@ def ordered_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label and the 22 features of the rows that train the model."""
-    table = build_feature_table(spark, tables_dir)
+    table = kept_features(spark, tables_dir)
     cutoff = training_cutoff(split_candidates(spark, tables_dir))
-    rows = table.where(F.month("transaction_date").between(*TRAIN_MONTHS))
+    rows = table.where(F.col("month").between(*TRAIN_MONTHS))
     rows = rows.where(F.lit(False)) if cutoff is None else rows.where(F.col("row_pos") <= cutoff)
     return rows.select("row_pos", "label", *FEATURES)
 
@@ -99,14 +96,6 @@ def holdout_error_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def coded_forecast_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast pairs with baseline and the codes fitted on the whole history."""
-    codes = reliable_checkpoint(id_codes(sales(spark, tables_dir)))
-    pairs = forecast_pairs(statistics(spark, tables_dir)).select(*PAIR, "baseline")
-    coded = apply_codes(pairs, codes_of(codes, "store"), STORE, "store_code")
-    return apply_codes(coded, codes_of(codes, "product"), PRODUCT, "product_code")
-
-
 def future_frame_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stand-in feature row of every forecast pair."""
     frame = future_frame(coded_forecast_pairs(spark, tables_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.encoding import apply_codes, codes_of, id_codes as fit_id_codes
-from shelfcast.operators.features import calendar_columns, cyclic_columns, feature_table
+from shelfcast.operators.features import FEATURES, calendar_columns, cyclic_columns, feature_table
 from shelfcast.operators.horizon import rename_pair
 from shelfcast.operators.sequence import (
     CHUNK_ROWS,
@@ -17,10 +17,13 @@ from shelfcast.operators.sequence import (
     sequence_features,
 )
 from shelfcast.operators.weekly import forecast_pairs
-from shelfcast.plans.common import positioned_sales, sales, statistics
-from shelfcast.session import reliable_checkpoint
+from shelfcast.plans.common import input_fingerprint, positioned_sales, sales, statistics
+from shelfcast.session import is_written, work_root
 from shelfcast.sources.feeds import PAIR, PRODUCT, STORE, TRANSACTION_COLUMNS
 
+# Raised when the kept feature table changes meaning.
+FEATURES_FORMAT = 1
+
 
 def resolve_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Input position, ids and the resolved sale day of every sales row."""
@@ -100,28 +103,60 @@ def features_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_table(spark, tables_dir, date_order=True).select("row_pos", *FEATURE_COLUMNS)
 
 
+def kept_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(kind, id, code) of the feed's ids, fitted once for each state of the feed."""
+    path = f"{work_root(spark)}/shelfcast-codes-{input_fingerprint(spark, tables_dir)}"
+    if not is_written(spark, path):
+        fit_id_codes(sales(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_feature_table(spark: SparkSession, tables_dir: str, include_current: bool = True) -> DataFrame:
     """Label and the 22 model features of every sales row (not kept).
 
     ``include_current=False`` builds the rolling frames from preceding rows
     only, so no feature contains the row's own quantity (its label).
     """
-    positioned = positioned_sales(spark, tables_dir)
-    codes = reliable_checkpoint(fit_id_codes(sales(spark, tables_dir)))
+    codes = kept_codes(spark, tables_dir)
     return feature_table(
-        positioned, codes_of(codes, "store"), codes_of(codes, "product"), include_current=include_current
+        positioned_sales(spark, tables_dir),
+        codes_of(codes, "store"),
+        codes_of(codes, "product"),
+        include_current=include_current,
     )
 
 
+def kept_features(spark: SparkSession, tables_dir: str, include_current: bool = True) -> DataFrame:
+    """The feature table as stored by month, built once for each state of the feed.
+
+    Training and scoring read it, each only its own months and columns.
+    """
+    key = input_fingerprint(spark, tables_dir, FEATURES_FORMAT, include_current, *FEATURES)
+    path = f"{work_root(spark)}/shelfcast-features-{key}"
+    if is_written(spark, path):
+        columns = spark.read.parquet(f"{path}-columns").schema
+    else:
+        table = build_feature_table(spark, tables_dir, include_current)
+        columns = table.schema
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}-columns")
+        table.hint("rebalance", F.col("month")).write.mode("overwrite").partitionBy("month").parquet(path)
+    return spark.read.schema(columns).parquet(path).select(columns.names)
+
+
 def feature_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feature table, checkpointed so training and scoring read it without recomputing."""
-    return reliable_checkpoint(build_feature_table(spark, tables_dir))
+    """The feature table that training and scoring share."""
+    return kept_features(spark, tables_dir)
+
+
+def coded_forecast_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast pairs with baseline and the codes fitted on the whole history."""
+    codes = kept_codes(spark, tables_dir)
+    pairs = forecast_pairs(statistics(spark, tables_dir)).select(*PAIR, "baseline")
+    coded = apply_codes(pairs, codes_of(codes, "store"), STORE, "store_code")
+    return apply_codes(coded, codes_of(codes, "product"), PRODUCT, "product_code")
 
 
 def apply_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes of every forecast pair, fitted on the whole sales history."""
-    codes = reliable_checkpoint(fit_id_codes(sales(spark, tables_dir)))
-    pairs = forecast_pairs(statistics(spark, tables_dir)).select(*PAIR)
-    coded = apply_codes(pairs, codes_of(codes, "store"), STORE, "store_code")
-    coded = apply_codes(coded, codes_of(codes, "product"), PRODUCT, "product_code")
+    coded = coded_forecast_pairs(spark, tables_dir)
     return rename_pair(coded).select("pdv", "produto", "store_code", "product_code")

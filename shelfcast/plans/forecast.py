@@ -5,18 +5,15 @@ of the June-November rows, score the December holdout, choose the blend
 weight that minimises holdout WMAPE, score each forecast pair's stand-in row,
 blend with the baseline, expand to five weeks, cap and write.
 
-A run's kept artefacts (feature table, model) live in a folder under the
-shared work root and are reused by the other jobs of the same process with
-the same tables and settings, so the model is trained once per run.
+The kept feature table and model live in folders under the shared work root
+and are reused by other jobs with the same tables and settings, so each is
+built once.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,23 +30,19 @@ from shelfcast.operators.evaluation import (
 from shelfcast.operators.features import FEATURES
 from shelfcast.operators.future import future_frame
 from shelfcast.operators.horizon import MAX_ROWS, capped_units_forecast
-from shelfcast.operators.model import (
-    LEARNING_RATE,
-    MODEL_SETTINGS,
-    TREES,
-    fit_model,
-    load_model,
-    predict,
-    save_model,
-    tree_count,
+from shelfcast.operators.model import LEARNING_RATE, MODEL_SETTINGS, TREES
+from shelfcast.operators.resumable import (
+    SEGMENT_TREES,
+    SegmentedFit,
+    fit_in_segments,
+    load_fit,
+    predict_segments,
 )
-from shelfcast.operators.resumable import SEGMENT_TREES, fit_in_segments, predict_segments
 from shelfcast.plans.baseline import write_forecast
-from shelfcast.plans.common import statistics
-from shelfcast.plans.evaluation import coded_forecast_pairs
-from shelfcast.plans.features import build_feature_table
+from shelfcast.plans.common import input_fingerprint, statistics
+from shelfcast.plans.features import coded_forecast_pairs, kept_features
 from shelfcast.session import is_written, job_folder, new_work_dir, work_root
-from shelfcast.sources.feeds import PAIR, table_path
+from shelfcast.sources.feeds import PAIR
 
 # Blend weight of the documented fixed blend: 70% model, 30% baseline.
 FIXED_WEIGHT = 0.7
@@ -62,7 +55,7 @@ class Run:
     folder: str
     features: DataFrame
     cutoff: int | None
-    model: PipelineModel
+    model: SegmentedFit
     train_rows: int
     unused_rows: int
 
@@ -73,42 +66,22 @@ SUMMARY_SCHEMA = "output_rows bigint, model_wmape double, blended_wmape double,
 # Written last in a run folder: a run with this table is complete.
 RUN_SUMMARY = "_run_summary"
 # Bumped when the kept artefacts of a run change meaning.
-RUN_FORMAT = 2
+RUN_FORMAT = 3
 
 
-def _keep(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared work root and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def training_rows(spark: SparkSession, tables_dir: str, folder: str, include_current: bool = True):
+def training_rows(spark: SparkSession, tables_dir: str, include_current: bool = True):
     """Kept feature table and the rows that train: the first 80% of June-November.
 
     Returns (features, train, cutoff, train_rows, unused_rows).
     """
-    features = _keep(build_feature_table(spark, tables_dir, include_current), f"{folder}/features")
-    candidates = features.where(F.month("transaction_date").between(*TRAIN_MONTHS))
+    features = kept_features(spark, tables_dir, include_current)
+    candidates = features.where(F.col("month").between(*TRAIN_MONTHS))
     cutoff = training_cutoff(candidates.select("row_pos"))
     n_train, n_unused = split_sizes(candidates.count())
     train = candidates.where(F.lit(False) if cutoff is None else F.col("row_pos") <= cutoff)
     return features, train, cutoff, n_train, n_unused
 
 
-def input_fingerprint(spark: SparkSession, tables_dir: str, *settings) -> str:
-    """Hash of the sales files (path, size, modification time) and the run settings."""
-    files = sorted(spark.read.parquet(table_path(tables_dir, "transactions")).inputFiles())
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    stats = []
-    for name in files:
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        stats.append((name, int(status.getLen()), int(status.getModificationTime())))
-    payload = json.dumps([RUN_FORMAT, stats, list(settings)], sort_keys=True)
-    return hashlib.sha256(payload.encode()).hexdigest()[:20]
-
-
 def prepare_run(
     spark: SparkSession,
     tables_dir: str,
@@ -121,9 +94,10 @@ def prepare_run(
     The run's folder under the work root is named after a fingerprint of the
     sales files and the settings.  A folder whose run finished (its summary
     row is written last) is reused by any later job, in this process or
-    another, instead of training again.
+    another, instead of training again.  A fit that was stopped continues after
+    its last finished segment.
     """
-    settings = (trees, learning_rate, include_current, *MODEL_SETTINGS, *FEATURES)
+    settings = (RUN_FORMAT, trees, learning_rate, include_current, SEGMENT_TREES, *MODEL_SETTINGS, *FEATURES)
     folder = f"{work_root(spark)}/shelfcast-run-{input_fingerprint(spark, tables_dir, *settings)}"
     finished = is_written(spark, f"{folder}/{RUN_SUMMARY}")
     key = (spark.sparkContext.applicationId, folder)
@@ -133,27 +107,26 @@ def prepare_run(
         meta = spark.read.parquet(f"{folder}/{RUN_SUMMARY}").first()
         run = Run(
             folder,
-            spark.read.parquet(f"{folder}/features"),
+            kept_features(spark, tables_dir, include_current),
             meta["cutoff"],
-            load_model(f"{folder}/model"),
+            load_fit(spark, f"{folder}/model"),
             meta["train_rows"],
             meta["unused_rows"],
         )
     else:
-        features, train, cutoff, n_train, n_unused = training_rows(spark, tables_dir, folder, include_current)
-        model = fit_model(train.select("label", *FEATURES), trees=trees, learning_rate=learning_rate)
-        save_model(model, f"{folder}/model")
+        features, train, cutoff, n_train, n_unused = training_rows(spark, tables_dir, include_current)
+        model = fit_in_segments(train, f"{folder}/model", trees, learning_rate=learning_rate)
         spark.createDataFrame(
             [(cutoff, n_train, n_unused)], "cutoff bigint, train_rows bigint, unused_rows bigint"
         ).write.mode("overwrite").parquet(f"{folder}/{RUN_SUMMARY}")
-        run = Run(folder, features, cutoff, load_model(f"{folder}/model"), n_train, n_unused)
+        run = Run(folder, features, cutoff, model, n_train, n_unused)
     _RUNS[key] = run
     return run
 
 
 def _holdout(spark: SparkSession, tables_dir: str, run: Run) -> DataFrame:
-    rows = run.features.where(F.month("transaction_date") == HOLDOUT_MONTH)
-    scored = predict(run.model, rows.select("row_pos", *PAIR, "label", *FEATURES))
+    rows = run.features.where(F.col("month") == HOLDOUT_MONTH)
+    scored = predict_segments(run.model, rows.select("row_pos", *PAIR, "label", *FEATURES))
     baselines = statistics(spark, tables_dir).where(F.col("baseline").isNotNull())
     return attach_baseline(
         scored.select("row_pos", *PAIR, F.col("label").alias("actual"), "model_forecast"), baselines
@@ -172,8 +145,8 @@ def holdout_past_only_wmape(spark: SparkSession, tables_dir: str, trees: int = T
     scores = []
     for include_current in (True, False):
         run = prepare_run(spark, tables_dir, trees, include_current=include_current)
-        december = run.features.where(F.month("transaction_date") == HOLDOUT_MONTH)
-        scored = predict(run.model, december.select("label", *FEATURES))
+        december = run.features.where(F.col("month") == HOLDOUT_MONTH)
+        scored = predict_segments(run.model, december.select("label", *FEATURES))
         scores.append(scored.agg(wmape("label", "model_forecast").alias("w")).first()["w"])
     current, past_only = scores
     gap = None if current is None or past_only is None else past_only - current
@@ -185,7 +158,7 @@ def holdout_past_only_wmape(spark: SparkSession, tables_dir: str, trees: int = T
 def _pair_forecasts(spark: SparkSession, tables_dir: str, run: Run) -> DataFrame:
     """Forecast pairs with baseline and the model's value of their stand-in row."""
     frame = future_frame(coded_forecast_pairs(spark, tables_dir))
-    return predict(run.model, frame).select(*PAIR, "baseline", "model_forecast")
+    return predict_segments(run.model, frame).select(*PAIR, "baseline", "model_forecast")
 
 
 def _blended(pairs: DataFrame, weight) -> DataFrame:
@@ -197,7 +170,7 @@ def train_demand_model(spark: SparkSession, tables_dir: str, trees: int = TREES)
     """Fit and save the model; one row describing the fit."""
     run = prepare_run(spark, tables_dir, trees)
     return spark.createDataFrame(
-        [(run.train_rows, run.unused_rows, len(FEATURES), tree_count(run.model))],
+        [(run.train_rows, run.unused_rows, len(FEATURES), run.model.trees)],
         "train_rows bigint, unused_rows bigint, feature_count int, trees int",
     )
 
@@ -225,12 +198,6 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str, trees: int = TREES)
     return scores.select("weight", "wmape", (F.col("weight") == F.lit(best)).alias("is_best"))
 
 
-def _chosen_weight(spark: SparkSession, tables_dir: str, run: Run) -> tuple[float, DataFrame]:
-    holdout = _holdout(spark, tables_dir, run)
-    best = best_weight(weight_scores(holdout)).first()
-    return float(best["best_weight"]), holdout
-
-
 def forecast_rows(
     spark: SparkSession,
     tables_dir: str,
@@ -263,19 +230,17 @@ def run_forecast(
     ``-summary``, and replace those of the run before.
     """
     run = prepare_run(spark, tables_dir, trees)
-    weight, holdout = _chosen_weight(spark, tables_dir, run)
+    # Eleven rows, one per candidate weight; weight 1 is the model alone.
+    scores = spark.createDataFrame(
+        weight_scores(_holdout(spark, tables_dir, run)).collect(), "weight double, wmape double"
+    )
+    weight, blended = best_weight(scores).first()
     out = output_path or job_folder(spark, "weekly-forecast", tables_dir)
     written = write_forecast(forecast_rows(spark, tables_dir, weight, trees=trees), out)
-    scores = holdout.agg(
-        wmape("actual", "model_forecast").alias("model_wmape"),
-        wmape("actual", F.lit(weight) * F.col("model_forecast") + F.lit(1.0 - weight) * F.col("baseline")).alias(
-            "blended_wmape"
-        ),
-    ).first()
     summary = {
         "output_rows": written.count(),
-        "model_wmape": scores["model_wmape"],
-        "blended_wmape": scores["blended_wmape"],
+        "model_wmape": scores.where("weight = 1").first()["wmape"],
+        "blended_wmape": blended,
         "best_weight": weight,
     }
     spark.createDataFrame([tuple(summary.values())], SUMMARY_SCHEMA).write.mode("overwrite").parquet(f"{out.rstrip('/')}-summary")
@@ -310,10 +275,10 @@ def resume_model_training(
     segmented model.
     """
     folder = new_work_dir(spark, "resumable-fit")
-    features, train, _, _, _ = training_rows(spark, tables_dir, folder)
+    features, train, _, _, _ = training_rows(spark, tables_dir)
     fit_in_segments(train, f"{folder}/fit", trees, segment_trees, stop_after=stop_after)
     fit = fit_in_segments(train, f"{folder}/fit", trees, segment_trees)
-    december = features.where(F.month("transaction_date") == HOLDOUT_MONTH)
+    december = features.where(F.col("month") == HOLDOUT_MONTH)
     score = predict_segments(fit, december.select("label", *FEATURES)).agg(
         wmape("label", "model_forecast")
     ).first()[0]

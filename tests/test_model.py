@@ -105,7 +105,7 @@ def test_holdout_scores_every_december_row(spark, small):
 def test_segmented_fit_resumes_without_refitting(spark, small, work_dir):
     from shelfcast.operators.resumable import fit_in_segments, predict_segments
 
-    _, train, _, _, _ = forecast.training_rows(spark, small, f"{work_dir}/run")
+    _, train, _, _, _ = forecast.training_rows(spark, small)
     folder = f"{work_dir}/fit"
     first = fit_in_segments(train, folder, trees=6, segment_trees=2, stop_after=1)
     assert len(first.segments) == 1
@@ -116,3 +116,27 @@ def test_segmented_fit_resumes_without_refitting(spark, small, work_dir):
     a = predict_segments(resumed, train.select("label", *FEATURES)).select("model_forecast")
     b = predict_segments(again, train.select("label", *FEATURES)).select("model_forecast")
     assert rows_of(a.collect()) == rows_of(b.collect())
+
+
+def test_a_stopped_run_continues_and_predicts_the_same(spark, small, monkeypatch):
+    monkeypatch.setattr(forecast, "SEGMENT_TREES", -1)  # a run of its own
+    whole = forecast.fit_in_segments
+
+    def segmented(stop_after=None):
+        return lambda train, folder, trees, **kw: whole(train, folder, trees, 2, stop_after=stop_after, **kw)
+
+    def stopped(*args, **kw):
+        segmented(stop_after=1)(*args, **kw)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(forecast, "fit_in_segments", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        forecast.prepare_run(spark, small, 4)
+    monkeypatch.setattr(forecast, "fit_in_segments", segmented())
+    run = forecast.prepare_run(spark, small, 4)
+    assert (run.model.resumed_segments, run.model.trees) == (1, 4)
+    monkeypatch.setattr(forecast, "SEGMENT_TREES", -2)
+    again = forecast.prepare_run(spark, small, 4)
+    assert again.model.resumed_segments == 0
+    one, other = (forecast.predict_segments(r.model, r.features).select("row_pos", "model_forecast") for r in (run, again))
+    assert rows_of(one.collect()) == rows_of(other.collect())

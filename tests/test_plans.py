@@ -39,7 +39,7 @@ def test_baseline_forecast_shuffles_twice_and_reads_four_columns(spark):
     "job",
     [
         baseline.baseline_units,
-        features.feature_table_job,
+        features.build_feature_table,
         evaluation.weight_scores_job,
         reports.weekly_sales_by_category,
         reports.transactions_quality_report,
@@ -66,3 +66,10 @@ def test_results_do_not_depend_on_partitioning(spark, job):
         assert_same_rows(many, few)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_scoring_reads_only_its_month_of_the_kept_features(spark):
+    kept = features.kept_features(spark, tables_dir("sf0.001"))
+    plan = plan_of(kept.where("month = 12").select("row_pos", "label"))
+    assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ = 12", plan)
+    assert "ReadSchema: struct<row_pos:bigint,label:double>" in plan
