@@ -46,6 +46,16 @@ def weekly_actuals(lines: DataFrame) -> DataFrame:
     ).agg(F.sum(quantity_or_zero("quantity")).alias("actual"), F.count(F.lit(1)).alias("lines"))
 
 
+def above_forecast(actuals: DataFrame, forecast: DataFrame, least: float = 0.000001) -> DataFrame:
+    """Keys whose actual units exceed their forecast by more than ``least``; without a forecast it is 0."""
+    joined = actuals.select(*KEY, "actual").join(forecast.select(*KEY, "forecast"), KEY, "left")
+    return (
+        joined.withColumn("forecast", F.coalesce("forecast", F.lit(0)).cast("long"))
+        .withColumn("excess", F.col("actual") - F.col("forecast"))
+        .where(F.col("excess") > least)
+    )
+
+
 def file_forecasts(submissions: DataFrame, weeks: int = HORIZON_WEEKS) -> DataFrame:
     """One forecast per (file, week, store, product).
 

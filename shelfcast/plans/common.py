@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,9 +42,11 @@ def statistics(spark: SparkSession, tables_dir: str, kind: str = ISO_WEEK) -> Da
     return pair_statistics(weekly(spark, tables_dir, kind), kind=kind)
 
 
-def input_fingerprint(spark: SparkSession, tables_dir: str, *settings) -> str:
-    """Hash of the sales files (path, size, modification time) and the run settings."""
-    files = sorted(spark.read.parquet(table_path(tables_dir, "transactions")).inputFiles())
+def input_fingerprint(
+    spark: SparkSession, tables_dir: str, *settings, feeds: Sequence[str] = ("transactions",)
+) -> str:
+    """Hash of the feeds' files (path, size, modification time) and the run settings."""
+    files = sorted(f for name in feeds for f in spark.read.parquet(table_path(tables_dir, name)).inputFiles())
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     stats = []

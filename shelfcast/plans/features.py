@@ -26,8 +26,15 @@ FEATURES_FORMAT = 1
 
 
 def resolve_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Input position, ids and the resolved sale day of every sales row."""
-    return positioned_sales(spark, tables_dir).select("row_pos", *PAIR, "date")
+    """Input position, ids and the resolved sale day of every row of both sales feeds.
+
+    Each feed is resolved by itself, and positions start at 0 in each.
+    """
+    history, january = (
+        positioned_sales(spark, tables_dir, name).select(F.lit(name).alias("feed"), "row_pos", *PAIR, "date")
+        for name in ("transactions", "test_transactions")
+    )
+    return history.unionByName(january)
 
 
 def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import week_start
 from shelfcast.functions.measures import quantity_or_zero
+from shelfcast.operators.scoring import above_forecast, month_lines, weekly_actuals
 from shelfcast.operators.upsert import merge_batch, read_current
 from shelfcast.operators.versioned import read_versioned
-from shelfcast.plans.common import sales
-from shelfcast.session import job_folder, new_work_dir
+from shelfcast.plans.baseline import uncapped_forecast, write_forecast
+from shelfcast.plans.common import input_fingerprint, sales
+from shelfcast.plans.scoring import FIRST_DAY, LAST_DAY
+from shelfcast.session import is_written, job_folder, new_work_dir
 from shelfcast.sources.feeds import PAIR, TRANSACTION_COLUMNS, table_path
 from shelfcast.streaming.aggregates import (
     late_lines,
@@ -34,13 +37,13 @@ from shelfcast.streaming.ingest import clean_table, start_ingest
 WEEKLY_KEYS = [*PAIR, "week_start"]
 
 
-def _stream_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
+def _stream_folder(spark: SparkSession, name: str, tables_dir: str, feed: str = "transactions") -> str:
     """The job's folder for this feed, which is known by its path and its oldest file.
 
     A feed that only receives files keeps its oldest one.  When that file is
     replaced, the feed is another one and the job starts afresh.
     """
-    path = table_path(tables_dir, "transactions")
+    path = table_path(tables_dir, feed)
     files = spark.read.format("binaryFile").load(path)  # one row for each file; contents aren't read
     oldest = files.agg(F.min(F.struct("modificationTime", "path", "length"))).first()[0]
     return job_folder(spark, name, f"{path} {oldest}")
@@ -99,6 +102,28 @@ def streaming_deduplicated_ingest(spark: SparkSession, tables_dir: str) -> DataF
     return clean_table(spark, f"{base}/table").select(*TRANSACTION_COLUMNS)
 
 
+def streaming_stock_alerts(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """January pairs and weeks that have sold more than their forecast, kept current as lines arrive.
+
+    The forecast is written once for each state of the sales history.  Every batch
+    compares all units sold so far with it, so returns take an alert back.
+    """
+    feed = "test_transactions"
+    name = f"stock-alerts-{input_fingerprint(spark, tables_dir)}"
+    base = _stream_folder(spark, name, tables_dir, feed)
+    if not is_written(spark, f"{base}/forecast"):
+        write_forecast(uncapped_forecast(spark, tables_dir), f"{base}/forecast")
+    forecast = spark.read.parquet(f"{base}/forecast").withColumnRenamed("quantidade", "forecast")
+    lines = sales_stream(spark, table_path(tables_dir, feed), max_files_per_trigger=max_files_per_trigger)
+    units = weekly_actuals(month_lines(lines, FIRST_DAY, LAST_DAY))
+    publish(
+        units, f"{base}/table", f"{base}/checkpoint", lambda sold: above_forecast(sold, forecast)
+    ).awaitTermination()
+    return read_versioned(spark, f"{base}/table")
+
+
 def _weekly_batch(df: DataFrame) -> DataFrame:
     return df.groupBy(*PAIR, week_start("date").alias("week_start")).agg(
         F.sum(quantity_or_zero("quantity")).alias("quantity"), F.count(F.lit(1)).alias("lines")
