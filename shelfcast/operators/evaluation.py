@@ -106,30 +106,21 @@ def error_by_group(
 def kth_smallest(df: DataFrame, column: str, k: int, bucket: int = 1 << 20) -> int:
     """The k-th smallest (1-based) value of a non-negative integer column.
 
-    Values are counted per bucket of ``bucket`` consecutive values; the bucket
-    holding the k-th value is found from running counts over the (small)
-    histogram, and only that bucket's values are sorted.
+    Values are counted in wide ranges, then those of the range that holds the
+    k-th value in ranges of ``bucket`` values, and only the last range is sorted.
+    So neither the running counts nor the sort grow with the table.
     """
-    hist = df.groupBy(F.floor(F.col(column) / F.lit(bucket)).alias("_b")).count()
     upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    hit = (
-        hist.withColumn("_cum", F.sum("count").over(upto))
-        .where(F.col("_cum") >= k)
-        .orderBy("_b")
-        .first()
-    )
-    if hit is None:
-        raise ValueError(f"fewer than {k} rows")
-    within = k - (hit["_cum"] - hit["count"])
-    row = (
-        df.where(F.floor(F.col(column) / F.lit(bucket)) == hit["_b"])
-        .select(column)
-        .orderBy(column)
-        .offset(within - 1)
-        .limit(1)
-        .first()
-    )
-    return int(row[0])
+    rows, within = df.select(column), k
+    for width in (bucket * bucket, bucket):
+        place = F.floor(F.col(column) / F.lit(width))
+        counts = rows.groupBy(place.alias("_b")).count().withColumn("_cum", F.sum("count").over(upto))
+        hit = counts.where(F.col("_cum") >= within).orderBy("_b").first()
+        if hit is None:
+            raise ValueError(f"fewer than {k} rows")
+        within -= hit["_cum"] - hit["count"]
+        rows = rows.where(place == hit["_b"])
+    return int(rows.orderBy(column).offset(within - 1).limit(1).first()[0])
 
 
 def split_sizes(n: int, test_fraction: float = TEST_FRACTION) -> tuple[int, int]:
@@ -152,4 +143,3 @@ def training_cutoff(candidates: DataFrame, position: str = "row_pos", test_fract
     if n_train <= 0:
         return None
     return kth_smallest(candidates, position, n_train)
-

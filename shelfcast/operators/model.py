@@ -7,7 +7,8 @@ scales with the cluster.  Settings:
 * 400 trees, shrinkage 0.05.  MLlib fits each tree after the first to the
   negative gradient of squared error, which is *twice* the residual, so the
   step size passed to MLlib is half the shrinkage on residuals.
-* depth 6: at most 64 leaves per tree, the level-wise bound closest to 63.
+* at most 63 leaves per tree.  MLlib bounds depth, not leaves, so trees get the
+  greatest depth whose full tree has no more: 5, which is 32 leaves.
 * 255 bins, at least 20 rows per leaf, 80% of the features per split, seed 42.
 
 Codes enter as plain numbers (no nominal metadata), so any number of stores
@@ -27,22 +28,22 @@ from shelfcast.operators.features import FEATURES
 
 TREES = 400
 LEARNING_RATE = 0.05
-MAX_DEPTH = 6
+MAX_LEAVES = 63
 MAX_BINS = 255
 MIN_ROWS_PER_LEAF = 20
 FEATURE_FRACTION = 0.8
 SEED = 42
 # Iterations between checkpoints of the boosting state (cuts the lineage of long fits).
 CHECKPOINT_INTERVAL = 10
-# Everything that shapes a fitted model besides its trees and learning rate.
-MODEL_SETTINGS = (MAX_DEPTH, MAX_BINS, MIN_ROWS_PER_LEAF, FEATURE_FRACTION, SEED)
+# Everything that shapes a fitted model besides its trees, learning rate and leaves.
+MODEL_SETTINGS = (MAX_BINS, MIN_ROWS_PER_LEAF, FEATURE_FRACTION, SEED)
 
 
 def demand_model(
     features: Sequence[str] = FEATURES,
     trees: int = TREES,
     learning_rate: float = LEARNING_RATE,
-    max_depth: int = MAX_DEPTH,
+    leaves: int = MAX_LEAVES,
     seed: int = SEED,
     label: str = "label",
 ) -> Pipeline:
@@ -55,7 +56,7 @@ def demand_model(
         lossType="squared",
         maxIter=trees,
         stepSize=learning_rate / 2.0,
-        maxDepth=max_depth,
+        maxDepth=leaves.bit_length() - 1,
         maxBins=MAX_BINS,
         minInstancesPerNode=MIN_ROWS_PER_LEAF,
         featureSubsetStrategy=str(FEATURE_FRACTION),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.features import FEATURES
 from shelfcast.operators.model import (
     LEARNING_RATE,
+    MAX_LEAVES,
     SEED,
     TREES,
     demand_model,
@@ -69,6 +70,7 @@ def fit_in_segments(
     learning_rate: float = LEARNING_RATE,
     features: Sequence[str] = FEATURES,
     stop_after: int | None = None,
+    leaves: int = MAX_LEAVES,
 ) -> SegmentedFit:
     """Fit ``trees`` trees in segments of ``segment_trees``, resuming from ``folder``.
 
@@ -88,7 +90,7 @@ def fit_in_segments(
         if stop_after is not None and fitted_now >= stop_after:
             break
         size = min(segment_trees, trees - (k - 1) * segment_trees)
-        model = demand_model(features, size, learning_rate, seed=SEED + k, label="_target").fit(rows)
+        model = demand_model(features, size, learning_rate, leaves, seed=SEED + k, label="_target").fit(rows)
         save_model(model, f"{folder}/segment={k}")
         rows = predict(model, rows, "_p").select(
             "label", *features, (F.col("_target") - F.col("_p")).alias("_target")

@@ -20,11 +20,11 @@ from shelfcast.operators.horizon import (
     preview,
     rename_pair,
 )
-from shelfcast.operators.weekly import WEEK_START, forecast_pairs, latest_week
+from shelfcast.operators.weekly import WEEK_START, forecast_pairs, latest_week, pair_statistics, weekly_sales
 from shelfcast.functions.measures import to_units
 from shelfcast.plans.common import statistics, weekly
 from shelfcast.session import job_folder, new_work_dir
-from shelfcast.sources.feeds import PAIR
+from shelfcast.sources.feeds import PAIR, load_transactions
 
 
 def weekly_sales_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,6 +109,16 @@ def baseline_forecast(
     return write_forecast(baseline_units(spark, tables_dir), out)
 
 
+def feed_forecast(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:
+    """The baseline forecast of one sales feed in its stored types; ids keep theirs.
+
+    ``date_format`` tells how a feed writes its days when they are text other than 2022-03-09.
+    """
+    rows = load_transactions(spark, path, date_format=date_format)
+    pairs = forecast_pairs(pair_statistics(weekly_sales(rows, day="date")))
+    return capped_units_forecast(pairs, "baseline")
+
+
 def baseline_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baseline forecast that also covers dormant pairs with their all-history mean."""
     return baseline_units(spark, tables_dir, fallback=True)

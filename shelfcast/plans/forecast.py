@@ -12,12 +12,13 @@ built once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.measures import wmape
+from shelfcast.functions.measures import blend, to_units, wmape
 from shelfcast.operators.evaluation import (
     HOLDOUT_MONTH,
     TRAIN_MONTHS,
@@ -29,8 +30,8 @@ from shelfcast.operators.evaluation import (
 )
 from shelfcast.operators.features import FEATURES
 from shelfcast.operators.future import future_frame
-from shelfcast.operators.horizon import MAX_ROWS, capped_units_forecast
-from shelfcast.operators.model import LEARNING_RATE, MODEL_SETTINGS, TREES
+from shelfcast.operators.horizon import MAX_ROWS, capped_units_forecast, expand_horizon, rename_pair
+from shelfcast.operators.model import LEARNING_RATE, MAX_LEAVES, MODEL_SETTINGS, TREES
 from shelfcast.operators.resumable import (
     SEGMENT_TREES,
     SegmentedFit,
@@ -38,14 +39,18 @@ from shelfcast.operators.resumable import (
     load_fit,
     predict_segments,
 )
+from shelfcast.operators.scoring import KEY
 from shelfcast.plans.baseline import write_forecast
 from shelfcast.plans.common import input_fingerprint, statistics
 from shelfcast.plans.features import coded_forecast_pairs, kept_features
+from shelfcast.plans.scoring import january_weekly_actuals
 from shelfcast.session import is_written, job_folder, new_work_dir, work_root
 from shelfcast.sources.feeds import PAIR
 
 # Blend weight of the documented fixed blend: 70% model, 30% baseline.
 FIXED_WEIGHT = 0.7
+# Settings compared by default: trees, learning rate and most leaves of a tree.
+CANDIDATES = [(TREES, LEARNING_RATE, MAX_LEAVES), (100, 0.1, 31)]
 
 
 @dataclass
@@ -88,6 +93,7 @@ def prepare_run(
     trees: int = TREES,
     learning_rate: float = LEARNING_RATE,
     include_current: bool = True,
+    leaves: int = MAX_LEAVES,
 ) -> Run:
     """Feature table and trained model of a run, built once per input and settings.
 
@@ -97,7 +103,7 @@ def prepare_run(
     another, instead of training again.  A fit that was stopped continues after
     its last finished segment.
     """
-    settings = (RUN_FORMAT, trees, learning_rate, include_current, SEGMENT_TREES, *MODEL_SETTINGS, *FEATURES)
+    settings = (RUN_FORMAT, trees, learning_rate, include_current, leaves, SEGMENT_TREES, *MODEL_SETTINGS, *FEATURES)
     folder = f"{work_root(spark)}/shelfcast-run-{input_fingerprint(spark, tables_dir, *settings)}"
     finished = is_written(spark, f"{folder}/{RUN_SUMMARY}")
     key = (spark.sparkContext.applicationId, folder)
@@ -115,7 +121,7 @@ def prepare_run(
         )
     else:
         features, train, cutoff, n_train, n_unused = training_rows(spark, tables_dir, include_current)
-        model = fit_in_segments(train, f"{folder}/model", trees, learning_rate=learning_rate)
+        model = fit_in_segments(train, f"{folder}/model", trees, learning_rate=learning_rate, leaves=leaves)
         spark.createDataFrame(
             [(cutoff, n_train, n_unused)], "cutoff bigint, train_rows bigint, unused_rows bigint"
         ).write.mode("overwrite").parquet(f"{folder}/{RUN_SUMMARY}")
@@ -161,9 +167,10 @@ def _pair_forecasts(spark: SparkSession, tables_dir: str, run: Run) -> DataFrame
     return predict_segments(run.model, frame).select(*PAIR, "baseline", "model_forecast")
 
 
-def _blended(pairs: DataFrame, weight) -> DataFrame:
-    w = weight if isinstance(weight, F.Column) else F.lit(float(weight))
-    return pairs.withColumn("forecast", w * F.col("model_forecast") + (F.lit(1.0) - w) * F.col("baseline"))
+def _searched_weights(spark: SparkSession, tables_dir: str, run: Run) -> DataFrame:
+    """December WMAPE at each candidate weight: eleven rows, small enough for a local table."""
+    rows = weight_scores(_holdout(spark, tables_dir, run)).collect()
+    return spark.createDataFrame(rows, "weight double, wmape double")
 
 
 def train_demand_model(spark: SparkSession, tables_dir: str, trees: int = TREES) -> DataFrame:
@@ -191,9 +198,7 @@ def score_holdout(spark: SparkSession, tables_dir: str, trees: int = TREES) -> D
 def holdout_evaluation(spark: SparkSession, tables_dir: str, trees: int = TREES) -> DataFrame:
     """Holdout WMAPE of the model/baseline blend at each candidate weight."""
     run = prepare_run(spark, tables_dir, trees)
-    # Eleven rows, one per candidate weight: small enough to hold as a local table.
-    rows = weight_scores(_holdout(spark, tables_dir, run)).collect()
-    scores = spark.createDataFrame(rows, "weight double, wmape double")
+    scores = _searched_weights(spark, tables_dir, run)
     best = best_weight(scores).first()["best_weight"]
     return scores.select("weight", "wmape", (F.col("weight") == F.lit(best)).alias("is_best"))
 
@@ -207,8 +212,9 @@ def forecast_rows(
 ) -> DataFrame:
     """Capped five-week forecast at a given blend weight of model and baseline."""
     run = prepare_run(spark, tables_dir, trees)
-    pairs = _blended(_pair_forecasts(spark, tables_dir, run), weight)
-    return capped_units_forecast(pairs, "forecast", max_rows=max_rows)
+    pairs = _pair_forecasts(spark, tables_dir, run)
+    blended = pairs.withColumn("forecast", blend("model_forecast", "baseline", weight))
+    return capped_units_forecast(blended, "forecast", max_rows=max_rows)
 
 
 def model_only_forecast(spark: SparkSession, tables_dir: str, trees: int = TREES) -> DataFrame:
@@ -230,10 +236,7 @@ def run_forecast(
     ``-summary``, and replace those of the run before.
     """
     run = prepare_run(spark, tables_dir, trees)
-    # Eleven rows, one per candidate weight; weight 1 is the model alone.
-    scores = spark.createDataFrame(
-        weight_scores(_holdout(spark, tables_dir, run)).collect(), "weight double, wmape double"
-    )
+    scores = _searched_weights(spark, tables_dir, run)  # weight 1 is the model alone
     weight, blended = best_weight(scores).first()
     out = output_path or job_folder(spark, "weekly-forecast", tables_dir)
     written = write_forecast(forecast_rows(spark, tables_dir, weight, trees=trees), out)
@@ -286,3 +289,81 @@ def resume_model_training(
         [(len(fit.segments), fit.trees, fit.resumed_segments, score)],
         "segments int, trees int, resumed_segments int, model_wmape double",
     )
+
+
+def compare_methods_january(spark: SparkSession, tables_dir: str, trees: int = TREES) -> DataFrame:
+    """Baseline, model and both blends scored against actual January sales, best rank first to hand in.
+
+    All four come from one scoring of the pairs and meet the actuals in one join.
+    The blend weight is searched on December, so January influences nothing.
+    """
+    run = prepare_run(spark, tables_dir, trees)
+    searched = best_weight(_searched_weights(spark, tables_dir, run)).first()["best_weight"]
+    weights = {"baseline": 0.0, "model": 1.0, "fixed_blend": FIXED_WEIGHT, "searched_blend": searched}
+    pairs = rename_pair(_pair_forecasts(spark, tables_dir, run)).select(
+        "pdv", "produto", *[to_units(blend("model_forecast", "baseline", w)).alias(m) for m, w in weights.items()]
+    )
+    both = expand_horizon(pairs).join(january_weekly_actuals(spark, tables_dir), KEY, "full")
+    actual = F.coalesce("actual", F.lit(0.0))
+    units = {m: F.coalesce(m, F.lit(0)).cast("double") for m in weights}
+    totals = both.agg(
+        F.coalesce(F.sum(actual), F.lit(0.0)).alias("actual_total"),
+        *[F.coalesce(F.sum(u), F.lit(0.0)).alias(m) for m, u in units.items()],
+        *[F.coalesce(F.sum(F.abs(actual - u)), F.lit(0.0)).alias(f"{m}_error") for m, u in units.items()],
+    )
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(m).alias("method"),
+                F.col(m).alias("forecast_total"),
+                F.col("actual_total"),
+                F.col(f"{m}_error").alias("abs_error"),
+                (F.lit(100.0) * F.try_divide(F.col(f"{m}_error"), F.col("actual_total"))).alias("wmape"),
+            )
+            for m in weights
+        ]
+    )
+    place = F.rank().over(Window.orderBy(F.asc_nulls_last("wmape")))  # over four rows
+    return totals.select(F.inline(rows)).withColumn("rank", F.when(F.col("wmape").isNotNull(), place))
+
+
+def _choice_folder(spark: SparkSession, tables_dir: str) -> str:
+    return job_folder(spark, "chosen-model", tables_dir)
+
+
+def tune_demand_model(
+    spark: SparkSession, tables_dir: str, candidates: Sequence[tuple[int, float, int]] = CANDIDATES
+) -> DataFrame:
+    """Compare model settings (trees, learning rate, most leaves) on the rows that training leaves unused.
+
+    The settings with the lowest WMAPE there are kept for ``chosen_run``; ties go to
+    the smaller model.  December is only reported.  Each candidate's fit is saved as
+    it goes, so a stopped comparison continues.
+    """
+    results = []
+    for trees, rate, leaves in candidates:
+        run = prepare_run(spark, tables_dir, trees, rate, leaves=leaves)
+        december = F.col("month") == HOLDOUT_MONTH
+        unused = F.col("month").between(*TRAIN_MONTHS) & (F.col("row_pos") > F.lit(-1 if run.cutoff is None else run.cutoff))
+        rows = run.features.where(december | unused).select(december.alias("_december"), "label", *FEATURES)
+        scores = predict_segments(run.model, rows).groupBy("_december").agg(
+            F.count(F.lit(1)).alias("n"), wmape("label", "model_forecast").alias("wmape")
+        )
+        found = {r["_december"]: (r["n"], r["wmape"]) for r in scores.collect()}  # two rows
+        (n, error), (december_n, december_error) = found.get(False, (0, None)), found.get(True, (0, None))
+        results.append((trees, rate, leaves, n, december_n, error, december_error))
+    best = min(results, key=lambda r: (r[5] is None, r[5] or 0.0, r[0], r[2], r[1]))
+    spark.createDataFrame([best[:3]], "trees int, learning_rate double, leaves int").write.mode("overwrite").parquet(
+        _choice_folder(spark, tables_dir)
+    )
+    return spark.createDataFrame(
+        [(*r, r is best) for r in results],
+        "trees int, learning_rate double, leaves int, validation_rows bigint, december_rows bigint, "
+        "validation_wmape double, december_wmape double, chosen boolean",
+    )
+
+
+def chosen_run(spark: SparkSession, tables_dir: str) -> Run:
+    """The saved run whose settings ``tune_demand_model`` chose for these tables."""
+    choice = spark.read.parquet(_choice_folder(spark, tables_dir)).first()
+    return prepare_run(spark, tables_dir, choice["trees"], choice["learning_rate"], leaves=choice["leaves"])
