@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import random
 
 import pytest
@@ -118,8 +119,10 @@ def test_segmented_fit_resumes_without_refitting(spark, small, work_dir):
     assert rows_of(a.collect()) == rows_of(b.collect())
 
 
-def test_a_stopped_run_continues_and_predicts_the_same(spark, small, monkeypatch):
-    monkeypatch.setattr(forecast, "SEGMENT_TREES", -1)  # a run of its own
+def test_a_stopped_run_continues_and_predicts_the_same(spark, small, work_dir, monkeypatch):
+    # A feed of its own: runs of the same feed are kept, also those of earlier test sessions.
+    feed = shutil.copytree(small, f"{work_dir}/feed")
+    monkeypatch.setattr(forecast, "SEGMENT_TREES", -1)
     whole = forecast.fit_in_segments
 
     def segmented(stop_after=None):
@@ -131,12 +134,12 @@ def test_a_stopped_run_continues_and_predicts_the_same(spark, small, monkeypatch
 
     monkeypatch.setattr(forecast, "fit_in_segments", stopped)
     with pytest.raises(KeyboardInterrupt):
-        forecast.prepare_run(spark, small, 4)
+        forecast.prepare_run(spark, feed, 4)
     monkeypatch.setattr(forecast, "fit_in_segments", segmented())
-    run = forecast.prepare_run(spark, small, 4)
+    run = forecast.prepare_run(spark, feed, 4)
     assert (run.model.resumed_segments, run.model.trees) == (1, 4)
     monkeypatch.setattr(forecast, "SEGMENT_TREES", -2)
-    again = forecast.prepare_run(spark, small, 4)
+    again = forecast.prepare_run(spark, feed, 4)
     assert again.model.resumed_segments == 0
     one, other = (forecast.predict_segments(r.model, r.features).select("row_pos", "model_forecast") for r in (run, again))
     assert rows_of(one.collect()) == rows_of(other.collect())
