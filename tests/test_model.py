@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import shutil
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
