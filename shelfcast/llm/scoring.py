@@ -3,8 +3,10 @@
 The model predicts the class of each token from the classes of the two before it.
 The most frequent words and the end of a text are classes of their own; all other
 words share one, and within it follow their counts in the whole training corpus.
-Word vectors are trained with noise-contrastive estimation.  Since the model is
-bilinear, matrix products over the vectors give the exact normaliser of every
+Word vectors are trained with noise-contrastive estimation on every token of the
+training texts: these are cut into strips and dealt out evenly, and in each round all
+partitions go on from the same weights over strips of their own, and their results are
+averaged.  Since the model is bilinear, matrix products over the vectors give the exact normaliser of every
 context beforehand, and each token then takes three look-ups.
 
 Counts of the many rare words stay distributed: a text's rare words are joined with
@@ -14,6 +16,7 @@ their counts, while those of the most frequent words are broadcast.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +31,13 @@ from shelfcast.llm.words import SPACED, Words, batch_words
 #: Words that are classes of their own, and words whose counts are broadcast.
 CLASSES = 1000
 FREQUENT = 200_000
-#: Tokens that the neural model is trained on at most, about.
-SAMPLE_TOKENS = 1_000_000
+#: Rounds of training.  Each takes twice the strips of the one before, the last one half of all.
+ROUNDS = 8
+STRIP_TOKENS = 4096
+STRIPS_AT_ONCE = 64
+PARTITION_TOKENS = 4_000_000
+#: Rows of weights that are averaged together.
+ROWS_AT_ONCE = 64
 DIMENSIONS = 24
 NOISE = 64
 BATCH = 1024
@@ -114,13 +122,22 @@ def _classes(counts: Counts, at: np.ndarray, frequent: np.ndarray, ends: np.ndar
     return out
 
 
-def _class_sequences(shared) -> Callable:
+def _strips(shared) -> Callable:
+    """Classes of all tokens in strips, each after the two classes before it, and each strip's round."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = 0
         for batch in batches:
             for words in batch_words(batch.column(0), SPACED):
                 hashes, bounds = with_ends(words)
                 found = _classes(shared.value, *_look_up(shared.value, hashes), bounds[1:] - 1)
-                yield pa.RecordBatch.from_arrays([pa.array([found.astype(np.int16).tobytes()], pa.binary())], ["classes"])
+                found = np.concatenate([[CLASSES + 1] * 2, found]).astype(np.int16)
+                strips = [found[k : k + STRIP_TOKENS + 2].tobytes() for k in range(0, len(found) - 2, STRIP_TOKENS)]
+                numbers = np.arange(made + 1, made + 1 + len(strips))
+                made += len(strips)
+                halvings = np.log2(numbers & -numbers).astype(np.int32)  # 0 for every second strip, 1 for every fourth
+                rounds = ROUNDS - 1 - np.minimum(halvings, ROUNDS - 1)
+                yield pa.RecordBatch.from_arrays([pa.array(rounds, pa.int32()), pa.array(strips, pa.binary())], ["round", "classes"])
 
     return run
 
@@ -134,53 +151,100 @@ def _contexts(classes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     return near, far
 
 
-def train(classes: np.ndarray, seed: int = 7) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Target vectors, both context vectors and biases, by noise-contrastive estimation.
+def _first_weights(counts: Counts, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """Share of each class among the tokens, and a row of weights for each class.
 
-    ``classes`` holds texts one after another, each closed by the end class.
+    A row holds the target vector, both context vectors and the bias, then the sums of
+    their squared gradients.
     """
-    rng = np.random.default_rng(seed)
     size = CLASSES + 2
-    share = np.bincount(classes, minlength=size) + 1.0
+    share = np.bincount(counts.classes, counts.counts, size) + 1.0
+    share[CLASSES] += counts.tokens - counts.counts.sum()
     share /= share.sum()
-    target, near, far = (rng.normal(0, 0.01, (size, DIMENSIONS)) for _ in range(3))
-    bias = np.log(share)
-    squares = [np.full(x.shape, 1e-2) for x in (target, near, far, bias)]
-    b, a = _contexts(classes, np.flatnonzero(np.concatenate([[True], classes[:-1] == CLASSES + 1]))[: len(classes)])
+    vectors = np.random.default_rng(seed).normal(0, 0.01, (size, 3 * DIMENSIONS))
+    return share, np.hstack([vectors, np.log(share)[:, None], np.full((size, 3 * DIMENSIONS + 1), 1e-2)])
+
+
+def _tokens(strips: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Class of each token and of the one and two before it, for ``STRIPS_AT_ONCE`` strips at a time."""
+    while held := list(islice(strips, STRIPS_AT_ONCE)):
+        w, near, far = (np.concatenate([x[k : len(x) - 2 + k] for x in held]).astype(np.int64) for k in (2, 1, 0))
+        yield w, near, np.where(near == CLASSES + 1, near, far)
+
+
+def train(weights: np.ndarray, share: np.ndarray, strips: Iterator[np.ndarray], seed: int = 7) -> tuple[np.ndarray, int]:
+    """The weights after noise-contrastive estimation on all tokens of ``strips``, and how many these are."""
+    rng = np.random.default_rng(seed)
+    size, tokens = len(share), 0
+    cuts = np.cumsum([DIMENSIONS, DIMENSIONS, DIMENSIONS, 1, DIMENSIONS, DIMENSIONS, DIMENSIONS])
+    target, near, far, bias, *squares = (np.ascontiguousarray(x) for x in np.split(weights, cuts, axis=1))
     log_noise = np.log(NOISE * share)
+    up_to = np.cumsum(share)
 
     def update(k: int, x: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
         """Add up the gradient of repeated rows, then take one AdaGrad step."""
-        total = np.zeros_like(x)
-        np.add.at(total, rows, gradient)
+        width = x.shape[1]
+        places = (rows[:, None] * width + np.arange(width)).ravel()
+        total = np.bincount(places, gradient.ravel(), x.size).reshape(x.shape)
         squares[k] += total * total
         x += 0.05 * total / np.sqrt(squares[k])
 
-    for at in np.array_split(rng.permutation(len(classes)), max(1, len(classes) // BATCH)):
-        w, noise = classes[at], rng.choice(size, NOISE, p=share)
-        context = near[b[at]] + far[a[at]]
-        true = (context * target[w]).sum(axis=1) + bias[w] - log_noise[w]
-        false = context @ target[noise].T + bias[noise] - log_noise[noise]
-        up = 1 / (1 + np.exp(np.clip(true, -30, 30)))  # the true token should be told from noise
-        down = -1 / (1 + np.exp(-np.clip(false, -30, 30)))  # and noise from true tokens
-        pull = up[:, None] * target[w] + down @ target[noise]
-        rows = np.concatenate([w, noise])
-        change = np.concatenate([up[:, None] * context, down.T @ context])
-        update(3, bias, rows, np.concatenate([up, down.sum(axis=0)]))
-        update(0, target, rows, change)
-        update(1, near, b[at], pull)
-        update(2, far, a[at], pull)
-    return target, near, far, bias
+    for classes, b, a in _tokens(strips):
+        tokens += len(classes)
+        for at in np.array_split(rng.permutation(len(classes)), -(-len(classes) // BATCH)):
+            w, noise = classes[at], np.minimum(np.searchsorted(up_to, rng.random(NOISE)), size - 1)
+            context = near[b[at]] + far[a[at]]
+            true = (context * target[w]).sum(axis=1) + bias[w, 0] - log_noise[w]
+            false = context @ target[noise].T + bias[noise, 0] - log_noise[noise]
+            up = 1 / (1 + np.exp(np.clip(true, -30, 30)))  # the true token should be told from noise
+            down = -1 / (1 + np.exp(-np.clip(false, -30, 30)))  # and noise from true tokens
+            pull = up[:, None] * target[w] + down @ target[noise]
+            rows = np.concatenate([w, noise])
+            change = np.concatenate([up[:, None] * context, down.T @ context])
+            update(3, bias, rows, np.concatenate([up, down.sum(axis=0)]))
+            update(0, target, rows, change)
+            update(1, near, b[at], pull)
+            update(2, far, a[at], pull)
+    return np.hstack([target, near, far, bias, *squares]), tokens
+
+
+def _train_partition(shared) -> Callable:
+    """Train on a partition's strips; gives the weights in pieces of ``ROWS_AT_ONCE`` rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share, weights = shared.value
+        strips = (np.frombuffer(x.as_buffer(), np.int16) for batch in batches for x in batch.column(0))
+        weights, tokens = train(weights, share, strips, TaskContext.get().partitionId())
+        if tokens:
+            pieces = [weights[k : k + ROWS_AT_ONCE].tobytes() for k in range(0, len(weights), ROWS_AT_ONCE)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(len(pieces)), pa.int32()), pa.array([tokens] * len(pieces)), pa.array(pieces, pa.binary())], ["piece", "tokens", "weights"]
+            )
+
+    return run
+
+
+def _average(piece: pa.Table) -> pa.Table:
+    """Mean of the partitions' weights, each counted by its tokens."""
+    tokens = piece["tokens"].to_numpy()
+    total = sum(n * np.frombuffer(x.as_buffer()) for n, x in zip(tokens, piece["weights"], strict=True))
+    return pa.table({"piece": piece["piece"][:1], "weights": pa.array([(total / tokens.sum()).tobytes()], pa.binary())})
 
 
 def learn_model(training: DataFrame, counts: Counts, text_column: str = "text") -> Model:
-    """Train on texts drawn by a hash, about ``SAMPLE_TOKENS`` tokens, and normalise every context."""
-    shared = training.sparkSession.sparkContext.broadcast(counts)
-    share = SAMPLE_TOKENS / max(1, counts.tokens)
-    drawn = training.select(text_column).where(F.pmod(F.xxhash64(text_column), F.lit(1_000_000)) < share * 1_000_000)
-    found = drawn.mapInArrow(_class_sequences(shared), "classes binary").toPandas()["classes"]
-    classes = np.concatenate([np.zeros(0, np.int16), *(np.frombuffer(x, np.int16) for x in found)]).astype(np.int64)
-    target, near, far, bias = train(classes[: 2 * SAMPLE_TOKENS])
+    """Train on all texts, each token once, and normalise every context."""
+    context = training.sparkSession.sparkContext
+    strips = training.select(text_column).mapInArrow(_strips(context.broadcast(counts)), "round int, classes binary")
+    strips = stored(strips.repartition(-(-counts.tokens // PARTITION_TOKENS) or 1), "class-strips")
+    share, weights = _first_weights(counts)
+    for number in range(ROUNDS):
+        own = strips.where(F.col("round") == number).select("classes")
+        trained = own.mapInArrow(_train_partition(context.broadcast((share, weights))), "piece int, tokens bigint, weights binary")
+        pieces = trained.groupBy("piece").applyInArrow(_average, "piece int, weights binary").collect()
+        if pieces:
+            weights = np.frombuffer(b"".join(x.weights for x in sorted(pieces, key=lambda x: x.piece))).reshape(weights.shape)
+    target, near, far, bias = np.split(weights[:, : 3 * DIMENSIONS + 1], [DIMENSIONS, 2 * DIMENSIONS, 3 * DIMENSIONS], axis=1)
+    bias = bias[:, 0]
     near, far = near @ target.T + bias, far @ target.T
     # Probabilities of all contexts at once: sum over w of exp(far[a, w]) * exp(near[b, w]).
     normal = np.log(np.exp(far) @ np.exp(near).T)

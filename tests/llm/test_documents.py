@@ -121,6 +121,15 @@ def test_base_score_and_known_tokens_match_counts(docs):
     assert len(rows) == len(texts)
 
 
+def test_neural_model_learns_from_every_training_text(spark):
+    """Eight long made-up texts, each with an order of words that no other text shows."""
+    texts = [f"{k}a {k}b {k}c " for k in range(8)]
+    training = spark.createDataFrame([(k, t * 125_000) for k, t in enumerate(texts)], "doc_id long, text string")
+    short = spark.createDataFrame([(k, t * 20) for k, t in enumerate(texts)], "doc_id long, text string")
+    for r in score_texts(short, training).collect():
+        assert r.score > 0.5 * r.base_score
+
+
 def test_packing_places_every_token(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     placed = pack_documents(docs, length=256, with_ids=True)
