@@ -7,6 +7,7 @@ the shared work folder, and hands that on.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.llm.decontaminate import find_passages
 from shelfcast.llm.jaccard import near_duplicate_groups
@@ -32,10 +33,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates (five words, 80 %)."""
-    groups = near_duplicate_groups(docs, shingle_words=5, percent=80)
-    dropped = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates (five words, 80 %), that with the smallest id.
+
+    Rows are told apart by a key of their own, since ids may be null or repeated.
+    """
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = near_duplicate_groups(keyed, "_row", shingle_words=5, percent=80)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row")
+    kept = groups.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

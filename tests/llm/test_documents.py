@@ -216,3 +216,12 @@ def test_pipeline_stages_keep_columns(spark):
         kept = stage(spark, kept, folder)
         assert kept.columns == documents.columns
     assert 0 < kept.count() < documents.count()
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    """Made-up texts with repeated and missing ids."""
+    a, b, c = (" ".join(f"{x}{k}" for k in range(30)) for x in "abc")
+    rows = [(2, a), (1, a), (1, a), (3, a), (3, b), (None, c), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(a, 1), (b, 3), (c, None)]
