@@ -140,7 +140,7 @@ def write_archives(
     sums = stored(pages.select("id", F.octet_length("payload").alias("size"), F.sha1(F.col("payload").cast("binary")).alias("sha")), "payload-sums")
     equal = sums.where((F.col("size") >= least_revisit_bytes) & F.col("id").isNotNull())
     responses = equal.groupBy("sha").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = equal.join(responses, "sha").where("id != refers_to").select("id", "refers_to").distinct()
+    revisits = equal.join(responses, "sha").where("id != refers_to").select("id", "sha", "refers_to").distinct()
 
     size, count = sums.agg(F.sum("size"), F.count("*")).first()
     parts = max(spark.sparkContext.defaultParallelism, -(-(size or 0) // RANGE_BYTES))
@@ -156,7 +156,8 @@ def write_archives(
     system, path = _place(folder)
     system.create_dir(path)
     written = (
-        pages.join(broadcast_if_small(revisits), "id", "left")
+        pages.withColumn("sha", F.sha1(F.col("payload").cast("binary")))
+        .join(broadcast_if_small(revisits), ["id", "sha"], "left")  # an id may have several payloads
         .withColumn("part", range_of("id"))
         .select("part", "id", "url", "payload", "refers_to")
         .repartition(parts, "part")

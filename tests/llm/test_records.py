@@ -52,6 +52,15 @@ def test_archives_read_back_and_repeat_exactly(spark, work_dir):
         assert first != k or bytes(rows[k].payload) == whole
 
 
+def test_archives_keep_every_payload_of_a_repeated_id(spark, work_dir):
+    pages = [(1, "u", "first"), (1, "u", "second"), (2, "u", "first"), (1, "u", "third"), (3, "u", "third")]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{work_dir}/a")
+    rows = read_archives(spark, f"{work_dir}/a").collect()
+    assert sorted((r.id, r.refers_to or 0, bytes(r.payload or b"")) for r in rows) == [
+        (1, 0, b"second"), (1, 2, b""), (1, 3, b""), (2, 0, b"first"), (3, 0, b"third")
+    ]
+
+
 def test_vectors_find_groups_and_leave_odd_rows_alone(spark, monkeypatch):
     monkeypatch.setattr("shelfcast.llm.vectors.SHARD_ROWS", 150)  # so that shards are cut into pieces
     rng = np.random.default_rng(2)
