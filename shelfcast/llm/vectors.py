@@ -1,14 +1,14 @@
 """Near-duplicate vectors through a robust-pruned flat graph.
 
-Vectors of one label are dealt to overlapping shards around cluster centres.  Each
-shard builds a graph in which a vector keeps its nearest neighbours that aren't
-better reached through one another.  A vector's lists from its shards are united.
-Every vector is then searched for in the shard of its own cluster: greedily from
-the shard's medoids, then widening over all neighbours within the wanted range.
-Cosines are computed in double precision, so no link below the limit is reported.
+Vectors of one label are dealt to shards, each to that of its nearest cluster centre.
+Each shard builds a graph in which a vector keeps its nearest neighbours that aren't
+better reached through one another.  Every vector is then searched for in all shards
+whose border is so near that partners may lie beyond it: greedily from the shard's
+medoids, then widening over all neighbours within the wanted range.  Since a vector
+lies in one shard, each pair is counted once.  Cosines are computed in double precision, so no link below the limit is reported.
 
 Equal vectors are one node with a count.  A shard that outgrows ``SHARD_ROWS`` is cut
-into pieces, and each piece is searched for the vectors of all pieces.
+into pieces, and each piece is searched for all vectors that may have partners there.
 """
 
 from __future__ import annotations
@@ -28,6 +28,11 @@ SHARD_ROWS = 2000
 #: Vectors that cluster centres are fitted on at most, and centres in all.
 SAMPLE = 50_000
 CENTRES = 4096
+#: Standard deviations of a partner's place, across a border, that the search reaches.  With
+#: 480 centres a label, 2 reach 99 % of the partners at a cosine of 0.93, in 12 shards.
+SPREAD = 2.0
+#: Vectors searched for by one task, about.
+QUERY_ROWS = 8000
 #: Neighbours that a vector keeps in a shard, and candidates they are chosen from.
 DEGREE = 24
 CANDIDATES = 64
@@ -66,7 +71,7 @@ def _centres(nodes: DataFrame) -> dict[str, np.ndarray]:
     centres = {}
     for label, rows in drawn.sort_values("node").groupby("label"):
         x = np.stack(rows["x"].to_numpy()).astype(float)
-        k = min(len(x), max(1, round(2 * counts[label] / per_shard)))
+        k = min(len(x), max(1, round(counts[label] / per_shard)))
         found = x[np.linspace(0, len(x) - 1, k).astype(int)]
         for _ in range(6):
             own = (x @ found.T).argmax(axis=1)
@@ -76,8 +81,26 @@ def _centres(nodes: DataFrame) -> dict[str, np.ndarray]:
     return centres
 
 
-def _assign(centres) -> Callable:
-    """Each vector's two nearest centres, the nearest first."""
+def near_shards(x: np.ndarray, centres: np.ndarray, limit: float) -> list[np.ndarray]:
+    """For each vector the shards that may hold its partners, its own first.
+
+    A partner at the ``limit`` lies off the vector by the tangent of their angle.  Of that,
+    the part that points across a border is about normally distributed, and at most the sine.
+    """
+    cosine = x @ centres.T
+    own = cosine.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-12))[own]
+    border = (cosine[np.arange(len(x)), own][:, None] - cosine) / apart
+    reach = 2.0
+    if limit > 0:
+        sine = np.sqrt(max(0.0, 1 - limit * limit))
+        reach = min(sine, SPREAD * sine / limit / np.sqrt(max(1, x.shape[1] - 1))) + 1e-9
+    border[np.arange(len(x)), own] = -1
+    return [np.concatenate([[k], np.flatnonzero((row >= 0) & (row <= reach))]) for k, row in zip(own, border, strict=True)]
+
+
+def _assign(centres, limit: float) -> Callable:
+    """The shards that each vector is searched for in, its own first."""
 
     def run(labels: pa.Array, vectors: pa.Array) -> pa.Array:
         out = [[0]] * len(labels)
@@ -85,11 +108,10 @@ def _assign(centres) -> Callable:
         for label in set(names):
             at = np.flatnonzero(names == label)
             if label in centres.value:
-                own = vectors.take(pa.array(at))
-                x = own.flatten().to_numpy().reshape(len(at), -1)
-                near = np.argsort(-(x @ centres.value[label].T), axis=1, kind="stable")[:, :2]
-                for k, row in zip(at, near.tolist(), strict=True):
-                    out[k] = row
+                for some in np.array_split(at, -(-len(at) // QUERIES_AT_ONCE)):
+                    x = vectors.take(pa.array(some)).flatten().to_numpy().reshape(len(some), -1)
+                    for k, row in zip(some, near_shards(x, centres.value[label], limit), strict=True):
+                        out[k] = row.tolist()
         return pa.array(out, pa.list_(pa.int32()))
 
     return run
@@ -195,7 +217,7 @@ def _search(limit: float) -> Callable:
     def run(piece: pa.Table) -> pa.Table:
         role, nodes, copies = (piece[c].to_numpy() for c in ("role", "node", "copies"))
         x = _matrix(piece["x"])
-        targets, queries = np.flatnonzero(role & 1), np.flatnonzero(role & 2)
+        targets, queries = np.flatnonzero(role == 1), np.flatnonzero(role == 2)
         ids = nodes[targets]
         out = [pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})]
         if not len(targets) or not len(queries):
@@ -240,28 +262,30 @@ def near_duplicate_vectors(
     nodes = unit.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("x").alias("x"))
     nodes = stored(nodes, "vector-nodes")
     centres = vectors.sparkSession.sparkContext.broadcast(_centres(nodes.select("label", "node", "x")))
-    near = F.arrow_udf(_assign(centres), "array<int>")
-    placed = nodes.withColumn("near_centres", near("label", "x")).select("*", F.posexplode("near_centres").alias("rank", "centre"))
-    placed = stored(placed.drop("near_centres"), "vector-shards")
-    sizes = placed.groupBy("label", "centre").agg(F.ceil(F.count("*") / (2 * SHARD_ROWS)).cast("int").alias("pieces"))
-    placed = placed.join(F.broadcast(sizes), ["label", "centre"]).withColumn("piece", F.expr("pmod(xxhash64(node), pieces)").cast("int"))
-
-    lists = placed.select("label", "centre", "piece", "node", "x").groupBy("label", "centre", "piece").applyInArrow(_build, "node bigint, near array<bigint>")
-    united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-
-    # Role 1 is searched, role 2 is searched for; a vector is searched for in its first shard only.
-    roles = F.expr(
-        """
-        flatten(transform(sequence(0, pieces - 1), k -> IF(k = piece,
-          array(named_struct('target', k, 'query', k, 'role', IF(rank = 0, 3, 1))),
-          concat(array(named_struct('target', piece, 'query', k, 'role', 1)),
-                 IF(rank = 0, array(named_struct('target', k, 'query', piece, 'role', 2)), array())))))
-        """
+    near = F.arrow_udf(_assign(centres, limit), "array<int>")
+    placed = stored(nodes.select("label", "node", "copies", "x", near("label", "x").alias("shards")), "vector-shards")
+    targets = placed.withColumn("centre", F.col("shards")[0])
+    queries = placed.withColumn("centre", F.explode("shards"))
+    sizes = (
+        placed.select("label", F.posexplode("shards").alias("rank", "centre"))
+        .groupBy("label", "centre")
+        .agg(
+            F.greatest(F.lit(1), F.ceil(F.count_if(F.col("rank") == 0) / (2 * SHARD_ROWS))).cast("int").alias("pieces"),
+            F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("parts"),
+        )
     )
+    sizes = F.broadcast(stored(sizes, "shard-sizes"))
+    targets = targets.join(sizes, ["label", "centre"]).withColumn("target", F.expr("pmod(xxhash64(node), pieces)").cast("int"))
+    queries = queries.join(sizes, ["label", "centre"]).withColumn("query", F.expr("pmod(xxhash64(node, 1), parts)").cast("int"))
+
+    lists = targets.select("label", "centre", "target", "node", "x").groupBy("label", "centre", "target").applyInArrow(_build, "node bigint, near array<bigint>")
+    # Role 1 is searched, role 2 is searched for.
+    searched = targets.join(lists, "node").withColumns({"query": F.explode(F.expr("sequence(0, parts - 1)")), "role": F.lit(1)})
+    wanted = queries.withColumns({"target": F.explode(F.expr("sequence(0, pieces - 1)")), "role": F.lit(2), "near": F.lit(None).cast("array<bigint>")})
+    columns = ["label", "centre", "target", "query", "role", "node", "copies", "x", "near"]
     found = stored(
-        placed.join(united, "node")
-        .select("label", "centre", "node", "copies", "x", "near", F.explode(roles).alias("r"))
-        .select("label", "centre", "node", "copies", "x", "near", "r.*")
+        searched.select(columns)
+        .union(wanted.select(columns))
         .groupBy("label", "centre", "target", "query")
         .applyInArrow(_search(limit), "a bigint, b bigint, n bigint"),
         "vector-links",

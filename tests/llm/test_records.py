@@ -79,3 +79,17 @@ def test_vectors_find_groups_and_leave_odd_rows_alone(spark, monkeypatch):
     assert all(found[k].n_links <= true[k] for k in range(700))
     assert all(found[k].n_links == 0 and found[k].kept for k in range(1000, 1012) if k in found)
     assert found[620].component_id == found[20].component_id
+
+
+def test_vectors_find_partners_across_many_shards(spark, monkeypatch):
+    monkeypatch.setattr("shelfcast.llm.vectors.SHARD_ROWS", 40)  # so that there are hundreds of centres
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(6000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.normal(size=x.shape)
+    aside -= (aside * x).sum(axis=1, keepdims=True) * x
+    partners = 0.935 * x + np.sqrt(1 - 0.935**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = [(k, v.tolist(), 0) for k, v in enumerate(np.concatenate([x, partners]))]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert max(r.n_links for r in found) == 1
+    assert sum(r.n_links for r in found) >= 0.95 * len(rows)
