@@ -19,6 +19,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import blend, to_units, wmape
+from shelfcast.operators.boosting import (
+    LEARNING_RATE,
+    MAX_LEAVES,
+    MODEL_SETTINGS,
+    TREES,
+    BoostedTrees,
+    fit_model,
+    load_model,
+    predict,
+)
 from shelfcast.operators.evaluation import (
     HOLDOUT_MONTH,
     TRAIN_MONTHS,
@@ -31,14 +41,6 @@ from shelfcast.operators.evaluation import (
 from shelfcast.operators.features import FEATURES
 from shelfcast.operators.future import future_frame
 from shelfcast.operators.horizon import MAX_ROWS, capped_units_forecast, expand_horizon, rename_pair
-from shelfcast.operators.model import LEARNING_RATE, MAX_LEAVES, MODEL_SETTINGS, TREES
-from shelfcast.operators.resumable import (
-    SEGMENT_TREES,
-    SegmentedFit,
-    fit_in_segments,
-    load_fit,
-    predict_segments,
-)
 from shelfcast.operators.scoring import KEY
 from shelfcast.plans.baseline import write_forecast
 from shelfcast.plans.common import input_fingerprint, statistics
@@ -60,7 +62,7 @@ class Run:
     folder: str
     features: DataFrame
     cutoff: int | None
-    model: SegmentedFit
+    model: BoostedTrees
     train_rows: int
     unused_rows: int
 
@@ -71,7 +73,7 @@ SUMMARY_SCHEMA = "output_rows bigint, model_wmape double, blended_wmape double,
 # Written last in a run folder: a run with this table is complete.
 RUN_SUMMARY = "_run_summary"
 # Bumped when the kept artefacts of a run change meaning.
-RUN_FORMAT = 3
+RUN_FORMAT = 4
 
 
 def training_rows(spark: SparkSession, tables_dir: str, include_current: bool = True):
@@ -101,9 +103,9 @@ def prepare_run(
     sales files and the settings.  A folder whose run finished (its summary
     row is written last) is reused by any later job, in this process or
     another, instead of training again.  A fit that was stopped continues after
-    its last finished segment.
+    its last finished tree.
     """
-    settings = (RUN_FORMAT, trees, learning_rate, include_current, leaves, SEGMENT_TREES, *MODEL_SETTINGS, *FEATURES)
+    settings = (RUN_FORMAT, trees, learning_rate, include_current, leaves, *MODEL_SETTINGS, *FEATURES)
     folder = f"{work_root(spark)}/shelfcast-run-{input_fingerprint(spark, tables_dir, *settings)}"
     finished = is_written(spark, f"{folder}/{RUN_SUMMARY}")
     key = (spark.sparkContext.applicationId, folder)
@@ -115,13 +117,13 @@ def prepare_run(
             folder,
             kept_features(spark, tables_dir, include_current),
             meta["cutoff"],
-            load_fit(spark, f"{folder}/model"),
+            load_model(spark, f"{folder}/model"),
             meta["train_rows"],
             meta["unused_rows"],
         )
     else:
         features, train, cutoff, n_train, n_unused = training_rows(spark, tables_dir, include_current)
-        model = fit_in_segments(train, f"{folder}/model", trees, learning_rate=learning_rate, leaves=leaves)
+        model = fit_model(train, f"{folder}/model", trees, learning_rate, leaves)
         spark.createDataFrame(
             [(cutoff, n_train, n_unused)], "cutoff bigint, train_rows bigint, unused_rows bigint"
         ).write.mode("overwrite").parquet(f"{folder}/{RUN_SUMMARY}")
@@ -132,7 +134,7 @@ def prepare_run(
 
 def _holdout(spark: SparkSession, tables_dir: str, run: Run) -> DataFrame:
     rows = run.features.where(F.col("month") == HOLDOUT_MONTH)
-    scored = predict_segments(run.model, rows.select("row_pos", *PAIR, "label", *FEATURES))
+    scored = predict(run.model, rows.select("row_pos", *PAIR, "label", *FEATURES))
     baselines = statistics(spark, tables_dir).where(F.col("baseline").isNotNull())
     return attach_baseline(
         scored.select("row_pos", *PAIR, F.col("label").alias("actual"), "model_forecast"), baselines
@@ -152,7 +154,7 @@ def holdout_past_only_wmape(spark: SparkSession, tables_dir: str, trees: int = T
     for include_current in (True, False):
         run = prepare_run(spark, tables_dir, trees, include_current=include_current)
         december = run.features.where(F.col("month") == HOLDOUT_MONTH)
-        scored = predict_segments(run.model, december.select("label", *FEATURES))
+        scored = predict(run.model, december.select("label", *FEATURES))
         scores.append(scored.agg(wmape("label", "model_forecast").alias("w")).first()["w"])
     current, past_only = scores
     gap = None if current is None or past_only is None else past_only - current
@@ -164,7 +166,7 @@ def holdout_past_only_wmape(spark: SparkSession, tables_dir: str, trees: int = T
 def _pair_forecasts(spark: SparkSession, tables_dir: str, run: Run) -> DataFrame:
     """Forecast pairs with baseline and the model's value of their stand-in row."""
     frame = future_frame(coded_forecast_pairs(spark, tables_dir))
-    return predict_segments(run.model, frame).select(*PAIR, "baseline", "model_forecast")
+    return predict(run.model, frame).select(*PAIR, "baseline", "model_forecast")
 
 
 def _searched_weights(spark: SparkSession, tables_dir: str, run: Run) -> DataFrame:
@@ -177,7 +179,7 @@ def train_demand_model(spark: SparkSession, tables_dir: str, trees: int = TREES)
     """Fit and save the model; one row describing the fit."""
     run = prepare_run(spark, tables_dir, trees)
     return spark.createDataFrame(
-        [(run.train_rows, run.unused_rows, len(FEATURES), run.model.trees)],
+        [(run.train_rows, run.unused_rows, len(FEATURES), len(run.model.trees))],
         "train_rows bigint, unused_rows bigint, feature_count int, trees int",
     )
 
@@ -264,30 +266,20 @@ def forecast_run_summary(spark: SparkSession, tables_dir: str, trees: int = TREE
     )
 
 
-def resume_model_training(
-    spark: SparkSession,
-    tables_dir: str,
-    trees: int = TREES,
-    segment_trees: int = SEGMENT_TREES,
-    stop_after: int = 2,
-) -> DataFrame:
-    """Fit the model in saved segments, stop after ``stop_after`` of them, then resume.
+def resume_model_training(spark: SparkSession, tables_dir: str, trees: int = TREES, stop_after: int | None = None) -> DataFrame:
+    """Fit the model, stop after ``stop_after`` trees (half of them by default), then go on.
 
-    One row: segments and trees of the finished fit, how many segments the
-    resumed call reloaded instead of refitting, and the December WMAPE of the
-    segmented model.
+    One row: trees of the finished fit, how many of them the second call read back
+    instead of fitting them again, and the December WMAPE of the model.
     """
     folder = new_work_dir(spark, "resumable-fit")
     features, train, _, _, _ = training_rows(spark, tables_dir)
-    fit_in_segments(train, f"{folder}/fit", trees, segment_trees, stop_after=stop_after)
-    fit = fit_in_segments(train, f"{folder}/fit", trees, segment_trees)
+    fit_model(train, folder, trees, stop_after=trees // 2 if stop_after is None else stop_after)
+    model = fit_model(train, folder, trees)
     december = features.where(F.col("month") == HOLDOUT_MONTH)
-    score = predict_segments(fit, december.select("label", *FEATURES)).agg(
-        wmape("label", "model_forecast")
-    ).first()[0]
+    score = predict(model, december.select("label", *FEATURES)).agg(wmape("label", "model_forecast")).first()[0]
     return spark.createDataFrame(
-        [(len(fit.segments), fit.trees, fit.resumed_segments, score)],
-        "segments int, trees int, resumed_segments int, model_wmape double",
+        [(len(model.trees), model.resumed_trees, score)], "trees int, resumed_trees int, model_wmape double"
     )
 
 
@@ -346,7 +338,7 @@ def tune_demand_model(
         december = F.col("month") == HOLDOUT_MONTH
         unused = F.col("month").between(*TRAIN_MONTHS) & (F.col("row_pos") > F.lit(-1 if run.cutoff is None else run.cutoff))
         rows = run.features.where(december | unused).select(december.alias("_december"), "label", *FEATURES)
-        scores = predict_segments(run.model, rows).groupBy("_december").agg(
+        scores = predict(run.model, rows).groupBy("_december").agg(
             F.count(F.lit(1)).alias("n"), wmape("label", "model_forecast").alias("wmape")
         )
         found = {r["_december"]: (r["n"], r["wmape"]) for r in scores.collect()}  # two rows

@@ -72,6 +72,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(x.getPath().toString() for x in found or [])
 
 
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a text of bounded size to a new file, which appears only when it is complete."""
+    whole, part = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path}.part"))
+    store = whole.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = store.create(part, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    store.rename(part, whole)
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to ``path`` completely; a stopped write doesn't count."""
     return bool(matching_paths(spark, f"{path}/_SUCCESS"))

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import random
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.features import FEATURES
-from shelfcast.operators.model import fit_model, load_model, predict, save_model
+from shelfcast.operators import boosting
+from shelfcast.operators.boosting import fit_model, load_model, predict
 from shelfcast.plans import baseline, features, forecast
 from tests.conftest import rows_of, tables_dir
 
@@ -29,7 +29,7 @@ def _planted(spark, n=600, seed=7):
 
 def test_model_beats_a_constant_and_survives_save_and_load(spark, work_dir):
     data = _planted(spark)
-    model = fit_model(data, trees=20)
+    model = fit_model(data, f"{work_dir}/model", trees=40)
     scored = predict(model, data)
     mean = data.agg(F.avg("label")).first()[0]
     err = scored.agg(
@@ -37,15 +37,14 @@ def test_model_beats_a_constant_and_survives_save_and_load(spark, work_dir):
         F.avg(F.abs(F.col("label") - F.lit(mean))).alias("c"),
     ).first()
     assert err.m < 0.5 * err.c
-    save_model(model, f"{work_dir}/model")
-    again = predict(load_model(f"{work_dir}/model"), data)
+    again = predict(load_model(spark, f"{work_dir}/model"), data)
     assert rows_of(again.select("model_forecast").collect()) == rows_of(scored.select("model_forecast").collect())
 
 
-def test_many_distinct_codes_train(spark):
+def test_many_distinct_codes_train(spark, work_dir):
     rows = [(float(i % 7), *[float(i) if j == 0 else 1.0 for j in range(len(FEATURES))]) for i in range(400)]
     schema = "label double, " + ", ".join(f"{c} double" for c in FEATURES)
-    fit_model(spark.createDataFrame(rows, schema), trees=2)
+    assert len(fit_model(spark.createDataFrame(rows, schema), work_dir, trees=2).trees) == 2
 
 
 @pytest.fixture(scope="module")
@@ -103,43 +102,65 @@ def test_holdout_scores_every_december_row(spark, small):
     assert scored.count() == scored.select("row_pos").distinct().count()
 
 
-def test_segmented_fit_resumes_without_refitting(spark, small, work_dir):
-    from shelfcast.operators.resumable import fit_in_segments, predict_segments
-
-    _, train, _, _, _ = forecast.training_rows(spark, small)
-    folder = f"{work_dir}/fit"
-    first = fit_in_segments(train, folder, trees=6, segment_trees=2, stop_after=1)
-    assert len(first.segments) == 1
-    resumed = fit_in_segments(train, folder, trees=6, segment_trees=2)
-    assert resumed.resumed_segments == 1 and len(resumed.segments) == 3 and resumed.trees == 6
-    again = fit_in_segments(train, folder, trees=6, segment_trees=2)
-    assert again.resumed_segments == 3
-    a = predict_segments(resumed, train.select("label", *FEATURES)).select("model_forecast")
-    b = predict_segments(again, train.select("label", *FEATURES)).select("model_forecast")
-    assert rows_of(a.collect()) == rows_of(b.collect())
-
-
-def test_a_stopped_run_continues_and_predicts_the_same(spark, small, work_dir, monkeypatch):
-    # A feed of its own: runs of the same feed are kept, also those of earlier test sessions.
-    feed = shutil.copytree(small, f"{work_dir}/feed")
-    monkeypatch.setattr(forecast, "SEGMENT_TREES", -1)
-    whole = forecast.fit_in_segments
-
-    def segmented(stop_after=None):
-        return lambda train, folder, trees, **kw: whole(train, folder, trees, 2, stop_after=stop_after, **kw)
-
-    def stopped(*args, **kw):
-        segmented(stop_after=1)(*args, **kw)
-        raise KeyboardInterrupt
-
-    monkeypatch.setattr(forecast, "fit_in_segments", stopped)
-    with pytest.raises(KeyboardInterrupt):
-        forecast.prepare_run(spark, feed, 4)
-    monkeypatch.setattr(forecast, "fit_in_segments", segmented())
-    run = forecast.prepare_run(spark, feed, 4)
-    assert (run.model.resumed_segments, run.model.trees) == (1, 4)
-    monkeypatch.setattr(forecast, "SEGMENT_TREES", -2)
-    again = forecast.prepare_run(spark, feed, 4)
-    assert again.model.resumed_segments == 0
-    one, other = (forecast.predict_segments(r.model, r.features).select("row_pos", "model_forecast") for r in (run, again))
-    assert rows_of(one.collect()) == rows_of(other.collect())
+def _grown(rows, leaves, least):
+    """Leaf means of a tree grown one best split at a time, by trying all splits of all leaves."""
+
+    def best(part):
+        found = (0.0, None)
+        total = sum(r[0] for r in part) ** 2 / len(part)
+        for c in range(1, len(part[0])):
+            for limit in sorted({r[c] for r in part}):
+                sides = [r for r in part if r[c] <= limit], [r for r in part if r[c] > limit]
+                if min(map(len, sides)) >= least:
+                    gain = sum(sum(r[0] for r in s) ** 2 / len(s) for s in sides) - total
+                    if gain > found[0] + 1e-6:
+                        found = gain, sides
+        return found
+
+    parts = [(*best(rows), rows)]
+    while len(parts) < leaves and max(p[0] for p in parts) > 0:
+        split = max(parts, key=lambda p: p[0])
+        parts.remove(split)
+        parts += [(*best(side), side) for side in split[1]]
+    return {r[1:]: sum(r[0] for r in part) / len(part) for _, _, part in parts for r in part}
+
+
+@pytest.fixture()
+def uneven(spark):
+    rnd = random.Random(3)
+    xs = [(float(rnd.randint(0, 9)), float(rnd.randint(0, 40)), float(rnd.choice([0, 0, 0, 5]))) for _ in range(500)]
+    rows = [(a * b + (c > 0) * 90.0 + rnd.random(), a, b, c) for a, b, c in xs]
+    return rows, spark.createDataFrame(rows, "label double, a double, b double, c double").repartition(3)
+
+
+@pytest.mark.parametrize("sample_rows", [1 << 18, 60, 1])
+def test_trees_split_the_best_leaf_first_whatever_the_sample(uneven, work_dir, monkeypatch, sample_rows):
+    rows, data = uneven
+    monkeypatch.setattr(boosting, "FEATURE_FRACTION", 1.0)
+    monkeypatch.setattr(boosting, "SAMPLE_ROWS", sample_rows)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(boosting, "MOST_PARTIALS", 2)  # so that histograms are added up on the executors
+    model = fit_model(data, work_dir, 1, learning_rate=0.1, leaves=12, features=["a", "b", "c"])
+    means = _grown(rows, 12, boosting.LEAST_ROWS)
+    start = sum(r[0] for r in rows) / len(rows)
+    got = {(r.a, r.b, r.c): r.model_forecast for r in predict(model, data).collect()}
+    assert model.trees[0].leaves == len(set(means.values())) == 12
+    assert all(got[x] == pytest.approx(start + 0.1 * (mean - start)) for x, mean in means.items())
+
+
+def test_a_fit_goes_on_after_any_tree(uneven, work_dir):
+    _, data = uneven
+    settings = dict(trees=13, features=["a", "b", "c"], leaves=5)
+    whole = fit_model(data, f"{work_dir}/whole", **settings)
+    for stop in (1, 10):
+        fit_model(data, f"{work_dir}/stopped", stop_after=stop, **settings)
+    resumed = fit_model(data, f"{work_dir}/stopped", **settings)
+    assert (len(resumed.trees), resumed.resumed_trees) == (13, 11)
+    one, other = (predict(m, data).select("a", "b", "c", "model_forecast").collect() for m in (whole, resumed))
+    assert [r.model_forecast for r in one] == pytest.approx([r.model_forecast for r in other])
+
+
+def test_no_rows_forecast_nothing(uneven, work_dir):
+    _, data = uneven
+    model = fit_model(data.limit(0), work_dir, 2, features=["a", "b", "c"])
+    assert {r.model_forecast for r in predict(model, data).collect()} == {0.0}

@@ -21,7 +21,7 @@ def test_fixed_weight_lies_between_model_and_baseline(spark):
     assert all(abs(blend[k] - 0.7 * model[k] - 0.3 * recent[k]) <= 1 for k in model if model[k] > 0 and recent[k] > 0)
 
 
-def test_a_stopped_fit_reloads_its_segments(spark):
-    row = forecast.resume_model_training(spark, tables_dir(FOLDER), trees=4, segment_trees=2, stop_after=1).first()
-    assert (row.segments, row.trees, row.resumed_segments) == (2, 4, 1)
+def test_a_stopped_fit_reads_its_trees_back(spark):
+    row = forecast.resume_model_training(spark, tables_dir(FOLDER), trees=4, stop_after=3).first()
+    assert (row.trees, row.resumed_trees) == (4, 3)
     assert row.model_wmape > 0

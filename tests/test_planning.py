@@ -75,6 +75,5 @@ def test_the_chosen_settings_are_kept_and_trees_stay_within_their_leaves(spark):
     split = duck(tables_dir(FOLDER)).sql(reference_sql("ordered_split")).aggregate("count(*) FILTER (split = 'unused')")
     assert {r.validation_rows for r in rows} == {split.fetchall()[0][0]}
     run = forecast.chosen_run(spark, tables_dir(FOLDER))
-    assert run.model.trees == best.trees
-    for segment in run.model.segments:
-        assert all((t.numNodes + 1) // 2 <= best.leaves for t in segment.stages[-1].trees)
+    assert len(run.model.trees) == best.trees
+    assert all(tree.leaves <= best.leaves for tree in run.model.trees)

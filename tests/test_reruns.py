@@ -19,7 +19,7 @@ from tests.conftest import tables_dir
 
 def _feed(folder: str, sf: str) -> None:
     for name in ("transactions", "test_transactions"):
-        shutil.copy(f"{tables_dir(sf)}/{name}.parquet", f"{folder}/{name}.parquet")
+        shutil.copyfile(f"{tables_dir(sf)}/{name}.parquet", f"{folder}/{name}.parquet")
 
 
 def test_a_changed_feed_is_read_afresh(spark, work_dir):
@@ -75,7 +75,7 @@ def test_a_run_restarts_after_a_stop(spark, work_dir):
     _feed(work_dir, "sf0.001")
     folder = forecast.prepare_run(spark, work_dir, trees=1).folder.removeprefix("file:")
     os.utime(f"{work_dir}/transactions.parquet", (1, 1))  # the same rows as a new file
-    settings = (forecast.RUN_FORMAT, 1, forecast.LEARNING_RATE, True, forecast.MAX_LEAVES, forecast.SEGMENT_TREES, *forecast.MODEL_SETTINGS, *forecast.FEATURES)
+    settings = (forecast.RUN_FORMAT, 1, forecast.LEARNING_RATE, True, forecast.MAX_LEAVES, *forecast.MODEL_SETTINGS, *forecast.FEATURES)
     stopped = f"{os.path.dirname(folder)}/shelfcast-run-{forecast.input_fingerprint(spark, work_dir, *settings)}"
     _stopped(f"{stopped}/{forecast.RUN_SUMMARY}")
     assert forecast.prepare_run(spark, work_dir, trees=1).folder.removeprefix("file:") == stopped != folder
