@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.decontaminate import find_passages
+from shelfcast.llm.fertility import fails_base_rules, judge_texts, learn_bands, measure_texts
 from shelfcast.llm.jaccard import near_duplicate_groups
 from shelfcast.llm.language import identify_language, learn_languages
 from shelfcast.llm.packing import pack_documents
+from shelfcast.llm.phrases import mine_phrases
 from shelfcast.llm.scoring import score_texts
 from shelfcast.llm.sharding import assign_shards, text_size
+from shelfcast.llm.stored import stored
 from shelfcast.llm.toxicity import labelled_documents, learn_chain, score_toxicity
 from shelfcast.llm.vectors import near_duplicate_vectors
 from shelfcast.llm.warc import read_archives, write_archives
+from shelfcast.llm.whitening import fit_whitening, identity_error, whiten
 from shelfcast.session import new_work_dir
 
 #: Label columns that the toxicity chain predicts, in this order.
 TOXICITY_CHAIN = ["quality", "toxic"]
 
+#: Tokenizer files that judge texts: one that writes characters it lacks as bytes, and one for many languages.
+QUALITY_VOCABULARIES = ["piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"]
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -108,3 +117,49 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of equally labelled embeddings with a cosine of 0.93 or more."""
     return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), limit=0.93)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight widest whitened components of each embedding, one row for each.
+
+    Entries are first made integers, in steps of 1/1024, so that sums over all rows are exact.
+    """
+    steps = F.transform("embedding", lambda c: F.when(F.abs(c) < float("inf"), F.floor(c.cast("double") * 1024) + 100_000))
+    rows = _table(spark, tables_dir, "embeddings").select("vec_id", steps.alias("embedding"))
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    fitted = fit_whitening(rows, most=8)
+    if fitted is None:
+        return spark.createDataFrame([], schema)
+    whitened = whiten(rows, fitted).where(F.col("whitened").isNotNull())
+    n, sums = F.lit(fitted.count).cast("long"), F.lit([int(total) for total in fitted.sums]).cast("array<long>")
+    apart = F.zip_with("embedding", sums, lambda x, total: n * x - total)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: total + x * x)
+    explained = F.lit([float(value / fitted.trace) for value in fitted.eigenvalues]).cast("array<double>")
+    error = identity_error(whitened)
+    return whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "at").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def corpus_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return mine_phrases(_table(spark, tables_dir, "documents"), least=30, best=2000)
+
+
+def document_quality(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Counts of each document and whether to keep it, by length, repetition and tokenizer measures."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    measured = measure_texts(docs, [os.path.join(folder, name) for name in QUALITY_VOCABULARIES]).drop("text")
+    measured = stored(measured, "measured-texts")
+    counts = [F.col("fertility")[n].alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    fails = fails_base_rules()
+    return judge_texts(measured, learn_bands(measured)).select(
+        "doc_id", *counts, fails.alias("base_failed"), (~fails & (F.size("outside") == 0)).alias("kept"), "outside"
+    )
