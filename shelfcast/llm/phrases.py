@@ -31,8 +31,9 @@ NUMBERED = 1 << 16
 TILE = 1 << 10
 #: A tile with at least one pair for this many cells is counted by direct addressing.
 CELLS_A_PAIR = 8
-#: Pairs, or different words, that a task gathers before it hands their counts on.
-GATHERED = 1 << 22
+#: Pairs, and different words, that a task gathers before it hands their counts on.
+GATHERED = 1 << 20
+GATHERED_WORDS = 1 << 19
 #: Bits of the filter: 16 MB.
 FILTER_BITS = 27
 
@@ -122,7 +123,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             else:
                 counts[key] = k
                 words[key] = run.langs[run.rows[at]], run.text[run.starts[at] : run.ends[at]].decode()
-        if len(counts) * 4 > GATHERED:
+        if len(counts) > GATHERED_WORDS:
             yield out()
             counts.clear()
             words.clear()
