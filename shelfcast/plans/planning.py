@@ -39,15 +39,12 @@ def first_mondays(year: int, months: Sequence[int]) -> list[date]:
     return [d + timedelta(days=-d.weekday() % 7) for d in firsts]
 
 
-def backtest_baseline(
-    spark: SparkSession, tables_dir: str, origins: Sequence[date] | None = None
-) -> DataFrame:
-    """The recent-average forecast from past Mondays, scored on the five weeks after each.
+def backtest_pairs(spark: SparkSession, tables_dir: str, origins: Sequence[date]) -> DataFrame:
+    """(origin, week_ahead, forecast, actual) of each pair with history or outcome; null without a forecast.
 
     A pair-week is copied only to the origins that it is history or outcome of.
     One aggregation then holds a pair's forecast and its outcomes side by side.
     """
-    origins = origins or first_mondays(2022, range(3, 12))
     week, origin, units = F.col("week"), F.col("origin"), F.col("quantity")
     ahead = range(1, HORIZON_WEEKS + 1)
     copies = weekly(spark, tables_dir, WEEK_START).select(
@@ -63,10 +60,18 @@ def backtest_baseline(
     outcomes = F.array(
         *[F.struct(F.lit(k).alias("week_ahead"), F.coalesce(f"_w{k}", F.lit(0.0)).alias("actual")) for k in ahead]
     )
-    scored = pairs.select("origin", F.coalesce(forecast, F.lit(0.0)).alias("forecast"), F.inline(outcomes))
+    return pairs.select("origin", forecast.alias("forecast"), F.inline(outcomes))
+
+
+def backtest_baseline(
+    spark: SparkSession, tables_dir: str, origins: Sequence[date] | None = None
+) -> DataFrame:
+    """The recent-average forecast from past Mondays, scored on the five weeks after each."""
+    origins = origins or first_mondays(2022, range(3, 12))
+    scored = backtest_pairs(spark, tables_dir, origins).fillna(0.0, ["forecast"])
     # A row of zeros for each origin and week, so that those without sales are reported too.
     zeros = spark.createDataFrame(
-        [(o, 0.0, k, 0.0) for o in origins for k in ahead],
+        [(o, 0.0, k, 0.0) for o in origins for k in range(1, HORIZON_WEEKS + 1)],
         "origin date, forecast double, week_ahead int, actual double",
     )
     return (
@@ -119,15 +124,17 @@ def roll_forward_forecast(
 ) -> DataFrame:
     """Add the new month's sales to the stored history and forecast the five weeks after it.
 
-    The history is kept as daily sums by month.  A rerun finds both feeds in its
-    ledger and adds nothing; changed files start a new history.  Weeks are counted
-    back from the latest day, so each has seven days.
+    The history is kept as daily sums by month and belongs to the ``transactions`` it
+    began with; when those files change, a new one starts.  Each state of the new
+    month's files is added once, so a rerun adds nothing and the month after is added
+    to all months before it.  Weeks are counted back from the latest day, so each has
+    seven days.
     """
-    feeds = ["transactions", "test_transactions"]
-    history = f"{work_root(spark)}/shelfcast-history-{input_fingerprint(spark, tables_dir, feeds=feeds)}"
-    for feed in feeds:
+    history = f"{work_root(spark)}/shelfcast-history-{input_fingerprint(spark, tables_dir)}"
+    month = input_fingerprint(spark, tables_dir, feeds=["test_transactions"])
+    for feed, entry in (("transactions", "transactions"), ("test_transactions", month)):
         batch = _daily(sales(spark, tables_dir, feed))
-        merge_batch(spark, history, feed, batch, [*PAIR, "day", "month"], ["quantity", "lines"], "month")
+        merge_batch(spark, history, entry, batch, [*PAIR, "day", "month"], ["quantity", "lines"], "month")
     days = read_current(spark, history, "month")
     last = days.agg(F.max("day")).scalar()
     back = F.floor(F.datediff(last, F.col("day")) / 7)
