@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import week_start
 from shelfcast.functions.measures import clean_quantity, quantity_or_zero
+from shelfcast.operators.affinity import best_unlisted, fit_affinity
+from shelfcast.operators.breaks import level_breaks
+from shelfcast.operators.encoding import codes_of, id_codes
 from shelfcast.operators.weekly import WEEK_START
-from shelfcast.plans.common import sales, weekly
+from shelfcast.plans.common import sales, statistics, weekly
 from shelfcast.plans.planning import LEAST_UNITS, STEADY_WEEKS, suspected_stockouts
-from shelfcast.plans.scoring import FIRST_DAY, LAST_DAY
-from shelfcast.session import broadcast_if_small
+from shelfcast.plans.scoring import FIRST_DAY, LAST_DAY, new_pairs_in_january
+from shelfcast.session import broadcast_if_small, job_folder, reliable_checkpoint
 from shelfcast.sources.feeds import PAIR, PRODUCT, STORE
 from shelfcast.sources.masters import product_categories
 
@@ -103,3 +106,50 @@ def stockout_substitutes(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("extra_units") > LEAST_UNITS)
         .select(*PAIR, "gap_start", "gap_end", "substitute_id", "usual_units", "gap_units", "extra_units")
     )
+
+
+def demand_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks in which a product's level in a store changed lastingly, with the levels around them."""
+    return level_breaks(weekly(spark, tables_dir, WEEK_START))
+
+
+def store_product_affinity(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Ten products each store should list next, by a factor model of what all stores sell.
+
+    The model is saved, and beside it, in a folder ending in ``-report``, how many of January's
+    new listings it names, next to recommending what most stores sell.
+    """
+    out = (output_path or job_folder(spark, "affinity", tables_dir)).rstrip("/")
+    codes = reliable_checkpoint(id_codes(sales(spark, tables_dir)))
+    stores, products = (
+        broadcast_if_small(codes_of(codes, kind).select(F.col("id").alias(column), F.col("code").cast("int").alias(kind)))
+        for kind, column in (("store", STORE), ("product", PRODUCT))
+    )
+    pairs = statistics(spark, tables_dir).select(*PAIR, (F.col("total") > 0).alias("sells"))
+    pairs = reliable_checkpoint(pairs.join(stores, [STORE]).join(products, [PRODUCT]).select("store", "product", "sells"))
+    sold = pairs.where("sells")
+    # One row for each store, holding at most every product.
+    listed = pairs.groupBy("store").agg(F.collect_list("product").alias("products"))
+    if sold.isEmpty():
+        return spark.createDataFrame([], "pdv string, rank int, produto string, score double")
+    model = fit_affinity(sold)
+    model.write().overwrite().save(out)
+
+    popular = sold.groupBy(F.col("product").alias("id")).agg(F.array(F.count(F.lit(1)).cast("float")).alias("features"))
+    anyone = sold.select(F.col("store").alias("id")).distinct().withColumn("features", F.array(F.lit(1.0).cast("float")))
+    found = {
+        "model": reliable_checkpoint(best_unlisted(model.userFactors, model.itemFactors, listed)),
+        "popularity": best_unlisted(anyone, popular, listed),
+    }
+    named = {
+        how: rows.join(stores, ["store"]).join(products, ["product"]).select(
+            F.col(STORE).alias("pdv"), F.col("rank").cast("int").alias("rank"), F.col(PRODUCT).alias("produto"), "score"
+        )
+        for how, rows in found.items()
+    }
+    new = new_pairs_in_january(spark, tables_dir).select("pdv", "produto")
+    hits = [rows.join(new, ["pdv", "produto"], "left_semi").count() for rows in named.values()]
+    spark.createDataFrame([(new.count(), *hits)], "new_pairs long, named_by_model long, named_by_popularity long").write.mode(
+        "overwrite"
+    ).parquet(f"{out}-report")
+    return named["model"]

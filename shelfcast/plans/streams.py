@@ -21,13 +21,14 @@ from shelfcast.plans.baseline import uncapped_forecast, write_forecast
 from shelfcast.plans.common import input_fingerprint, sales
 from shelfcast.plans.scoring import FIRST_DAY, LAST_DAY
 from shelfcast.session import is_written, job_folder, new_work_dir
-from shelfcast.sources.feeds import PAIR, TRANSACTION_COLUMNS, table_path
+from shelfcast.sources.feeds import PAIR, STORE, TRANSACTION_COLUMNS, table_path
 from shelfcast.streaming.aggregates import (
     late_lines,
     pair_units,
     publish,
     recent_baseline_of,
     sales_stream,
+    silences,
     weekly_number_units,
     weekly_units,
     with_eligibility,
@@ -124,6 +125,18 @@ def streaming_stock_alerts(
     return read_versioned(spark, f"{base}/table")
 
 
+def silent_stores(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Runs of 14 days or more without a line of a store, kept current as lines arrive.
+
+    The stream keeps the days on which each store has a line, by month; a batch rewrites
+    only the months it touches, however late its lines are.
+    """
+    lines = sales_stream(spark, table_path(tables_dir, "transactions"), max_files_per_trigger=max_files_per_trigger)
+    days = lines.select(STORE, F.col("transaction_date").alias("day"), F.trunc("transaction_date", "month").alias("month"))
+    kept = _run(spark, "stream-store-days", tables_dir, days, DataFrame.distinct, keys=[STORE, "day"], partition="month")
+    return silences(kept)
+
+
 def _weekly_batch(df: DataFrame) -> DataFrame:
     return df.groupBy(*PAIR, week_start("date").alias("week_start")).agg(
         F.sum(quantity_or_zero("quantity")).alias("quantity"), F.count(F.lit(1)).alias("lines")

@@ -18,7 +18,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +26,7 @@ from shelfcast.functions.calendar import iso_week, week_start
 from shelfcast.functions.measures import quantity_or_zero
 from shelfcast.operators.versioned import write_version
 from shelfcast.operators.weekly import pair_statistics
-from shelfcast.sources.feeds import PAIR, TRANSACTIONS_SCHEMA
-
+from shelfcast.sources.feeds import PAIR, STORE, TRANSACTIONS_SCHEMA
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -97,6 +96,20 @@ def with_eligibility(totals: DataFrame) -> DataFrame:
     return totals.withColumn("eligible", F.col("total") > 0)
 
 
+def silences(days: DataFrame, least: int = 14) -> DataFrame:
+    """Runs of at least ``least`` days without a row between or after the days of a store.
+
+    ``days`` holds one row for each store and day; the last run ends with the latest day of all.
+    """
+    following = F.lead("day").over(Window.partitionBy(STORE).orderBy("day"))
+    until = F.coalesce(F.date_sub("next_sale", 1), days.agg(F.max("day")).scalar())
+    return (
+        days.select(STORE, F.col("day").alias("last_sale"), following.alias("next_sale"))
+        .withColumn("silent_days", F.datediff(until, "last_sale"))
+        .where(F.col("silent_days") >= least)
+    )
+
+
 def _replace(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """Merge that takes the new row of every key that has one."""
 
