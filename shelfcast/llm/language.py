@@ -108,6 +108,7 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", lang_column:
     """Fit centroids to labelled texts; rows without text or language are left out.
 
     ``SAMPLE_PER_LANGUAGE`` and ``SAMPLE`` bound the texts that centroids are fitted on.
+    Texts are drawn by their hash; a language of which none is drawn gives its next one.
     """
     rows = labelled.select(_padded(text_column).alias("text"), F.col(lang_column).alias("lang"))
     rows = rows.where("text IS NOT NULL AND lang IS NOT NULL")
@@ -115,15 +116,21 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", lang_column:
     for gram, n in rows.select("text").mapInArrow(_document_frequencies, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n")).collect():
         held[gram] = n
     weights = (np.log((1 + held[-1]) / (1 + held[:-1])) + 0.1).astype(np.float32)
-    counts = {x["lang"]: x["count"] for x in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(SAMPLE // 8).collect()}
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
+    held_languages = sizes.orderBy(F.desc("n"), "lang").limit(SAMPLE // 8).collect()
+    counts = {x["lang"]: x["n"] for x in held_languages}
     languages = sorted(counts)
     each = min(SAMPLE_PER_LANGUAGE, SAMPLE // max(1, len(languages)))
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, each / counts[lang])))) if languages else None
     model = Model(languages, weights, np.zeros((0, GRAMS), np.float32), np.zeros(0, np.int64), np.zeros(0))
     if not languages:
         return model
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-    sample = drawn.limit(2 * SAMPLE).mapInArrow(_sample_vectors(weights), "vector binary, lang string").toPandas()
+    drawn = rows.where(place < share[F.col("lang")] * 1_000_000).limit(2 * SAMPLE)
+    for x in held_languages:
+        if x["first"] >= min(1.0, each / x["n"]) * 1_000_000:
+            drawn = drawn.unionByName(rows.where((F.col("lang") == x["lang"]) & (place == x["first"])).limit(1))
+    sample = drawn.mapInArrow(_sample_vectors(weights), "vector binary, lang string").toPandas()
     centroids, owners, usual = [], [], []
     for k, lang in enumerate(languages):
         own = sample["vector"][sample["lang"] == lang]

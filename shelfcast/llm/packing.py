@@ -20,6 +20,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shelfcast.llm.stored import stored
 from shelfcast.session import broadcast_if_small
@@ -46,14 +47,26 @@ def byte_encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(vocabulary: str) -> Tokenizer:
+    return Tokenizer.from_str(vocabulary)
+
+
+def token_ids(vocabulary: str, text: str) -> list[int]:
+    """Ids of a text; special tokens in it count as such."""
+    try:
+        return byte_encoding(vocabulary).encode(text, allowed_special="all")
+    except ValueError:  # its patterns can't take runs of about a million spaces; the slower library can
+        return _tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def _cut(vocabulary, length: int, with_ids: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_encoding(vocabulary.value)
         names = ["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
         for batch in batches:
             rows: list[tuple] = []
             for id_, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), END_ID], "<u4")
+                ids = np.array([*token_ids(vocabulary.value, text.as_py() or ""), END_ID], "<u4")
                 first = len(ids) % length or length
                 for piece, end in enumerate(range(first, len(ids) + 1, length)):
                     start = max(0, end - length)

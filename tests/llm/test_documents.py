@@ -225,3 +225,23 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted((r.text, r.doc_id) for r in kept) == [(a, 1), (b, 3), (c, None)]
+
+
+def test_a_million_spaces_are_packed(spark):
+    """A made-up text that the faster tokenizer can't read."""
+    text = "a" + " " * 1_000_000 + "b\n" * 3
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = pack_documents(spark.createDataFrame([(1, text), (2, "a b")], "doc_id long, text string")).collect()
+    expected = len(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids) + 1
+    assert sum(r.length for r in rows if r.doc_id == 1) == expected
+
+
+def test_a_language_of_one_repeated_text_is_learned(spark):
+    """Two made-up languages; the rarer text's hash alone would leave it out."""
+    rng = random.Random(2)
+    texts = [(" ".join("".join(rng.choices("abcde", k=5)) for _ in range(30)), "one") for _ in range(50)]
+    for k in range(3):
+        texts += [(" ".join(["vwxyz zyxwv" + "vwxyz"[k]] * 20), f"two {k}")] * 5000
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    found = identify_language(docs.distinct(), learn_languages(docs)).collect()
+    assert {r.lang for r in found if r.language.lang == r.lang} == {"one", "two 0", "two 1", "two 2"}
