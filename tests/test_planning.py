@@ -56,6 +56,23 @@ def test_a_rerun_adds_the_new_month_once(spark):
     assert sorted(planning.roll_forward_forecast(spark, tables_dir(FOLDER)).collect()) == sorted(first)
 
 
+def test_each_new_month_is_added_to_those_before(spark, work_dir):
+    """Made-up lines of a history and of two months, which arrive one after the other in the same place."""
+    def lines(name, day, units):
+        rows = [("a", "x", day, units)]
+        schema = "internal_store_id string, internal_product_id string, transaction_date date, quantity double"
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{work_dir}/{name}.parquet")
+
+    lines("transactions", date(2022, 12, 31), 9.0)
+    lines("test_transactions", date(2023, 1, 25), 5.0)
+    assert {r.quantidade for r in planning.roll_forward_forecast(spark, work_dir).collect()} == {7}
+    lines("test_transactions", date(2023, 2, 10), 1.0)
+    spark.catalog.refreshByPath(work_dir)
+    for _ in range(2):
+        rows = planning.roll_forward_forecast(spark, work_dir).collect()
+        assert {r.quantidade for r in rows} == {5} and min(r.week_start for r in rows) == date(2023, 2, 11)
+
+
 def test_methods_are_scored_against_the_same_january(spark):
     rows = {r.method: r for r in forecast.compare_methods_january(spark, tables_dir(FOLDER), trees=2).collect()}
     weeks = duck(tables_dir(FOLDER)).sql(reference_sql("forecast_vs_january"))
