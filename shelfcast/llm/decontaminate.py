@@ -2,17 +2,18 @@
 
 Every window of consecutive benchmark words is a pattern.  A shift table over
 pairs of adjacent words says how far the search may jump when no pattern can end
-nearby, so most words are never looked at.  Where the shift is zero, the patterns
-whose last pair is the one found are compared with the text word by word.  All
-documents of a slice are searched in step, as arrays.
+nearby, so most words are never looked at.  Where the shift is zero, a hash of the
+last words picks the bucket of patterns that may end there, and those are compared
+with the text word by word.  All documents of a slice are searched in step, as arrays.
 
-Patterns are broadcast in blocks of at most ``ITEM_BLOCK_BYTES`` of benchmark text;
-a larger benchmark takes one search over the documents for each block.
+Patterns are places in the benchmark's words, so they take about 50 bytes a word.
+They are broadcast in blocks of about ``ITEM_BLOCK_BYTES`` of benchmark text; a larger
+benchmark takes one pass over the documents for each block.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,23 +21,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.stored import stored
 from shelfcast.llm.words import ALPHANUMERIC, batch_words, mix
 
-ITEM_BLOCK_BYTES = 32_000_000
+ITEM_BLOCK_BYTES = 16_000_000
 #: A long text is searched in stretches of so many words at the same time.
 STRETCH = 256
 
 _FOUND = "struct<n_words: bigint, spans: array<struct<first: int, last: int>>, items: array<bigint>>"
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Patterns(NamedTuple):
-    """Patterns of one length, in the order of their last words' keys."""
+    """Patterns of one length, in the order of their buckets."""
 
     length: int
     shifts: np.ndarray
-    words: np.ndarray  # patterns x length word hashes
-    suffixes: np.ndarray  # sorted key of each pattern's last block
-    owners: list[tuple[int, ...]]  # the items that hold each pattern
+    words: np.ndarray  # word hashes of all items
+    starts: np.ndarray  # where each pattern starts in them
+    buckets: np.ndarray  # sorted hash of each pattern's words
+    owners: np.ndarray  # the items that hold each pattern: pattern k's from owner_at[k] to owner_at[k + 1]
+    owner_at: np.ndarray
 
 
 def _keys(words: np.ndarray, ends: np.ndarray, block: int) -> np.ndarray:
@@ -44,28 +49,47 @@ def _keys(words: np.ndarray, ends: np.ndarray, block: int) -> np.ndarray:
     return mix(words[ends] + mix(words[ends - 1])) if block == 2 else mix(words[ends])
 
 
-def build_patterns(items: list[tuple[int, str | None]], window: int) -> list[Patterns]:
+def _bucket(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each position on."""
+    value = np.zeros(len(starts), np.uint64)
+    for k in range(size):
+        value = value * _FACTOR + words[starts + k]
+    return mix(value)
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as counted, one after another."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def build_patterns(ids: np.ndarray, texts: pa.Array, window: int) -> list[Patterns]:
     """Patterns of all items, by length: shorter items are one shorter pattern."""
-    owners: dict[int, dict[tuple, set[int]]] = defaultdict(lambda: defaultdict(set))
-    for words in batch_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC):
-        for row in range(words.rows):
-            own = words.hashes[words.bounds[row] : words.bounds[row + 1]].tolist()
-            size = min(window, len(own))
-            for at in range(len(own) - size + 1 if own else 0):
-                owners[size][tuple(own[at : at + size])].add(items[words.first + row][0])
-    made = []
-    for size, found in sorted(owners.items()):
+    slices = [(x.hashes, np.diff(x.bounds)) for x in batch_words(texts, ALPHANUMERIC)]
+    if not slices:
+        return []
+    words, counts = (np.concatenate(x) for x in zip(*slices, strict=True))
+    first, made = np.cumsum(counts) - counts, []
+    for size in np.unique(np.minimum(counts, window)).tolist():
+        if not size:
+            continue
+        own = np.flatnonzero(np.minimum(counts, window) == size)
+        windows = counts[own] - size + 1
+        starts, owners = _ranges(first[own], windows), np.repeat(ids[own], windows)
+        buckets = _bucket(words, starts, size)
+        order = np.lexsort((owners, buckets))
+        starts, owners, buckets = starts[order], owners[order], buckets[order]
+        new = np.ones(len(starts), bool)  # equal patterns are one
+        new[1:] = buckets[1:] != buckets[:-1]
+        for k in range(size):
+            new[1:] |= words[starts[1:] + k] != words[starts[:-1] + k]
+        other = new.copy()
+        other[1:] |= owners[1:] != owners[:-1]
         block = min(2, size)
-        words = np.array(list(found), np.uint64).reshape(len(found), size)
-        bits = max(12, int(len(found) * size).bit_length() + 3)
-        shifts = np.full(1 << bits, size - block + 1, np.int64)
-        for end in range(block - 1, size):
-            keys = _keys(words.ravel(), np.arange(len(words)) * size + end, block)
-            np.minimum.at(shifts, keys & np.uint64(len(shifts) - 1), size - 1 - end)
-        suffixes = _keys(words.ravel(), np.arange(len(words)) * size + size - 1, block)
-        order = np.argsort(suffixes, kind="stable")
-        held = [tuple(sorted(x)) for x in found.values()]
-        made.append(Patterns(size, shifts, words[order], suffixes[order], [held[k] for k in order]))
+        shifts = np.full(1 << max(12, int(counts[own].sum()).bit_length() + 3), min(255, size - block + 1), np.uint8)
+        for end in range(block - 1, size):  # the last shift written to a place is the smallest
+            shifts[_keys(words, starts[new] + end, block) & np.uint64(len(shifts) - 1)] = min(255, size - 1 - end)
+        owner_at = np.append(np.flatnonzero(new[other]), other.sum())
+        made.append(Patterns(size, shifts, words, starts[new], buckets[new], owners[other], owner_at))
     return made
 
 
@@ -75,8 +99,7 @@ def search(patterns: Patterns, words: np.ndarray, bounds: np.ndarray) -> tuple[n
     first = bounds[:-1] + size - 1
     stretches = np.maximum(0, -(-(bounds[1:] - first) // STRETCH))
     row = np.repeat(np.arange(len(first)), stretches)
-    place = np.arange(len(row)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
-    at = first[row] + place * STRETCH
+    at = first[row] + _ranges(np.zeros(len(first), np.int64), stretches) * STRETCH
     stop = np.minimum(at + STRETCH, bounds[1:][row])
     ends, mask = [], np.uint64(len(patterns.shifts) - 1)
     while len(at):
@@ -86,39 +109,59 @@ def search(patterns: Patterns, words: np.ndarray, bounds: np.ndarray) -> tuple[n
         going = at < stop
         at, stop = at[going], stop[going]
     ends = np.concatenate(ends) if ends else np.zeros(0, np.int64)
-    keys = _keys(words, ends, block)
-    low = np.searchsorted(patterns.suffixes, keys, "left")
-    count = np.searchsorted(patterns.suffixes, keys, "right") - low
-    ends = np.repeat(ends, count)
-    chosen = np.arange(len(ends)) - np.repeat(np.cumsum(count) - count - low, count)
+    buckets = _bucket(words, ends - size + 1, size)
+    low = np.searchsorted(patterns.buckets, buckets, "left")
+    count = np.searchsorted(patterns.buckets, buckets, "right") - low
+    ends, chosen = np.repeat(ends, count), _ranges(low, count)
     for k in range(size):
-        same = words[ends - k] == patterns.words[chosen, size - 1 - k]
+        same = words[ends - k] == patterns.words[patterns.starts[chosen] + size - 1 - k]
         ends, chosen = ends[same], chosen[same]
     return ends, chosen
 
 
+def _lists(rows: np.ndarray, n: int, values: pa.Array) -> pa.Array:
+    """``values`` as one list for each of ``n`` rows; ``rows`` says whose each is, ascending."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(n + 1)).astype(np.int32)), values)
+
+
+def _passages(groups: list[Patterns], words: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """What is found in each row, as the struct of ``_FOUND``."""
+    none = np.zeros(0, np.int64)
+    firsts, lasts, holders, items = [none], [none], [none], [none]
+    for patterns in groups:
+        ends, chosen = search(patterns, words, bounds)
+        firsts.append(ends - patterns.length + 1)
+        lasts.append(ends)
+        row, chosen = np.unique(np.stack([np.searchsorted(bounds, ends, "right") - 1, chosen]), axis=1)
+        count = np.diff(patterns.owner_at)[chosen]
+        holders.append(np.repeat(row, count))
+        items.append(patterns.owners[_ranges(patterns.owner_at[chosen], count)])
+    first, last = np.concatenate(firsts), np.concatenate(lasts)
+    order = np.argsort(first, kind="stable")
+    first, last = first[order], np.maximum.accumulate(last[order])
+    row = np.searchsorted(bounds, first, "right") - 1
+    new = np.ones(len(first), bool)  # spans that touch are one
+    new[1:] = (first[1:] > last[:-1] + 1) | (row[1:] != row[:-1])
+    at, row = np.flatnonzero(new), row[new]
+    last = last[np.append(at[1:], len(last)) - 1] if len(at) else last
+    spans = [pa.array((x - bounds[row]).astype(np.int32)) for x in (first[at], last)]
+    holder, item = np.unique(np.stack([np.concatenate(holders), np.concatenate(items)]), axis=1)
+    n = len(bounds) - 1
+    return pa.StructArray.from_arrays(
+        [
+            pa.array(np.diff(bounds).astype(np.int64)),
+            _lists(row, n, pa.StructArray.from_arrays(spans, ["first", "last"])),
+            _lists(holder, n, pa.array(item)),
+        ],
+        ["n_words", "spans", "items"],
+    )
+
+
 def _scan(groups) -> Column:
     @F.arrow_udf(_FOUND)
     def scan(texts: pa.Array) -> pa.Array:
-        found = []
-        for words in batch_words(texts, ALPHANUMERIC):
-            rows = [{"n_words": int(n), "spans": [], "items": set()} for n in np.diff(words.bounds)]
-            for patterns in groups.value:
-                ends, chosen = search(patterns, words.hashes, words.bounds)
-                at = np.searchsorted(words.bounds, ends, "right") - 1
-                for row, last, k in zip(at.tolist(), (ends - words.bounds[at]).tolist(), chosen.tolist(), strict=True):
-                    rows[row]["spans"].append((last - patterns.length + 1, last))
-                    rows[row]["items"].update(patterns.owners[k])
-            for x in rows:
-                merged: list[dict] = []
-                for first, last in sorted(x["spans"]):
-                    if merged and first <= merged[-1]["last"] + 1:
-                        merged[-1]["last"] = max(merged[-1]["last"], last)
-                    else:
-                        merged.append({"first": first, "last": last})
-                x["spans"], x["items"] = merged, sorted(x["items"])
-            found += rows
-        return pa.array(found, pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))), ("items", pa.list_(pa.int64()))]))
+        found = [_passages(groups.value, x.hashes, x.bounds) for x in batch_words(texts, ALPHANUMERIC)]
+        return pa.concat_arrays(found or [_passages([], np.zeros(0, np.uint64), np.zeros(1, np.int64))])
 
     return scan
 
@@ -147,22 +190,32 @@ def find_passages(
     items = items.where("id IS NOT NULL AND text IS NOT NULL")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // ITEM_BLOCK_BYTES))
-    found = []
-    for k in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).toPandas()
-        patterns = build_patterns(list(zip(block["id"].tolist(), block["text"].tolist(), strict=True)), window)
-        found.append(_scan(spark.sparkContext.broadcast(patterns))(F.col(text_column)))
-    names = [f"_{result_column}_{k}" for k in range(blocks)]
-    docs = docs.withColumns(dict(zip(names, found, strict=True)))
-    spans = F.concat(*(F.col(n)["spans"] for n in names))
-    hit = F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["first"], s["last"]))))
-    one = F.col(names[0])
+
+    def scanned(k: int) -> Column:
+        block = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).toPandas()
+        patterns = build_patterns(block["id"].to_numpy(np.int64), pa.array(block["text"], pa.large_string()), window)
+        return _scan(spark.sparkContext.broadcast(patterns))(F.col(text_column))
+
+    if blocks == 1:
+        docs = docs.withColumn(result_column, scanned(0))
+    else:
+        row = f"_{result_column}_row"
+        docs = stored(docs.drop(result_column).withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+        passes = []
+        for k in range(blocks):  # each pass is a job of its own, so that no task holds two blocks
+            found = docs.select(row, scanned(k).alias("x"))
+            passes.append(stored(found if k == 0 else found.where("size(x.items) > 0"), "passages"))
+        united = reduce(DataFrame.union, passes).groupBy(row).agg(
+            F.struct(
+                F.max("x.n_words").alias("n_words"),
+                F.flatten(F.collect_list("x.spans")).alias("spans"),
+                F.array_sort(F.array_distinct(F.flatten(F.collect_list("x.items")))).alias("items"),
+            ).alias(result_column)
+        )
+        docs = docs.join(united, row).drop(row)
+    found = F.col(result_column)
+    hit = F.array_distinct(F.flatten(F.transform(found["spans"], lambda s: F.sequence(s["first"], s["last"]))))
     return docs.withColumn(
         result_column,
-        F.struct(
-            one["n_words"].alias("n_words"),
-            F.size(hit).cast("long").alias("n_hit"),
-            spans.alias("spans"),
-            F.array_sort(F.array_distinct(F.concat(*(F.col(n)["items"] for n in names)))).alias("items"),
-        ),
-    ).drop(*names)
+        F.struct(found["n_words"].alias("n_words"), F.size(hit).cast("long").alias("n_hit"), found["spans"].alias("spans"), found["items"].alias("items")),
+    )

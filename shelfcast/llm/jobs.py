@@ -15,7 +15,7 @@ from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.phrases import mine_phrases
 from shelfcast.llm.scoring import score_texts
 from shelfcast.llm.sharding import assign_shards, text_size
-from shelfcast.llm.stored import stored
+from shelfcast.llm.stored import delete_at_exit, stored
 from shelfcast.llm.toxicity import labelled_documents, learn_chain, score_toxicity
 from shelfcast.llm.vectors import near_duplicate_vectors
 from shelfcast.llm.warc import read_archives, write_archives
@@ -106,9 +106,13 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all pages to WARC archives in the shared work folder and read them back."""
+    """Write all pages to WARC archives in the shared work folder and read them back.
+
+    The archives are deleted when the application ends; to keep them, call ``write_archives``.
+    """
     folder = new_work_dir(spark, "archives")
     write_archives(_table(spark, tables_dir, "pages"), folder)
+    delete_at_exit(spark, folder)
     return read_archives(spark, folder).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
     )

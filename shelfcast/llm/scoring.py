@@ -36,8 +36,9 @@ ROUNDS = 8
 STRIP_TOKENS = 4096
 STRIPS_AT_ONCE = 64
 PARTITION_TOKENS = 4_000_000
-#: Rows of weights that are averaged together.
+#: Rows of weights that are averaged together, and partitions whose weights are.
 ROWS_AT_ONCE = 64
+AVERAGED_AT_ONCE = 64
 DIMENSIONS = 24
 NOISE = 64
 BATCH = 1024
@@ -208,39 +209,60 @@ def train(weights: np.ndarray, share: np.ndarray, strips: Iterator[np.ndarray],
     return np.hstack([target, near, far, bias, *squares]), tokens
 
 
+_WEIGHTS = "piece int, part int, tokens bigint, weights binary"
+
+
 def _train_partition(shared) -> Callable:
     """Train on a partition's strips; gives the weights in pieces of ``ROWS_AT_ONCE`` rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share, weights = shared.value
         strips = (np.frombuffer(x.as_buffer(), np.int16) for batch in batches for x in batch.column(0))
-        weights, tokens = train(weights, share, strips, TaskContext.get().partitionId())
+        part = TaskContext.get().partitionId()
+        weights, tokens = train(weights, share, strips, part)
         if tokens:
             pieces = [weights[k : k + ROWS_AT_ONCE].tobytes() for k in range(0, len(weights), ROWS_AT_ONCE)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(pieces)), pa.int32()), pa.array([tokens] * len(pieces)), pa.array(pieces, pa.binary())], ["piece", "tokens", "weights"]
+                [
+                    pa.array(range(len(pieces)), pa.int32()),
+                    pa.array([part] * len(pieces), pa.int32()),
+                    pa.array([tokens] * len(pieces)),
+                    pa.array(pieces, pa.binary()),
+                ],
+                ["piece", "part", "tokens", "weights"],
             )
 
     return run
 
 
 def _average(piece: pa.Table) -> pa.Table:
-    """Mean of the partitions' weights, each counted by its tokens."""
+    """Mean of several partitions' weights, each counted by its tokens."""
     tokens = piece["tokens"].to_numpy()
     total = sum(n * np.frombuffer(x.as_buffer()) for n, x in zip(tokens, piece["weights"], strict=True))
-    return pa.table({"piece": piece["piece"][:1], "weights": pa.array([(total / tokens.sum()).tobytes()], pa.binary())})
+    mean = pa.array([(total / tokens.sum()).tobytes()], pa.binary())
+    return pa.table({"piece": piece["piece"][:1], "part": piece["part"][:1], "tokens": [tokens.sum()], "weights": mean})
+
+
+def averaged(trained: DataFrame, partitions: int) -> DataFrame:
+    """One row for each piece: the mean over all partitions, in levels of ``AVERAGED_AT_ONCE``."""
+    while partitions > 1:
+        partitions = -(-partitions // AVERAGED_AT_ONCE)
+        group = F.floor(F.col("part") / AVERAGED_AT_ONCE) if partitions > 1 else F.lit(0)
+        trained = trained.withColumn("part", group.cast("int")).groupBy("piece", "part").applyInArrow(_average, _WEIGHTS)
+    return trained
 
 
 def learn_model(training: DataFrame, counts: Counts, text_column: str = "text") -> Model:
     """Train on all texts, each token once, and normalise every context."""
     context = training.sparkSession.sparkContext
     strips = training.select(text_column).mapInArrow(_strips(context.broadcast(counts)), "round int, classes binary")
-    strips = stored(strips.repartition(-(-counts.tokens // PARTITION_TOKENS) or 1), "class-strips")
+    partitions = -(-counts.tokens // PARTITION_TOKENS) or 1
+    strips = stored(strips.repartition(partitions), "class-strips")
     share, weights = _first_weights(counts)
     for number in range(ROUNDS):
         own = strips.where(F.col("round") == number).select("classes")
-        trained = own.mapInArrow(_train_partition(context.broadcast((share, weights))), "piece int, tokens bigint, weights binary")
-        pieces = trained.groupBy("piece").applyInArrow(_average, "piece int, weights binary").collect()
+        trained = own.mapInArrow(_train_partition(context.broadcast((share, weights))), _WEIGHTS)
+        pieces = averaged(trained, max(2, partitions)).collect()
         if pieces:
             weights = np.frombuffer(b"".join(x.weights for x in sorted(pieces, key=lambda x: x.piece))).reshape(weights.shape)
     target, near, far, bias = np.split(weights[:, : 3 * DIMENSIONS + 1], [DIMENSIONS, 2 * DIMENSIONS, 3 * DIMENSIONS], axis=1)

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.session import new_work_dir
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application made deleted when the application ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it from there.
 
     Later steps read only the columns they need, see identical rows each time,
-    and survive the loss of the executors that made them.
+    and survive the loss of the executors that made them.  The table is deleted
+    when the application ends.
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    delete_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

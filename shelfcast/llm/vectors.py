@@ -1,14 +1,18 @@
 """Near-duplicate vectors through a robust-pruned flat graph.
 
-Vectors of one label are dealt to shards, each to that of its nearest cluster centre.
-Each shard builds a graph in which a vector keeps its nearest neighbours that aren't
-better reached through one another.  Every vector is then searched for in all shards
-whose border is so near that partners may lie beyond it: greedily from the shard's
-medoids, then widening over all neighbours within the wanted range.  Since a vector
-lies in one shard, each pair is counted once.  Cosines are computed in double precision, so no link below the limit is reported.
-
-Equal vectors are one node with a count.  A shard that outgrows ``SHARD_ROWS`` is cut
-into pieces, and each piece is searched for all vectors that may have partners there.
+Vectors of one label are dealt to overlapping shards: a vector lies in the shard of its
+nearest cluster centre and in all others whose border is so near that partners may lie
+beyond it.  Each shard builds a graph in which a vector keeps its nearest neighbours that
+aren't better reached through one another, and a vector's lists from all shards are united.
+Every vector is then searched for in the shard of its nearest centre: greedily from the
+medoids, then widening over all neighbours within the wanted range.  Cosines are computed
+in double precision, so no link below the limit is reported.
+
+Each run is audited: for a sample of vectors the links are counted by brute force, and
+while too few of them were found, the search is repeated with a wider overlap.
+
+Equal vectors are one node with a count.  A shard that outgrows ``SHARD_ROWS`` is cut into
+pieces, and a vector is searched for in every piece of its shard.
 """
 
 from __future__ import annotations
@@ -23,14 +27,19 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, smallest_reachable
 from shelfcast.llm.stored import stored
+from shelfcast.session import broadcast_if_small
 
 SHARD_ROWS = 2000
 #: Vectors that cluster centres are fitted on at most, and centres in all.
 SAMPLE = 50_000
 CENTRES = 4096
-#: Standard deviations of a partner's place, across a border, that the search reaches.  With
+#: Standard deviations of a partner's place, across a border, that the overlap reaches.  With
 #: 480 centres a label, 2 reach 99 % of the partners at a cosine of 0.93, in 12 shards.
 SPREAD = 2.0
+#: Share of the links that must be found, vectors it is measured on, and tries to reach it.
+RECALL = 0.95
+AUDITED = 1000
+TRIES = 3
 #: Vectors searched for by one task, about.
 QUERY_ROWS = 8000
 #: Neighbours that a vector keeps in a shard, and candidates they are chosen from.
@@ -64,10 +73,12 @@ def unit_vectors(vectors: DataFrame, id_column: str, vector_column: str, label_c
 
 def _centres(nodes: DataFrame) -> dict[str, np.ndarray]:
     """Cluster centres of each label, fitted on a sample of bounded size."""
-    counts = {x["label"]: x["count"] for x in nodes.groupBy("label").count().collect()}
-    total = max(1, sum(counts.values()))
+    total = max(1, nodes.count())
     per_shard = max(SHARD_ROWS, total / CENTRES)
-    drawn = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < SAMPLE / total * 1_000_000).limit(2 * SAMPLE).toPandas()
+    # Smaller labels are one shard and need no centre, so at most CENTRES labels are left.
+    large = nodes.groupBy("label").count().where(F.col("count") > 1.5 * per_shard)
+    counts = {x["label"]: x["count"] for x in large.collect()}
+    drawn = nodes.where(F.col("label").isin(list(counts))).where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < SAMPLE / total * 1_000_000).limit(2 * SAMPLE).toPandas()
     centres = {}
     for label, rows in drawn.sort_values("node").groupby("label"):
         x = np.stack(rows["x"].to_numpy()).astype(float)
@@ -81,7 +92,7 @@ def _centres(nodes: DataFrame) -> dict[str, np.ndarray]:
     return centres
 
 
-def near_shards(x: np.ndarray, centres: np.ndarray, limit: float) -> list[np.ndarray]:
+def near_shards(x: np.ndarray, centres: np.ndarray, limit: float, spread: float = SPREAD) -> list[np.ndarray]:
     """For each vector the shards that may hold its partners, its own first.
 
     A partner at the ``limit`` lies off the vector by the tangent of their angle.  Of that,
@@ -94,13 +105,13 @@ def near_shards(x: np.ndarray, centres: np.ndarray, limit: float) -> list[np.nda
     reach = 2.0
     if limit > 0:
         sine = np.sqrt(max(0.0, 1 - limit * limit))
-        reach = min(sine, SPREAD * sine / limit / np.sqrt(max(1, x.shape[1] - 1))) + 1e-9
+        reach = min(sine, spread * sine / limit / np.sqrt(max(1, x.shape[1] - 1))) + 1e-9
     border[np.arange(len(x)), own] = -1
     return [np.concatenate([[k], np.flatnonzero((row >= 0) & (row <= reach))]) for k, row in zip(own, border, strict=True)]
 
 
-def _assign(centres, limit: float) -> Callable:
-    """The shards that each vector is searched for in, its own first."""
+def _assign(centres, limit: float, spread: float) -> Callable:
+    """The shards that each vector lies in, that of its nearest centre first."""
 
     def run(labels: pa.Array, vectors: pa.Array) -> pa.Array:
         out = [[0]] * len(labels)
@@ -110,7 +121,7 @@ def _assign(centres, limit: float) -> Callable:
             if label in centres.value:
                 for some in np.array_split(at, -(-len(at) // QUERIES_AT_ONCE)):
                     x = vectors.take(pa.array(some)).flatten().to_numpy().reshape(len(some), -1)
-                    for k, row in zip(some, near_shards(x, centres.value[label], limit), strict=True):
+                    for k, row in zip(some, near_shards(x, centres.value[label], limit, spread), strict=True):
                         out[k] = row.tolist()
         return pa.array(out, pa.list_(pa.int32()))
 
@@ -242,6 +253,34 @@ def _search(limit: float) -> Callable:
     return run
 
 
+def _find_links(nodes: DataFrame, centres, limit: float, spread: float) -> DataFrame:
+    """(a, b, n): rows with a = b count links of node a, the others say what hangs together."""
+    near = F.arrow_udf(_assign(centres, limit, spread), "array<int>")
+    placed = stored(nodes.select("label", "node", "copies", "x", near("label", "x").alias("shards")), "vector-shards")
+    members = placed.withColumn("centre", F.explode("shards"))
+    queries = placed.withColumn("centre", F.col("shards")[0])
+    sizes = (
+        placed.select("label", F.posexplode("shards").alias("rank", "centre"))
+        .groupBy("label", "centre")
+        .agg(
+            F.ceil(F.count("*") / (2 * SHARD_ROWS)).cast("int").alias("pieces"),
+            F.ceil(F.count_if(F.col("rank") == 0) / QUERY_ROWS).cast("int").alias("parts"),
+        )
+    )
+    sizes = broadcast_if_small(stored(sizes, "shard-sizes"))
+    members = members.join(sizes, ["label", "centre"]).withColumn("target", F.expr("pmod(xxhash64(node), pieces)").cast("int"))
+    queries = queries.join(sizes, ["label", "centre"]).withColumn("query", F.expr("pmod(xxhash64(node, 1), parts)").cast("int"))
+
+    lists = members.select("label", "centre", "target", "node", "x").groupBy("label", "centre", "target").applyInArrow(_build, "node bigint, near array<bigint>")
+    united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    # Role 1 is searched, role 2 is searched for.
+    searched = members.where("parts > 0").join(united, "node").withColumns({"query": F.explode(F.expr("sequence(0, parts - 1)")), "role": F.lit(1)})
+    wanted = queries.withColumns({"target": F.explode(F.expr("sequence(0, pieces - 1)")), "role": F.lit(2), "near": F.lit(None).cast("array<bigint>")})
+    columns = ["label", "centre", "target", "query", "role", "node", "copies", "x", "near"]
+    both = searched.select(columns).union(wanted.select(columns))
+    return stored(both.groupBy("label", "centre", "target", "query").applyInArrow(_search(limit), "a bigint, b bigint, n bigint"), "vector-links")
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     limit: float = 0.93,
@@ -249,54 +288,33 @@ def near_duplicate_vectors(
     vector_column: str = "embedding",
     label_column: str = "label",
 ) -> DataFrame:
-    """(id, n_links, component_id, kept) for every row of ``vectors``.
+    """(id, n_links, component_id, kept, audited_recall) for every row of ``vectors``.
 
     Two vectors link when their labels are equal and their cosine is at least
     ``limit``.  ``n_links`` counts the others a vector links with, copies included;
     ``component_id`` is the smallest id reachable by links.  Null, empty and zero
     vectors, vectors with a null or non-finite component and those without a label
-    link with nothing.  The search is approximate: it may miss a few links
-    (``link_recall`` measures how many) but never reports one below the limit.
+    link with nothing.  The search is approximate: it may miss a few links but never
+    reports one below the limit.  ``audited_recall``, equal in all rows, is the share of
+    links that it found for the audited vectors, 1 if these have none.
     """
+    spark = vectors.sparkSession
     unit = stored(unit_vectors(vectors, id_column, vector_column, label_column), "unit-vectors")
     nodes = unit.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("x").alias("x"))
     nodes = stored(nodes, "vector-nodes")
-    centres = vectors.sparkSession.sparkContext.broadcast(_centres(nodes.select("label", "node", "x")))
-    near = F.arrow_udf(_assign(centres, limit), "array<int>")
-    placed = stored(nodes.select("label", "node", "copies", "x", near("label", "x").alias("shards")), "vector-shards")
-    targets = placed.withColumn("centre", F.col("shards")[0])
-    queries = placed.withColumn("centre", F.explode("shards"))
-    sizes = (
-        placed.select("label", F.posexplode("shards").alias("rank", "centre"))
-        .groupBy("label", "centre")
-        .agg(
-            F.greatest(F.lit(1), F.ceil(F.count_if(F.col("rank") == 0) / (2 * SHARD_ROWS))).cast("int").alias("pieces"),
-            F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("parts"),
-        )
-    )
-    sizes = F.broadcast(stored(sizes, "shard-sizes"))
-    targets = targets.join(sizes, ["label", "centre"]).withColumn("target", F.expr("pmod(xxhash64(node), pieces)").cast("int"))
-    queries = queries.join(sizes, ["label", "centre"]).withColumn("query", F.expr("pmod(xxhash64(node, 1), parts)").cast("int"))
-
-    lists = targets.select("label", "centre", "target", "node", "x").groupBy("label", "centre", "target").applyInArrow(_build, "node bigint, near array<bigint>")
-    # Role 1 is searched, role 2 is searched for.
-    searched = targets.join(lists, "node").withColumns({"query": F.explode(F.expr("sequence(0, parts - 1)")), "role": F.lit(1)})
-    wanted = queries.withColumns({"target": F.explode(F.expr("sequence(0, pieces - 1)")), "role": F.lit(2), "near": F.lit(None).cast("array<bigint>")})
-    columns = ["label", "centre", "target", "query", "role", "node", "copies", "x", "near"]
-    found = stored(
-        searched.select(columns)
-        .union(wanted.select(columns))
-        .groupBy("label", "centre", "target", "query")
-        .applyInArrow(_search(limit), "a bigint, b bigint, n bigint"),
-        "vector-links",
-    )
-    links = found.groupBy("a").agg(F.sum("n").alias("n")).withColumnRenamed("a", "node")
+    centres = spark.sparkContext.broadcast(_centres(nodes.select("label", "node", "x")))
+    true = stored(true_links(unit, limit, AUDITED), "audited-vectors")
+    for attempt in range(TRIES):
+        found = _find_links(nodes, centres, limit, SPREAD * 1.5**attempt)
+        links = found.groupBy("a").agg(F.sum("n").alias("n")).withColumnRenamed("a", "node")
+        counted = nodes.select("vector", "node", "copies").join(links, "node", "left")
+        counted = counted.withColumn("n_links", F.coalesce("n", F.lit(0)) + F.col("copies") - 1).drop("n")
+        recall = found_share(true, unit.select("id", "vector").join(counted, "vector"))
+        if recall >= RECALL:
+            break
     groups = connected_components(found.where("a != b").select("a", "b"))
-    by_node = nodes.select("vector", "node", "copies").join(links, "node", "left").join(groups, "node", "left")
-    known = unit.select("id", "vector").join(by_node, "vector")
-    known = known.select(
-        "id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id")
-    )
+    known = unit.select("id", "vector").join(counted.join(groups, "node", "left"), "vector")
+    known = known.select("id", "n_links", F.coalesce("component", "node").alias("component_id"))
     rows = vectors.select(F.col(id_column).cast("long").alias("id")).join(known.dropDuplicates(["id"]), "id", "left")
     component = F.coalesce("component_id", "id")
     return rows.select(
@@ -304,17 +322,14 @@ def near_duplicate_vectors(
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),
         (component == F.col("id")).alias("kept"),
+        F.lit(recall).alias("audited_recall"),
     )
 
 
-def link_recall(vectors: DataFrame, found: DataFrame, limit: float = 0.93, queries: int = 500) -> float:
-    """Share of true links that ``found`` counts, for ``queries`` vectors compared with all rows.
-
-    Takes the default column names.
-    """
-    unit = unit_vectors(vectors, "vec_id", "embedding", "label")
-    drawn = unit.orderBy(F.xxhash64("id")).limit(queries).toPandas()
-    shared = vectors.sparkSession.sparkContext.broadcast(
+def true_links(unit: DataFrame, limit: float, queries: int) -> DataFrame:
+    """(id, true): links of ``queries`` rows of ``unit``, each compared with all rows."""
+    drawn = unit.orderBy(F.xxhash64("id"), "id").limit(queries).toPandas()
+    shared = unit.sparkSession.sparkContext.broadcast(
         {label: (own["id"].to_numpy(), np.stack(own["x"].to_numpy())) for label, own in drawn.groupby("label")}
     )
 
@@ -326,8 +341,22 @@ def link_recall(vectors: DataFrame, found: DataFrame, limit: float = 0.93, queri
                 if own.num_rows:
                     y = own.column(2).flatten().to_numpy().reshape(own.num_rows, -1)
                     linked = (x @ y.T >= limit) & (ids[:, None] != own.column(0).to_numpy()[None, :])
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked.sum(axis=1))], ["vec_id", "n"])
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked.sum(axis=1))], ["id", "true"])
+
+    compared = unit.select("id", "label", "x").mapInArrow(count, "id bigint, true bigint")
+    return compared.groupBy("id").agg(F.sum("true").alias("true"))
+
+
+def found_share(true: DataFrame, found: DataFrame) -> float:
+    """Share of the links in ``true`` (id, true) that ``found`` (id, n_links) counts too; 1 without any."""
+    got, every = true.join(found, "id").agg(F.sum(F.least("true", "n_links")), F.sum("true")).first()
+    return got / every if every else 1.0
+
 
-    true = unit.select("id", "label", "x").mapInArrow(count, "vec_id bigint, n bigint").groupBy("vec_id").agg(F.sum("n").alias("n"))
-    got, all_ = true.join(found, "vec_id").agg(F.sum(F.least("n", "n_links")), F.sum("n")).first()
-    return got / all_ if all_ else 1.0
+def link_recall(vectors: DataFrame, found: DataFrame, limit: float = 0.93, queries: int = 500) -> float:
+    """Share of true links that ``found`` counts, for ``queries`` vectors compared with all rows.
+
+    Takes the default column names.
+    """
+    true = true_links(unit_vectors(vectors, "vec_id", "embedding", "label"), limit, queries)
+    return found_share(true, found.withColumnRenamed("vec_id", "id"))

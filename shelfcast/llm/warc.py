@@ -1,7 +1,7 @@
 """WARC archives of web pages: a deterministic, sharded writer and a reader.
 
-Records are range-sorted by page id between splitters drawn by a hash, so the same
-pages always give the same files.  Each range rolls to a new file by compressed
+Records are range-sorted by page id between splitters that a size-weighted sample
+gives, so the same pages always give the same files.  Each range rolls to a new file by compressed
 size.  A file is written under a temporary name and renamed when complete; the
 manifest, written last, lists the files that count, so a stopped or repeated task
 leaves nothing half-done behind.
@@ -22,12 +22,18 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.sharding import weighted_splitters
 from shelfcast.llm.stored import stored
 from shelfcast.session import broadcast_if_small
 
 ROLL_BYTES = 64_000_000
-#: Payload bytes that one range holds, about.
-RANGE_BYTES = 256_000_000
+#: Bytes that one range holds, about: a 64th of all, but at least and at most so many ...
+LEAST_RANGE, MOST_RANGE = 16_000_000, 256_000_000
+#: ... while there are no more ranges than this.
+RANGES = 20_000
+#: Bytes that a record takes beside its payload, about.
+HEADER_BYTES = 500
+SAMPLES_PER_RANGE = 32
 READ_BYTES = 1 << 20
 #: Payload bytes that the reader hands on at once, but for a single larger record.
 BATCH_BYTES = 8_000_000
@@ -42,10 +48,10 @@ def _place(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    """One archive record.  A revisit keeps the HTTP headers and leaves out the payload."""
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+def _record(page_id: int | None, url: str | None, payload: bytes, size: int, sha: str, refers_to: int | None, date: str) -> bytes:
+    """One archive record.  A revisit keeps the HTTP headers, size and digest and leaves out the payload."""
+    digest = base64.b32encode(bytes.fromhex(sha)).decode()
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     lines = [
         "WARC/1.1",
@@ -97,12 +103,12 @@ def _write(folder: str, roll_bytes: int, date: str) -> Callable:
         done: list[tuple] = []
         writer = None
         for batch in batches:
-            for part, page_id, url, payload, refers_to in zip(*batch.columns, strict=True):
+            for part, page_id, url, payload, *rest in zip(*batch.columns, strict=True):
                 if writer is None or writer.part != part.as_py():
                     if writer is not None and writer.out is not None:
                         done.append(writer.close())
                     writer = _Writer(folder, part.as_py(), roll_bytes)
-                record = _record(page_id.as_py(), url.as_py(), (payload.as_py() or "").encode(), refers_to.as_py(), date)
+                record = _record(page_id.as_py(), url.as_py(), (payload.as_py() or "").encode(), *(x.as_py() for x in rest), date)
                 done += writer.add(page_id.as_py(), record)
         if writer is not None and writer.out is not None:
             done.append(writer.close())
@@ -137,31 +143,34 @@ def write_archives(
         F.col(url_column).alias("url"),
         F.coalesce(payload_column, F.lit("")).alias("payload"),
     )
-    sums = stored(pages.select("id", F.octet_length("payload").alias("size"), F.sha1(F.col("payload").cast("binary")).alias("sha")), "payload-sums")
+    pages = pages.withColumns({"size": F.octet_length("payload"), "sha": F.sha1(F.col("payload").cast("binary"))})
+    # Pages without an id are spread over all ranges.
+    pages = pages.withColumn("key", F.coalesce("id", F.xxhash64("sha", "url")))
+    sums = stored(pages.select("id", "key", "size", "sha"), "payload-sums")
     equal = sums.where((F.col("size") >= least_revisit_bytes) & F.col("id").isNotNull())
     responses = equal.groupBy("sha").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = equal.join(responses, "sha").where("id != refers_to").select("id", "sha", "refers_to").distinct()
+    revisits = broadcast_if_small(stored(revisits, "revisits"))
 
-    size, count = sums.agg(F.sum("size"), F.count("*")).first()
-    parts = max(spark.sparkContext.defaultParallelism, -(-(size or 0) // RANGE_BYTES))
-    every = max(1, count // (parts * 64))
-    drawn = sums.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).where("id IS NOT NULL").select("id").toPandas()["id"]
-    drawn = np.sort(drawn.to_numpy(np.int64))
-    splitters = np.unique(drawn[np.arange(1, parts) * len(drawn) // parts]) if len(drawn) else drawn
+    kept = F.when(F.col("refers_to").isNull(), F.col("size")).otherwise(0) + HEADER_BYTES
+    weights = stored(sums.join(revisits, ["id", "sha"], "left").select("key", F.xxhash64("sha").alias("tie"), kept.cast("long").alias("size")), "record-sizes")
+    total = weights.agg(F.sum("size")).first()[0] or 0
+    parts = max(1, -(-total // max(LEAST_RANGE, min(MOST_RANGE, total // 64), total // RANGES)))
+    splitters = weighted_splitters(weights, total, parts, SAMPLES_PER_RANGE)
 
     @F.arrow_udf("int")
-    def range_of(ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(splitters, ids.fill_null(np.iinfo(np.int64).min).to_numpy(), "right").astype(np.int32))
+    def range_of(keys: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(splitters, keys.to_numpy(), "right").astype(np.int32))
 
     system, path = _place(folder)
     system.create_dir(path)
     written = (
-        pages.withColumn("sha", F.sha1(F.col("payload").cast("binary")))
-        .join(broadcast_if_small(revisits), ["id", "sha"], "left")  # an id may have several payloads
-        .withColumn("part", range_of("id"))
-        .select("part", "id", "url", "payload", "refers_to")
-        .repartition(parts, "part")
-        .sortWithinPartitions("part", "id", "url", F.sha1(F.col("payload").cast("binary")))
+        pages.join(revisits, ["id", "sha"], "left")  # an id may have several payloads
+        .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
+        .withColumn("part", range_of("key"))
+        .repartitionById(parts, "part")
+        .sortWithinPartitions("part", "key", "url", "sha")
+        .select("part", "id", "url", "payload", "size", "sha", "refers_to")
         .mapInArrow(_write(folder, roll_bytes, date), _MANIFEST)
     )
     written.write.parquet(f"{folder}/manifest")

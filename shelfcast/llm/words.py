@@ -3,7 +3,7 @@
 A word is a run of bytes outside a set of separators, after lower-casing A-Z.
 The texts of a batch are taken in slices of about ``SLICE_BYTES`` so that the
 temporary arrays stay small whatever the batch holds; a text longer than that
-is a slice of its own.
+is a slice of its own, and its words are hashed in stretches of that size.
 """
 
 from __future__ import annotations
@@ -99,6 +99,23 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def _hashes(part: np.ndarray, starts: np.ndarray, ends: np.ndarray, byte_values: np.ndarray) -> np.ndarray:
+    """Hash of each word, over stretches of about ``SLICE_BYTES``.  It depends on the word's bytes alone."""
+    out, first = np.zeros(len(starts), np.uint64), 0
+    while first < len(starts):
+        low = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, low + SLICE_BYTES, "right")))
+        stretch = part[low : ends[last - 1]]
+        up, down = _powers(len(stretch))
+        sums = np.zeros(len(stretch) + 1, np.uint64)
+        np.multiply(byte_values[stretch], up, out=sums[1:])
+        np.cumsum(sums, out=sums)
+        begin = starts[first:last] - low
+        out[first:last] = mix((sums[ends[first:last] - low] - sums[begin]) * down[begin])
+        first = last
+    return out
+
+
 def batch_words(texts: pa.Array, word_bytes: np.ndarray) -> Iterator[Words]:
     """The words of a string array, slice by slice."""
     data, offsets = text_buffers(texts)
@@ -111,18 +128,11 @@ def batch_words(texts: pa.Array, word_bytes: np.ndarray) -> Iterator[Words]:
         before[1:] = inside
         before[rows] = False  # a word never runs from one row into the next
         starts = np.flatnonzero(inside & ~before[:-1])
-        if len(starts):
-            after = np.zeros(len(part) + 1, bool)
-            after[:-1] = inside
-            after[rows] = False
-            ends = np.flatnonzero(inside & ~after[1:]) + 1
-            up, down = _powers(len(part))
-            sums = np.zeros(len(part) + 1, np.uint64)
-            np.multiply(byte_values[part], up, out=sums[1:])
-            np.cumsum(sums, out=sums)
-            hashes = mix((sums[ends] - sums[starts]) * down[starts])
-        else:
-            ends, hashes = starts, np.zeros(0, np.uint64)
+        after = np.zeros(len(part) + 1, bool)
+        after[:-1] = inside
+        after[rows] = False
+        ends = np.flatnonzero(inside & ~after[1:]) + 1
+        hashes = _hashes(part, starts, ends, byte_values)
         yield Words(first, last - first, hashes, np.searchsorted(starts, rows), starts, ends, part, rows)
 
 

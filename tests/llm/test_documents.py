@@ -6,22 +6,27 @@ import math
 import os
 import random
 import re
+import subprocess
+import sys
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.decontaminate import find_passages
+from shelfcast.llm.decontaminate import build_patterns, find_passages
 from shelfcast.llm.jaccard import linked_sets, near_duplicate_groups
 from shelfcast.llm.language import identify_language, learn_languages
 from shelfcast.llm.packing import pack_documents, plan_patterns, token_sequences
-from shelfcast.llm.scoring import score_texts
+from shelfcast.llm.scoring import averaged, score_texts
 from shelfcast.llm.sharding import assign_shards
 from shelfcast.llm.toxicity import learn_chain, score_toxicity
+from shelfcast.llm.words import SPACED, batch_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string"
 
@@ -245,3 +250,72 @@ def test_a_language_of_one_repeated_text_is_learned(spark):
     docs = spark.createDataFrame(texts, "text string, lang string")
     found = identify_language(docs.distinct(), learn_languages(docs)).collect()
     assert {r.lang for r in found if r.language.lang == r.lang} == {"one", "two 0", "two 1", "two 2"}
+
+
+def test_texts_below_a_shard_stay_whole_and_shards_even(spark):
+    """Made-up texts: one with 8 % of the bytes, one larger than a shard, and pairs; names that clash."""
+    rng = random.Random(7)
+    texts = ["hot " * 25] * 840 + ["huge" * 25] * 1700
+    texts += ["".join(rng.choices("abcdefgh ", k=99)) for _ in range(3700)] * 2
+    table = spark.createDataFrame([(k, t, k, -k, 7) for k, t in enumerate(texts)], "doc_id long, text string, range long, start long, Key int")
+    rows = assign_shards(table, 8).collect()
+    assert sorted((r.doc_id, r.text, r.range, r.start, r.Key) for r in rows) == [(k, t, k, -k, 7) for k, t in enumerate(texts)]
+    of_text: dict = {}
+    size, slots = Counter(), {}
+    for r in rows:
+        of_text.setdefault(r.text, set()).add(r.shard)
+        size[r.shard] += len(r.text) + 1
+        slots.setdefault(r.shard, []).append(r.slot)
+    assert all(len(shards) == 1 for text, shards in of_text.items() if text != texts[840])
+    assert max(size.values()) < 1.02 * min(size.values())
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
+def test_words_of_a_long_text_are_hashed_alike_in_stretches(monkeypatch):
+    text = pa.array([" ".join(f"w{k * k}" for k in range(5000)), None, "x" * 300 + " w4"])
+    whole = [x.hashes for x in batch_words(text, SPACED)]
+    monkeypatch.setattr("shelfcast.llm.words.SLICE_BYTES", 100)
+    assert np.array_equal(np.concatenate(whole), np.concatenate([x.hashes for x in batch_words(text, SPACED)]))
+
+
+def test_a_benchmark_of_several_blocks_gives_the_same_passages(spark, docs, monkeypatch):
+    items = spark.createDataFrame([(k, t) for k, t, *_ in _rows()[:40]] + [(900, _rows()[0][1])], "item_id long, text string")
+
+    def found() -> dict:
+        rows = find_passages(docs, items).collect()
+        return {r.doc_id: (r.passages.n_words, r.passages.n_hit, r.passages["items"]) for r in rows}
+
+    one = found()
+    monkeypatch.setattr("shelfcast.llm.decontaminate.ITEM_BLOCK_BYTES", 5000)
+    assert found() == one and len(one) == len(_rows())
+
+
+def test_patterns_take_few_bytes_a_word():
+    rng = np.random.default_rng(1)
+    texts = pa.array([" ".join(map(str, rng.integers(0, 50_000, 100))) for _ in range(2000)])
+    (patterns,) = build_patterns(np.arange(2000), texts, 10)
+    assert sum(x.nbytes for x in patterns[1:]) < 60 * 200_000
+
+
+def test_weights_are_averaged_in_levels(spark, monkeypatch):
+    monkeypatch.setattr("shelfcast.llm.scoring.AVERAGED_AT_ONCE", 3)
+    rows = [(piece, part, part + 1, np.full(4, float(part + piece)).tobytes()) for piece in range(2) for part in range(20)]
+    found = averaged(spark.createDataFrame(rows, "piece int, part int, tokens long, weights binary"), 20).collect()
+    mean = np.average(np.arange(20), weights=np.arange(1, 21))
+    assert {r.piece: pytest.approx(np.frombuffer(r.weights)) for r in found} == {0: np.full(4, mean), 1: np.full(4, mean + 1)}
+
+
+def test_intermediate_tables_are_deleted_at_the_end(work_dir):
+    script = f"""
+from pyspark.sql import SparkSession
+from shelfcast.llm.stored import stored
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").config("spark.checkpoint.dir", "{work_dir}").getOrCreate()
+assert stored(spark.range(5), "numbers").count() == 5
+spark.stop()
+"""
+    subprocess.run([sys.executable, "-c", script], check=True, timeout=120)
+    for _ in range(50):  # the JVM ends a moment after Python
+        if not any("numbers" in name for name in os.listdir(work_dir)):
+            return
+        time.sleep(0.2)
+    raise AssertionError(os.listdir(work_dir))

@@ -74,6 +74,7 @@ def test_vectors_find_groups_and_leave_odd_rows_alone(spark, monkeypatch):
     result = near_duplicate_vectors(table)
     found = {r.vec_id: r for r in result.collect()}
     assert len(found) == len(rows) and link_recall(table, result) >= 0.9
+    assert len({r.audited_recall for r in found.values()}) == 1 and found[0].audited_recall >= 0.95
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     true = (unit @ unit.T >= 0.93).sum(axis=1) - 1
     assert all(found[k].n_links <= true[k] for k in range(700))
@@ -93,3 +94,23 @@ def test_vectors_find_partners_across_many_shards(spark, monkeypatch):
     found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
     assert max(r.n_links for r in found) == 1
     assert sum(r.n_links for r in found) >= 0.95 * len(rows)
+
+
+def test_archive_ranges_are_even_and_follow_the_pages_alone(spark, work_dir, monkeypatch):
+    """Made-up pages: the first are large, a third have no id, and many share one payload."""
+    monkeypatch.setattr("shelfcast.llm.warc.LEAST_RANGE", 50_000)
+    rng = np.random.default_rng(3)
+    pages = [(k if k % 3 else None, f"u{k}", rng.bytes(1500 if k < 200 else 150).hex()) for k in range(1500)]
+    pages += [(2000 + k, None, "same" * 500) for k in range(1500)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    written = []
+    for parts, folder in ((2, f"{work_dir}/a"), (11, f"{work_dir}/b")):
+        manifest = write_archives(table.repartition(parts), folder).collect()
+        written.append({r.file: open(f"{folder}/{r.file}", "rb").read() for r in manifest})
+    assert written[0] == written[1] and len(written[0]) > 20
+    sizes: dict[str, int] = {}
+    for r in read_archives(spark, f"{work_dir}/a").select("id", "url", "payload_bytes", "refers_to").collect():
+        sizes[r.url or str(r.id)] = r.payload_bytes
+    assert len(sizes) == len(pages)
+    packed = [len(x) for x in written[0].values()]
+    assert max(packed) < 3 * np.mean(packed)
