@@ -35,8 +35,8 @@ def quality_report(
 
     repeated_rows = rows - distinct rows; resent_rows = distinct rows minus
     distinct rows ignoring the load time.  The row-level counts come from one
-    pass; the two distinct counts from two grouped passes, both inlined as
-    scalar subqueries.
+    pass; both distinct counts come from one grouping, inlined as a scalar
+    subquery.
     """
     q = F.col("quantity")
     finite = ~F.isnan(q) & (F.abs(q) != F.lit(float("inf")))
@@ -53,11 +53,11 @@ def quality_report(
             F.datediff(F.to_date(F.col(load_time)), F.col("transaction_date")) > late_days
         ).alias("late_rows"),
     )
-    distinct_rows = raw.groupBy(*raw.columns).count()
     keys = [c for c in raw.columns if c != load_time]
-    distinct_ignoring_load = distinct_rows.groupBy(*keys).count()
-    n_distinct = distinct_rows.agg(F.count(F.lit(1))).scalar()
-    n_sales = distinct_ignoring_load.agg(F.count(F.lit(1))).scalar()
+    loads = raw.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_loads"))
+    both = F.struct(F.coalesce(F.sum("_loads"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("sales"))
+    distinct = loads.agg(both).scalar()
+    n_distinct, n_sales = distinct["rows"], distinct["sales"]
     return counts.select(
         "rows",
         "null_quantity",
