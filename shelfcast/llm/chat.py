@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
+#: Bytes from which on a record that can't be parsed is taken to be too large, not broken.
+LARGE_RECORD = 16 << 20
 
 
 class Layout(NamedTuple):
@@ -64,9 +66,13 @@ def canonical_turns(records: DataFrame, json_column: str = "record", layouts: li
     """``records`` with ``layout``, its name, and ``turns``, an array of (role, text).
 
     A null record, text that isn't JSON and a layout that isn't declared give null for
-    both; null roles and texts inside a record become empty.
+    both; null roles and texts inside a record become empty.  A record of more
+    than ``LARGE_RECORD`` bytes is read too, but stops the job if it can't be parsed:
+    Spark parses no record over 128 MB, and its turns would be lost.
     """
-    found = records.withColumn("_record", F.try_parse_json(F.col(json_column)))
+    json = F.col(json_column)
+    refused = F.when(F.octet_length(json) > LARGE_RECORD, F.raise_error("a chat record is too large to be parsed").cast("variant"))
+    found = records.withColumn("_record", F.coalesce(F.try_parse_json(json), refused))
     fingerprint = F.xxhash64(field_paths(F.col("_record")))
     name, turns = F.lit(None).cast("string"), F.lit(None).cast("array<struct<role: string, text: string>>")
     for layout in layouts or LAYOUTS:

@@ -32,9 +32,8 @@ from shelfcast.session import broadcast_if_small
 
 #: Shingles that one part of a tile holds at most, but for a single larger set.
 TILE_SHINGLES = 2_000_000
-#: Parts up to which a set gives a signature for each, and how many a larger one gives.
-SURE_PARTS = 48
-GIVEN_PARTS = 64
+#: Parts up to which a set gives a signature for each; a larger set gives as many.
+GIVEN_PARTS = 96
 
 
 def _row_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -69,14 +68,15 @@ def signatures(values: np.ndarray, lengths: np.ndarray, band: np.ndarray, top: n
     while a set has no more of them than there are parts to spare; a set with more
     gives signatures for them too.
 
-    Large sets have fewer and larger parts and use the first ``GIVEN_PARTS`` of them, but
-    none with a single value.  Over a quarter of the parts of linked sets are equal
-    then, so the chance that a link shows in no signature is below one in a billion.
+    Large sets have as many parts as linked sets can differ in values, and use the first
+    ``GIVEN_PARTS`` of them, but none with a single value.  Each of these is equal with a
+    chance of over a third, so a link shows in no signature about once in 10 ** 17, which
+    is as rare as two different shingles with the same hash.
     """
     differ = 2 * top * (100 - percent) // (100 + percent)
     spare = np.where(differ > 0, 2 + differ // 32, 0)
-    large = differ + 1 + spare > SURE_PARTS
-    parts = np.where(large, np.maximum(SURE_PARTS, differ * 4 // 5), differ + 1 + spare)
+    large = differ + 1 + spare > GIVEN_PARTS
+    parts = np.where(large, np.maximum(GIVEN_PARTS, differ), differ + 1 + spare)
     row = np.repeat(np.arange(len(lengths)), lengths)
     part = ((values >> np.uint64(32)) * parts[row].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
     given = ~large[row] | (part < GIVEN_PARTS)
@@ -98,13 +98,23 @@ def signatures(values: np.ndarray, lengths: np.ndarray, band: np.ndarray, top: n
 
 
 def _describe_sets(size: int, percent: int) -> Callable:
-    """Each document's set size, set number and signatures."""
+    """Each document's set size, set number and signatures.
+
+    Equal sets have equal signatures, so a task gives them for the first of these alone.
+    """
     tops = band_tops(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = {None}
         for batch in batches:
             for words in batch_words(batch.column(1), SPACED):
                 sets = _row_sets(words, size)
+                sizes = pa.array([len(x) for x in sets], pa.int64())
+                ids = [_set_id(x) if len(x) else None for x in sets]
+                for k, set_id in enumerate(ids):
+                    if set_id in seen:
+                        sets[k] = sets[k][:0]
+                    seen.add(set_id)
                 lengths = np.array([len(x) for x in sets])
                 values = np.concatenate(sets)
                 band = np.searchsorted(tops, lengths)
@@ -120,8 +130,8 @@ def _describe_sets(size: int, percent: int) -> Callable:
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(words.first, words.rows),
-                        pa.array(lengths, pa.int64()),
-                        pa.array([_set_id(x) if len(x) else None for x in sets], pa.int64()),
+                        sizes,
+                        pa.array(ids, pa.int64()),
                         pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate([own, next_band])[order])),
                     ],
                     ["id", "n_shingles", "set_id", "signatures"],

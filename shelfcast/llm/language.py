@@ -21,7 +21,8 @@ from shelfcast.llm.words import LETTERS, slices, text_buffers
 GRAMS = 4096
 ROWS = 256
 CENTROIDS = 3
-#: Labelled texts that centroids are fitted on: for each language, and in all.
+#: Labelled texts that centroids are fitted on: for each language, and in all.  Many
+#: languages have fewer texts each, but at least one; ``SAMPLE`` languages can be learned.
 SAMPLE_PER_LANGUAGE = 500
 SAMPLE = 8000
 #: A text is rejected when its cosine is below this share of what is usual for its
@@ -108,7 +109,8 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", lang_column:
     """Fit centroids to labelled texts; rows without text or language are left out.
 
     ``SAMPLE_PER_LANGUAGE`` and ``SAMPLE`` bound the texts that centroids are fitted on.
-    Texts are drawn by their hash; a language of which none is drawn gives its next one.
+    Texts are drawn by their hash, each once however often it is repeated, and always
+    the first by hash of each language.
     """
     rows = labelled.select(_padded(text_column).alias("text"), F.col(lang_column).alias("lang"))
     rows = rows.where("text IS NOT NULL AND lang IS NOT NULL")
@@ -116,21 +118,18 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", lang_column:
     for gram, n in rows.select("text").mapInArrow(_document_frequencies, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n")).collect():
         held[gram] = n
     weights = (np.log((1 + held[-1]) / (1 + held[:-1])) + 0.1).astype(np.float32)
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    place = F.shiftrightunsigned(F.xxhash64("text"), 1) / F.lit(2.0**63)
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
-    held_languages = sizes.orderBy(F.desc("n"), "lang").limit(SAMPLE // 8).collect()
-    counts = {x["lang"]: x["n"] for x in held_languages}
-    languages = sorted(counts)
-    each = min(SAMPLE_PER_LANGUAGE, SAMPLE // max(1, len(languages)))
-    share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, each / counts[lang])))) if languages else None
+    counts = sizes.orderBy(F.desc("n"), "lang").limit(SAMPLE).collect()
+    languages = sorted(x["lang"] for x in counts)
     model = Model(languages, weights, np.zeros((0, GRAMS), np.float32), np.zeros(0, np.int64), np.zeros(0))
     if not languages:
         return model
-    drawn = rows.where(place < share[F.col("lang")] * 1_000_000).limit(2 * SAMPLE)
-    for x in held_languages:
-        if x["first"] >= min(1.0, each / x["n"]) * 1_000_000:
-            drawn = drawn.unionByName(rows.where((F.col("lang") == x["lang"]) & (place == x["first"])).limit(1))
-    sample = drawn.mapInArrow(_sample_vectors(weights), "vector binary, lang string").toPandas()
+    each = min(SAMPLE_PER_LANGUAGE, SAMPLE // len(languages))
+    up_to = labelled.sparkSession.createDataFrame([(x["lang"], max(x["first"], each / x["n"])) for x in counts], "lang string, up_to double")
+    drawn = rows.withColumn("place", place).join(F.broadcast(up_to), "lang").where("place <= up_to")
+    drawn = drawn.groupBy("lang", "place").agg(F.first("text").alias("text")).select("text", "lang")
+    sample = drawn.mapInArrow(_sample_vectors(weights), "vector binary, lang string").orderBy("lang", "vector").toPandas()
     centroids, owners, usual = [], [], []
     for k, lang in enumerate(languages):
         own = sample["vector"][sample["lang"] == lang]

@@ -20,13 +20,14 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.decontaminate import build_patterns, find_passages
-from shelfcast.llm.jaccard import linked_sets, near_duplicate_groups
+from shelfcast.llm.jaccard import band_tops, linked_sets, near_duplicate_groups, signatures
 from shelfcast.llm.language import identify_language, learn_languages
 from shelfcast.llm.packing import pack_documents, plan_patterns, token_sequences
 from shelfcast.llm.scoring import averaged, score_texts
 from shelfcast.llm.sharding import assign_shards
 from shelfcast.llm.toxicity import learn_chain, score_toxicity
 from shelfcast.llm.words import SPACED, batch_words
+from shelfcast.session import work_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string"
 
@@ -319,3 +320,39 @@ spark.stop()
             return
         time.sleep(0.2)
     raise AssertionError(os.listdir(work_dir))
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_sets_of_any_size_share_a_signature(percent):
+    """Pairs that differ as much as linked sets may, from ten values to twenty thousand."""
+    rng = np.random.default_rng(percent)
+    tops = band_tops(percent)
+    for size in np.repeat([10, 100, 300, 500, 700, 1000, 3000, 20_000], 40):
+        apart = size * (100 - percent) // (100 + percent)
+        values = rng.integers(0, 1 << 63, size + apart, dtype=np.uint64) * np.uint64(2)
+        pair = [np.sort(values[:size]), np.sort(values[apart:])]
+        lengths = np.array([size, size])
+        band = np.searchsorted(tops, lengths)
+        found, row = signatures(np.concatenate(pair), lengths, band, tops[band], percent)
+        assert np.intersect1d(found[row == 0], found[row == 1]).size
+
+
+def test_more_than_a_thousand_languages_are_learned(spark):
+    """Made-up languages of one text each, among many copies of another's."""
+    rng = random.Random(8)
+    texts = [(" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(20)), f"l{k}") for k in range(1200)]
+    docs = spark.createDataFrame(texts + [("hot text " * 20, "hot")] * 20_000, "text string, lang string")
+    found = identify_language(docs.distinct(), learn_languages(docs)).collect()
+    assert len(found) == 1201 and all(r.language.lang == r.lang for r in found)
+
+
+def test_pipeline_gives_whole_sequences_and_deletes_its_tables(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    root = work_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    placed = corpus_pipeline.run(spark, folder)
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before if name.startswith("shelfcast-")}
+    assert left == {f"shelfcast-stage-{name.replace(' ', '-')}" for name, _ in corpus_pipeline.STAGES}
+    sequences = token_sequences(placed).collect()
+    assert sum(len(r.ids) for r in sequences) == placed.agg({"length": "sum"}).first()[0]
+    assert max(len(r.ids) for r in sequences) <= 2048

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pytest
 
 from shelfcast.llm.chat import canonical_turns, format_chats, read_chats
 from shelfcast.llm.vectors import link_recall, near_duplicate_vectors
@@ -114,3 +115,12 @@ def test_archive_ranges_are_even_and_follow_the_pages_alone(spark, work_dir, mon
     assert len(sizes) == len(pages)
     packed = [len(x) for x in written[0].values()]
     assert max(packed) < 3 * np.mean(packed)
+
+
+def test_a_record_too_large_to_parse_stops_the_job(spark):
+    """A made-up conversation of 140 MB, built by Spark, and one of 20 MB that is read."""
+    row = spark.range(1).selectExpr("concat('{\"prompt\": \"p\", \"response\": \"', repeat('x', 20000000), '\"}') AS record")
+    assert canonical_turns(row).selectExpr("length(turns[1].text)").first()[0] == 20_000_000
+    row = spark.range(1).selectExpr("concat('{\"prompt\": \"p\", \"response\": \"', repeat('x', 140000000), '\"}') AS record")
+    with pytest.raises(Exception, match="too large"):
+        canonical_turns(row).selectExpr("length(turns[1].text)").first()
