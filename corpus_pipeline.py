@@ -6,6 +6,8 @@ the shared work folder, and hands that on.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from shelfcast.llm.jaccard import near_duplicate_groups
 from shelfcast.llm.jobs import TOXICITY_CHAIN
 from shelfcast.llm.language import identify_language, learn_languages
 from shelfcast.llm.packing import pack_documents
-from shelfcast.llm.stored import stored
+from shelfcast.llm.stored import stored, stored_alone
 from shelfcast.llm.toxicity import labelled_documents, learn_chain, score_toxicity
 
 
@@ -51,8 +53,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places of the documents' tokens in sequences of 2048."""
-    return pack_documents(docs)
+    """Token ids of the documents and their places in sequences of 2048.
+
+    ``shelfcast.llm.packing.token_sequences`` joins them to whole sequences.
+    """
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [
@@ -68,5 +73,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table of ``sf_dir``; write the result elsewhere to keep it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"stage-{name.replace(' ', '-')}")
+        docs = stored_alone(spark, partial(stage, spark, docs, sf_dir), f"stage-{name.replace(' ', '-')}")
     return docs
