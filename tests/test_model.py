@@ -164,3 +164,13 @@ def test_no_rows_forecast_nothing(uneven, work_dir):
     _, data = uneven
     model = fit_model(data.limit(0), work_dir, 2, features=["a", "b", "c"])
     assert {r.model_forecast for r in predict(model, data).collect()} == {0.0}
+
+
+def test_many_rows_are_counted_on_the_cluster_alone(uneven, work_dir, monkeypatch):
+    _, data = uneven
+    held = []
+    grow_tree = boosting.grow_tree
+    monkeypatch.setattr(boosting, "grow_tree", lambda bins, *more: held.append(bins.shape[1]) or grow_tree(bins, *more))
+    monkeypatch.setattr(boosting, "SAMPLE_ROWS", 499)
+    fit_model(data, work_dir, 1, leaves=12, features=["a", "b", "c"])
+    assert held == [0]
