@@ -27,6 +27,8 @@ from shelfcast.session import broadcast_if_small
 
 END_ID = 0
 RANKED_TOGETHER = 500_000
+#: Token ids after which a task hands its pieces on, so that it never holds those of a whole batch of texts.
+IDS_TOGETHER = 1 << 18
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -61,20 +63,33 @@ def token_ids(vocabulary: str, text: str) -> list[int]:
 
 
 def _cut(vocabulary, length: int, with_ids: bool) -> Callable:
+    names = ["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+
+    def pieces(rows: list[tuple], ids: list[np.ndarray]) -> pa.RecordBatch:
+        arrays = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+        if with_ids:
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).view("<i4"))))
+        return pa.RecordBatch.from_arrays(arrays, names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
         for batch in batches:
-            rows: list[tuple] = []
-            for id_, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            rows, held, size = [], [], 0
+            for id_, text in zip(batch.column(0), batch.column(1), strict=True):
                 ids = np.array([*token_ids(vocabulary.value, text.as_py() or ""), END_ID], "<u4")
                 first = len(ids) % length or length
                 for piece, end in enumerate(range(first, len(ids) + 1, length)):
-                    start = max(0, end - length)
-                    own = ids[start if piece else 0 : end]
-                    rows.append((id_, piece, end - len(own), len(own), zlib.crc32(own.tobytes()), own))
-            columns = list(zip(*rows, strict=True)) or [[]] * 6
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns[: len(names)], types, strict=False)], names)
+                    own = ids[max(0, end - length) if piece else 0 : end]
+                    rows.append((id_.as_py(), piece, end - len(own), len(own), zlib.crc32(own.tobytes())))
+                    if with_ids:
+                        held.append(own)
+                size += len(ids)
+                if size >= IDS_TOGETHER:
+                    yield pieces(rows, held)
+                    rows, held, size = [], [], 0
+            if rows:
+                yield pieces(rows, held)
 
     return run
 

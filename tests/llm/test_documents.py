@@ -11,6 +11,7 @@ import sys
 import time
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from shelfcast.llm import packing
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.decontaminate import build_patterns, find_passages
 from shelfcast.llm.jaccard import band_tops, linked_sets, near_duplicate_groups, signatures
@@ -233,6 +235,17 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert sorted((r.text, r.doc_id) for r in kept) == [(a, 1), (b, 3), (c, None)]
 
 
+def test_a_task_hands_its_pieces_on_before_it_holds_many(monkeypatch):
+    monkeypatch.setattr(packing, "IDS_TOGETHER", 100)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        vocabulary = SimpleNamespace(value=f.read())
+    texts = pa.RecordBatch.from_pydict({"id": pa.array(range(50), pa.int64()), "text": [f"{'word ' * 30}{n}" for n in range(50)]})
+    batches = list(packing._cut(vocabulary, 16, True)(iter([texts])))
+    assert max(sum(batch["length"].to_pylist()) for batch in batches) < 200
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    assert {row["id"] for row in rows} == set(range(50)) and all(len(row["ids"]) == row["length"] for row in rows)
+
+
 def test_a_million_spaces_are_packed(spark):
     """A made-up text that the faster tokenizer can't read."""
     text = "a" + " " * 1_000_000 + "b\n" * 3
