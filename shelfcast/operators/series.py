@@ -3,15 +3,20 @@
 The model is one linear regression for all pairs.  It sees a pair's last week,
 its means over 4, 8 and 13 weeks, and how that level moves with the season.
 A forecast of several weeks feeds each forecast week back as if it were sold;
-this runs inside one row per pair, so the horizon adds no shuffle.
+this runs on one row per pair, thousands of pairs at a time, so the horizon adds
+no shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from datetime import date, timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,43 +52,62 @@ def every_week(weekly: DataFrame, keys: Sequence[str] = PAIR, last: Column | Non
     )
 
 
-def _features(means: Sequence[Column], week: Column) -> list[Column]:
-    number = iso_week(week)
-    return [*means, means[-1] * cyclic_sin(number, WEEK_PERIOD), means[-1] * cyclic_cos(number, WEEK_PERIOD)]
+def _span(series: DataFrame) -> tuple[date | None, date | None]:
+    return tuple(series.agg(F.min("week"), F.max("week")).first())
 
 
-def fit_series(series: DataFrame, keys: Sequence[str] = PAIR) -> list[float]:
+def fit_series(
+    series: DataFrame, keys: Sequence[str] = PAIR, span: tuple[date | None, date | None] | None = None
+) -> list[float]:
     """Weights of ``SERIES_FEATURES``, then the intercept, learned from all weeks with an earlier one.
 
-    Without such weeks the forecast is the mean over the longest span.
+    Without such weeks the forecast is the mean over the longest span.  ``span``, the first and
+    the latest week of all series, saves a pass over them where it is known.
     """
+    first, last = span or _span(series)
+    if first == last:
+        return [float(name == f"mean_{LEVEL_SPAN}") for name in SERIES_FEATURES] + [0.0]
     order = Window.partitionBy(*keys).orderBy("week")
     means = [F.avg("quantity").over(order.rowsBetween(-n, -1)).alias(f"mean_{n}") for n in SPANS]
     seen = series.select("week", "quantity", *means).where(F.col("mean_1").isNotNull())
-    columns = _features([F.col(f"mean_{n}") for n in SPANS], F.col("week"))
-    rows = seen.select("quantity", *[c.alias(n) for c, n in zip(columns, SERIES_FEATURES)])
-    if rows.isEmpty():
-        return [float(name == f"mean_{LEVEL_SPAN}") for name in SERIES_FEATURES] + [0.0]
+    level, number = F.col(f"mean_{LEVEL_SPAN}"), iso_week("week")
+    season = cyclic_sin(number, WEEK_PERIOD), cyclic_cos(number, WEEK_PERIOD)
+    rows = seen.select(
+        "quantity", *[f"mean_{n}" for n in SPANS], *[(level * s).alias(n) for s, n in zip(season, SERIES_FEATURES[-2:])]
+    )
     vectors = VectorAssembler(inputCols=SERIES_FEATURES, outputCol="features").transform(rows)
-    model = LinearRegression(labelCol="quantity", regParam=REGULARISATION, solver="normal").fit(vectors)
+    # The same least squares as LinearRegression's, without the second pass for its summary.
+    model = GeneralizedLinearRegression(labelCol="quantity", regParam=REGULARISATION).fit(vectors)
     return [*(float(c) for c in model.coefficients), float(model.intercept)]
 
 
-def _last_mean(values: Column, n: int) -> Column:
-    start = F.greatest(F.size(values) - n + 1, F.lit(1))
-    last = F.slice(values, start, F.lit(n))
-    return F.aggregate(last, F.lit(0.0), lambda total, x: total + x) / F.size(last)
+def _continued(sold: Sequence[np.ndarray], weights: Sequence[float], last: date, weeks: int) -> np.ndarray:
+    """Forecasts of the weeks after ``last``, one line for each series, from its latest weeks up to ``LEVEL_SPAN``."""
+    size = np.array([len(own) for own in sold])
+    known = np.zeros((LEVEL_SPAN + weeks, len(size)))  # a line for each week, with the latest sold before the forecasts
+    held = np.arange(LEVEL_SPAN) >= LEVEL_SPAN - size[:, None]
+    known[:LEVEL_SPAN].T[held] = np.concatenate(sold)
+    for ahead in range(weeks):
+        end = LEVEL_SPAN + ahead
+        means = [sum(known[end - n : end]) / np.minimum(n, size + ahead) for n in SPANS]
+        angle = 2.0 * math.pi * (last + timedelta(days=7 * (ahead + 1))).isocalendar().week / WEEK_PERIOD
+        columns = [*means, means[-1] * math.sin(angle), means[-1] * math.cos(angle)]
+        known[end] = weights[-1] + sum(weight * column for weight, column in zip(weights, columns))
+    return known[LEVEL_SPAN:].T
 
 
 def forecast_series(
-    series: DataFrame, weights: Sequence[float], weeks: int, keys: Sequence[str] = PAIR
+    series: DataFrame,
+    weights: Sequence[float],
+    weeks: int,
+    keys: Sequence[str] = PAIR,
+    span: tuple[date | None, date | None] | None = None,
 ) -> DataFrame:
     """(keys, semana, week_start, forecast) of the ``weeks`` weeks after the series' latest.
 
-    Keys whose units over the whole series are not above 0 get none.
+    Keys whose units over the whole series are not above 0 get none.  ``span`` is that of ``fit_series``.
     """
-    # One row: the week that all series end with.
-    last = series.agg(F.max("week")).first()[0]
+    _, last = span or _span(series)  # all series end with the same week
     recent = F.when(F.col("week") > F.date_sub(F.lit(last), 7 * LEVEL_SPAN), F.struct("week", "quantity"))
     pairs = (
         series.groupBy(*keys)
@@ -91,17 +115,12 @@ def forecast_series(
         .where(F.col("_total") > 0)
     )
 
-    def extend(known: Column, ahead: Column) -> Column:
-        columns = _features([_last_mean(known, n) for n in SPANS], F.date_add(F.lit(last), ahead * 7))
-        value = F.lit(weights[-1])
-        for weight, column in zip(weights, columns):
-            value = value + F.lit(weight) * column
-        return F.concat(known, F.array(value))
+    @F.pandas_udf("array<double>")
+    def path(sold: pd.Series) -> pd.Series:
+        return pd.Series(list(_continued(sold, weights, last, weeks)))
 
-    steps = F.sequence(F.lit(1), F.lit(weeks))
-    path = F.aggregate(steps, F.col("_recent")["quantity"], extend)
     return (
-        pairs.select(*keys, F.posexplode(F.slice(path, -weeks, weeks)).alias("_i", "forecast"))
+        pairs.select(*keys, F.posexplode(path(F.col("_recent")["quantity"])).alias("_i", "forecast"))
         .withColumn("semana", F.col("_i") + 1)
         .select(*keys, "semana", F.date_add(F.lit(last), F.col("semana") * 7).alias("week_start"), "forecast")
     )

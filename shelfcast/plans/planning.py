@@ -167,12 +167,11 @@ def quarter_forecast(
     """
     table = reliable_checkpoint(weekly(spark, tables_dir, WEEK_START).select(*PAIR, "week", "quantity"))
     out = (output_path or job_folder(spark, "quarter-forecast", tables_dir)).rstrip("/")
-    cut = F.date_sub(latest_week(table), 7 * QUARTER_WEEKS)
-    earlier = table.where(F.col("week") <= cut)
+    first, last = table.agg(F.min("week"), F.max("week")).first()
     score = None
-    if not earlier.isEmpty():
-        series = every_week(earlier, last=cut)
-        guess = forecast_series(series, fit_series(series), QUARTER_WEEKS).select(
+    if first is not None and first <= (cut := last - timedelta(weeks=QUARTER_WEEKS)):
+        series = every_week(table.where(F.col("week") <= cut), last=F.lit(cut))
+        guess = forecast_series(series, fit_series(series, span=(first, cut)), QUARTER_WEEKS, span=(first, cut)).select(
             *PAIR, F.col("week_start").alias("week"), to_units("forecast").cast("double").alias("forecast")
         )
         actual = table.where(F.col("week") > cut)
@@ -180,8 +179,8 @@ def quarter_forecast(
         a, f = F.coalesce("quantity", F.lit(0.0)), F.coalesce("forecast", F.lit(0.0))
         score = both.agg(F.lit(100.0) * F.try_divide(F.sum(F.abs(a - f)), F.sum(a))).first()[0]
     spark.createDataFrame([(QUARTER_WEEKS, score)], "weeks int, wmape double").write.mode("overwrite").parquet(f"{out}-summary")
-    series = every_week(table)
-    rows = rename_pair(forecast_series(series, fit_series(series), weeks))
+    series = every_week(table, last=F.lit(last))
+    rows = rename_pair(forecast_series(series, fit_series(series, span=(first, last)), weeks, span=(first, last)))
     return write_forecast(rows.withColumn(UNITS_OUT, to_units("forecast")).select(DATED_FORECAST), out)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import date, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.series import every_week, fit_series, forecast_series
@@ -42,6 +43,29 @@ def test_one_week_of_history_is_repeated(spark):
     assert [r.forecast for r in forecast_series(series, fit_series(series), 3).collect()] == [5.0, 5.0, 5.0]
 
 
+def test_forecast_weeks_feed_the_next_ones(spark):
+    series = every_week(_weekly(spark, [("a", "x", 0, 2), ("a", "x", 1, 8), ("a", "x", 2, 5), ("b", "x", 2, 6)]))
+    weights = [0.5, 0.25, 0.0, 0.25, 0.0, 0.0, 1.0]  # the last week, the means over 4 and 13 weeks, and 1 more
+    for known in ([2.0, 8.0, 5.0], [6.0]):
+        store = "a" if len(known) > 1 else "b"
+        got = [r.forecast for r in forecast_series(series, weights, 15).where(F.col("internal_store_id") == store).orderBy("semana").collect()]
+        for value in got:
+            means = [sum(known[-n:]) / len(known[-n:]) for n in (1, 4, 13)]
+            assert value == pytest.approx(1.0 + 0.5 * means[0] + 0.25 * means[1] + 0.25 * means[2])
+            known.append(value)
+
+
+def test_a_fit_reads_the_series_once(spark):
+    series = every_week(_weekly(spark, [("a", "x", w, w % 5) for w in range(30)]), last=F.lit(MONDAY + timedelta(weeks=29)))
+    context = spark.sparkContext
+    context.setJobGroup("one-pass", "fit")
+    try:
+        fit_series(series, span=(MONDAY, MONDAY + timedelta(weeks=29)))
+        assert len(context.statusTracker().getJobIdsForGroup("one-pass")) <= 3  # shuffles are jobs of their own
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_a_shorter_horizon_gives_the_same_first_weeks(spark, work_dir):
     whole = planning.quarter_forecast(spark, tables_dir(FOLDER), output_path=f"{work_dir}/whole")
     short = planning.quarter_forecast(spark, tables_dir(FOLDER), weeks=4, output_path=f"{work_dir}/short")
