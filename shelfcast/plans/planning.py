@@ -19,8 +19,8 @@ from shelfcast.operators.weekly import RECENT_WEEKS, WEEK_START, forecast_pairs,
 from shelfcast.plans.baseline import write_forecast
 from shelfcast.plans.common import input_fingerprint, sales, statistics, weekly
 from shelfcast.plans.scoring import new_pairs_in_january
-from shelfcast.session import broadcast_if_small, job_folder, reliable_checkpoint, work_root
-from shelfcast.sources.feeds import PAIR, PRODUCT, STORE
+from shelfcast.session import broadcast_if_small, job_folder, reliable_checkpoint, spread, work_root
+from shelfcast.sources.feeds import PAIR, PRODUCT, STORE, read_table
 from shelfcast.sources.masters import stores
 
 DATED_FORECAST = ["semana", "week_start", "pdv", "produto", UNITS_OUT]
@@ -44,10 +44,12 @@ def backtest_pairs(spark: SparkSession, tables_dir: str, origins: Sequence[date]
 
     A pair-week is copied only to the origins that it is history or outcome of.
     One aggregation then holds a pair's forecast and its outcomes side by side.
+    Pairs are dealt to tasks before that, so the copies never leave theirs.
     """
     week, origin, units = F.col("week"), F.col("origin"), F.col("quantity")
     ahead = range(1, HORIZON_WEEKS + 1)
-    copies = weekly(spark, tables_dir, WEEK_START).select(
+    lines = read_table(spark, tables_dir, "transactions").count()
+    copies = spread(weekly(spark, tables_dir, WEEK_START), lines, PAIR).select(
         *PAIR, "week", "quantity", F.explode(F.array(*[F.lit(o) for o in origins])).alias("origin")
     ).where(week < F.date_add(origin, 7 * HORIZON_WEEKS))
     past = week < origin

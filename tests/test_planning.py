@@ -8,6 +8,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast import session
 from shelfcast.operators.series import every_week, fit_series, forecast_series
 from shelfcast.plans import forecast, planning, reference_sql
 from shelfcast.session import matching_paths
@@ -66,6 +67,14 @@ def test_a_fit_reads_the_series_once(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
 
 
+def test_more_lines_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 20)
+    lines = spark.read.parquet(f"{tables_dir(FOLDER)}/transactions.parquet")
+    least = lines.count() // 20
+    assert least > spark.sparkContext.defaultParallelism
+    assert planning.backtest_pairs(spark, tables_dir(FOLDER), [date(2022, 6, 6)]).rdd.getNumPartitions() >= least
+
+
 def test_a_shorter_horizon_gives_the_same_first_weeks(spark, work_dir):
     whole = planning.quarter_forecast(spark, tables_dir(FOLDER), output_path=f"{work_dir}/whole")
     short = planning.quarter_forecast(spark, tables_dir(FOLDER), weeks=4, output_path=f"{work_dir}/short")
