@@ -1,8 +1,8 @@
 """Defects of the raw sales feed and their removal.
 
 Repeats are detected by grouping on every column (Spark groups NULL with NULL
-and NaN with NaN); the grouping has a map-side partial step, so even a batch
-loaded many times over is collapsed before it is shuffled.
+and NaN with NaN).  ``deduplicate`` first deals the lines to as many tasks as they
+need, since nearly every line is a group of its own.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.session import spread
+
 LOAD_TIME = "loaded_at"
 
 
@@ -25,6 +27,9 @@ def deduplicate(df: DataFrame, load_time: str = LOAD_TIME) -> DataFrame:
     The kept load time is the group's earliest.  Column order is preserved.
     """
     keys = [c for c in df.columns if c != load_time]
+    exact = [c for c, kind in df.dtypes if c in keys and kind not in ("float", "double")]
+    if exact:
+        df = spread(df, df.count(), exact)
     return df.groupBy(*keys).agg(F.min(load_time).alias(load_time)).select(*df.columns)
 
 

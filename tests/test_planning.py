@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import session
+from shelfcast.operators.quality import deduplicate
 from shelfcast.operators.series import every_week, fit_series, forecast_series
 from shelfcast.plans import forecast, planning, reference_sql
 from shelfcast.session import matching_paths
@@ -73,6 +74,7 @@ def test_more_lines_are_dealt_to_more_tasks(spark, monkeypatch):
     least = lines.count() // 20
     assert least > spark.sparkContext.defaultParallelism
     assert planning.backtest_pairs(spark, tables_dir(FOLDER), [date(2022, 6, 6)]).rdd.getNumPartitions() >= least
+    assert deduplicate(lines).rdd.getNumPartitions() >= least
 
 
 def test_a_shorter_horizon_gives_the_same_first_weeks(spark, work_dir):
