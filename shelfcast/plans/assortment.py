@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from shelfcast.operators.weekly import WEEK_START
 from shelfcast.plans.common import sales, statistics, weekly
 from shelfcast.plans.planning import LEAST_UNITS, STEADY_WEEKS, suspected_stockouts
 from shelfcast.plans.scoring import FIRST_DAY, LAST_DAY, new_pairs_in_january
-from shelfcast.session import broadcast_if_small, job_folder, reliable_checkpoint
-from shelfcast.sources.feeds import PAIR, PRODUCT, STORE
+from shelfcast.session import broadcast_if_small, job_folder, reliable_checkpoint, spread
+from shelfcast.sources.feeds import PAIR, PRODUCT, STORE, read_table
 from shelfcast.sources.masters import product_categories
 
 LEVELS = {"store": STORE, "category": "category", "week": "week_start"}
@@ -52,8 +54,9 @@ def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_at_all_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units, revenue, lines and products for every choice among store, category and week.
 
-    Lines are reduced to one row for each store, product and week, and only those are
-    copied to the eight levels.
+    Lines are reduced to one row for each store, product and week, and these to one for each
+    product of a store, of a week and of all.  Products are then counted as rows, and since a
+    product has one category, totals without categories are sums of those with them.
     """
     base = (
         sales(spark, tables_dir)
@@ -65,15 +68,30 @@ def sales_at_all_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .join(_categories(spark, tables_dir), [PRODUCT], "left")
     )
-    chosen = [F.when(F.grouping(column) == 0, F.lit(name)) for name, column in LEVELS.items()]
-    name = F.concat_ws("+", *chosen)
-    return base.cube(*LEVELS.values()).agg(
-        F.when(name == "", F.lit("all")).otherwise(name).alias("level"),
-        F.sum("units").alias("units"),
-        F.sum("net_value").alias("net_value"),
-        F.sum("lines").alias("lines"),
-        F.count_distinct(PRODUCT).alias("products"),
-    ).where("lines > 0").select("level", *LEVELS.values(), "units", "net_value", "lines", "products")
+    base = spread(base, read_table(spark, tables_dir, "transactions").count(), [PRODUCT])
+    sums = [F.sum(c).alias(c) for c in ("units", "net_value", "lines")]
+    of_stores = base.groupBy(PRODUCT, "category", STORE).agg(*sums)
+    of_weeks = base.groupBy(PRODUCT, "category", "week_start").agg(*sums)
+    products = {
+        (STORE, "week_start"): base,
+        (STORE,): of_stores,
+        ("week_start",): of_weeks,
+        (): of_weeks.groupBy(PRODUCT, "category").agg(*sums),
+    }
+
+    def level(totals: DataFrame, *chosen: str) -> DataFrame:
+        name = "+".join(name for name, column in LEVELS.items() if column in chosen) or "all"
+        columns = [c if c in chosen else F.lit(None).cast(base.schema[c].dataType).alias(c) for c in LEVELS.values()]
+        return totals.where("lines > 0").select(
+            F.lit(name).alias("level"), *columns, "units", "net_value", "lines", "products"
+        )
+
+    levels = []
+    for keys, rows in products.items():
+        by_category = rows.groupBy(*keys, "category").agg(*sums, F.count(F.lit(1)).alias("products"))
+        whole = by_category.groupBy(*keys).agg(*sums, F.sum("products").alias("products"))
+        levels += [level(by_category, *keys, "category"), level(whole, *keys)]
+    return reduce(DataFrame.unionByName, levels)
 
 
 def stockout_substitutes(spark: SparkSession, tables_dir: str) -> DataFrame:

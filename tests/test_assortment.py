@@ -114,3 +114,9 @@ def test_late_lines_shorten_and_split_silences(spark, work_dir):
     arrive(("a", 30), ("a", 46), ("a", 8), ("b", 62))
     assert found() == {("a", 30, 46, 15), ("b", 24, 62, 37)} | {("a", 60, 75, 14)}
     assert found() == {("a", 30, 46, 15), ("b", 24, 62, 37), ("a", 60, 75, 14)}
+
+
+def test_rows_are_not_copied_to_the_levels(spark):
+    levels = assortment.sales_at_all_levels(spark, tables_dir("sf0.001"))
+    assert "Expand" not in levels._jdf.queryExecution().optimizedPlan().toString()
+    assert levels.select("level").distinct().count() == 8
