@@ -12,10 +12,10 @@ from shelfcast.functions.measures import to_units
 from shelfcast.operators.horizon import HORIZON_WEEKS, UNITS_OUT, rename_pair
 from shelfcast.operators.weekly import RECENT_WEEKS, WEEK_START, forecast_pairs, latest_week, pair_statistics
 from shelfcast.plans.baseline import uncapped_forecast, write_forecast
-from shelfcast.plans.common import input_fingerprint, statistics, weekly
+from shelfcast.plans.common import input_fingerprint, sales_lines, statistics, weekly
 from shelfcast.plans.planning import LEAST_UNITS, backtest_pairs, first_mondays
 from shelfcast.plans.scoring import january_weekly_actuals
-from shelfcast.session import broadcast_if_small, job_folder, read_written_parts, reliable_checkpoint
+from shelfcast.session import broadcast_if_small, job_folder, read_written_parts, reliable_checkpoint, spread
 from shelfcast.sources.feeds import PAIR, PRODUCT
 from shelfcast.sources.masters import product_categories
 
@@ -197,7 +197,8 @@ def forecast_intervals(
     )
     sold = january_weekly_actuals(spark, tables_dir).select("semana", *KEY, "actual")
     inside = F.coalesce("actual", F.lit(0.0)).between(F.col("low"), F.col("high"))
-    share = rows.where("low IS NOT NULL").join(sold, ["semana", *KEY], "left").agg(
+    ranges = spread(rows.where("low IS NOT NULL"), sales_lines(spark, tables_dir), ["semana", *KEY])
+    share = ranges.join(sold, ["semana", *KEY], "left").agg(
         F.count(F.lit(1)).alias("forecasts"), F.avg(inside.cast("double")).alias("share_within")
     )
     share.write.mode("overwrite").parquet(f"{folder}-coverage")

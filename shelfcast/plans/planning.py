@@ -17,10 +17,10 @@ from shelfcast.operators.series import every_week, fit_series, forecast_series
 from shelfcast.operators.upsert import merge_batch, read_current
 from shelfcast.operators.weekly import RECENT_WEEKS, WEEK_START, forecast_pairs, latest_week
 from shelfcast.plans.baseline import write_forecast
-from shelfcast.plans.common import input_fingerprint, sales, statistics, weekly
+from shelfcast.plans.common import input_fingerprint, sales, sales_lines, statistics, weekly
 from shelfcast.plans.scoring import new_pairs_in_january
 from shelfcast.session import broadcast_if_small, job_folder, reliable_checkpoint, spread, work_root
-from shelfcast.sources.feeds import PAIR, PRODUCT, STORE, read_table
+from shelfcast.sources.feeds import PAIR, PRODUCT, STORE
 from shelfcast.sources.masters import stores
 
 DATED_FORECAST = ["semana", "week_start", "pdv", "produto", UNITS_OUT]
@@ -48,8 +48,7 @@ def backtest_pairs(spark: SparkSession, tables_dir: str, origins: Sequence[date]
     """
     week, origin, units = F.col("week"), F.col("origin"), F.col("quantity")
     ahead = range(1, HORIZON_WEEKS + 1)
-    lines = read_table(spark, tables_dir, "transactions").count()
-    copies = spread(weekly(spark, tables_dir, WEEK_START), lines, PAIR).select(
+    copies = spread(weekly(spark, tables_dir, WEEK_START), sales_lines(spark, tables_dir), PAIR).select(
         *PAIR, "week", "quantity", F.explode(F.array(*[F.lit(o) for o in origins])).alias("origin")
     ).where(week < F.date_add(origin, 7 * HORIZON_WEEKS))
     past = week < origin

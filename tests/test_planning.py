@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast import session
 from shelfcast.operators.quality import deduplicate
 from shelfcast.operators.series import every_week, fit_series, forecast_series
-from shelfcast.plans import forecast, planning, reference_sql
+from shelfcast.plans import common, forecast, planning, reference_sql
 from shelfcast.session import matching_paths
 from tests.conftest import duck, tables_dir
 
@@ -77,6 +77,14 @@ def test_more_lines_are_dealt_to_more_tasks(spark, monkeypatch):
     assert deduplicate(lines).rdd.getNumPartitions() >= least
 
 
+def test_sums_by_week_and_pair_are_dealt_to_more_tasks_for_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 20)
+    least = common.sales_lines(spark, tables_dir(FOLDER)) // 20
+    assert least > spark.sparkContext.defaultParallelism
+    assert common.weekly(spark, tables_dir(FOLDER)).rdd.getNumPartitions() >= least
+    assert common.statistics(spark, tables_dir(FOLDER)).rdd.getNumPartitions() >= least
+
+
 def test_a_shorter_horizon_gives_the_same_first_weeks(spark, work_dir):
     whole = planning.quarter_forecast(spark, tables_dir(FOLDER), output_path=f"{work_dir}/whole")
     short = planning.quarter_forecast(spark, tables_dir(FOLDER), weeks=4, output_path=f"{work_dir}/short")
