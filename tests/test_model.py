@@ -174,3 +174,28 @@ def test_many_rows_are_counted_on_the_cluster_alone(uneven, work_dir, monkeypatc
     monkeypatch.setattr(boosting, "SAMPLE_ROWS", 499)
     fit_model(data, work_dir, 1, leaves=12, features=["a", "b", "c"])
     assert held == [0]
+
+
+def test_leaves_of_few_rows_are_split_without_more_passes(uneven, work_dir, monkeypatch):
+    rows, data = uneven
+    passes, add_up = [], boosting._added_up
+    monkeypatch.setattr(boosting, "_added_up", lambda partials: passes.append(1) or add_up(partials))
+    monkeypatch.setattr(boosting, "FEATURE_FRACTION", 1.0)
+    monkeypatch.setattr(boosting, "SAMPLE_ROWS", 499)
+    monkeypatch.setattr(boosting, "LEAF_SHARE", 0.5)
+    model = fit_model(data, work_dir, 1, learning_rate=0.1, leaves=12, features=["a", "b", "c"])
+    means = _grown(rows, 12, boosting.LEAST_ROWS)
+    start = sum(r[0] for r in rows) / len(rows)
+    got = {(r.a, r.b, r.c): r.model_forecast for r in predict(model, data).collect()}
+    assert all(got[x] == pytest.approx(start + 0.1 * (mean - start)) for x, mean in means.items())
+    assert len(passes) <= 4
+
+
+def test_training_rows_are_dealt_evenly(spark, uneven, work_dir, monkeypatch):
+    _, data = uneven
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 50)
+    fit_model(data.coalesce(1), work_dir, 1, features=["a", "b", "c"])
+    stored = spark.read.parquet(f"{work_dir}/rows").groupBy(F.input_file_name()).agg(F.sum(F.length("target") / 8).alias("n"))
+    sizes = [r.n for r in stored.collect()]
+    assert len(sizes) == min(10, spark.sparkContext.defaultParallelism) and sum(sizes) == 500
+    assert max(sizes) < 1.25 * min(sizes)
